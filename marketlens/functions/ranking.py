@@ -59,7 +59,10 @@ def dense_rank_desc(df: DataFrame, value: str, rank_col: str,
     keys = list(keys)
     order = [F.col(k).asc_nulls_last() for k in keys] + [F.col(value).desc_nulls_first()]
     distinct_values = df.select(*keys, value).distinct()
-    numbered = (distinct_values.repartitionByRange(*order)
+    # A fixed partition count keeps adaptive execution from coalescing the
+    # range partitions differently in the two branches that read them.
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    numbered = (distinct_values.repartitionByRange(parts, *order)
                 .sortWithinPartitions(*order)
                 .withColumn("_id", F.monotonically_increasing_id())
                 .withColumn("_part", F.shiftright("_id", _POSITION_BITS))

@@ -14,12 +14,23 @@ def table_path(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/{table}.parquet"
 
 
-def load_table(spark: SparkSession, path: str, table: str, fmt: str = "parquet") -> DataFrame:
-    """Read one table under its declared schema.
+def load_table(spark: SparkSession, root: str, table: str = "order_reviews",
+               fmt: str = "parquet") -> DataFrame:
+    """Load one of the nine tables from a folder of tables, typed as declared.
 
-    ``path`` is the table's own location. Parquet is read with the declared
-    schema, so a file whose column types differ fails instead of being cast
-    silently. CSV is read with RFC 4180 quoting; review text may span lines, so
+    The review table is the default because its free text (quotes, emoji,
+    line breaks, outer spaces) is the hardest to carry unchanged.
+    """
+    suffix = "parquet" if fmt == "parquet" else fmt
+    return read_table_file(spark, f"{root.rstrip('/')}/{table}.{suffix}", table, fmt)
+
+
+def read_table_file(spark: SparkSession, path: str, table: str,
+                    fmt: str = "parquet") -> DataFrame:
+    """Read one table from its own location under its declared schema.
+
+    Parquet files must store exactly the declared column names and types; a
+    different type is an error rather than a silent cast. CSV is read with RFC 4180 quoting; review text may span lines, so
     that table is read in multi-line mode (which cannot split a file, so
     convert it to Parquet once). In CSV only a bare ``\\N`` stands for NULL,
     keeping quoted empty strings distinct from NULL, and values that do not
@@ -29,6 +40,7 @@ def load_table(spark: SparkSession, path: str, table: str, fmt: str = "parquet")
         raise ValueError(f"unknown table {table!r}; expected one of {TABLES}")
     schema = SCHEMAS[table]
     if fmt == "parquet":
+        _check_types(spark.read.parquet(path), table)
         df = spark.read.schema(schema).parquet(path)
     elif fmt == "csv":
         df = (spark.read.schema(schema)
@@ -41,7 +53,6 @@ def load_table(spark: SparkSession, path: str, table: str, fmt: str = "parquet")
               .csv(path))
     else:
         raise ValueError(f"unsupported format {fmt!r}")
-    _check_types(df, table)
     return df
 
 
@@ -82,7 +93,7 @@ class Marketplace:
 
 def load_marketplace(spark: SparkSession, root: str) -> Marketplace:
     """Read all nine tables from ``root/<table>.parquet``."""
-    return Marketplace(**{t: load_table(spark, table_path(root, t), t) for t in TABLES})
+    return Marketplace(**{t: read_table_file(spark, table_path(root, t), t) for t in TABLES})
 
 
 def marketplace(spark: SparkSession, tables: "str | Marketplace") -> Marketplace:
