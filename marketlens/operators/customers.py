@@ -54,7 +54,7 @@ def multi_seller_category_customers(spark: SparkSession,
                                     tables: "str | Marketplace") -> DataFrame:
     """Person and English category pairs bought from more than one seller."""
     m = marketplace(spark, tables)
-    bought = (distinct_lines(m).select("order_id", "product_id", "seller_id")
+    bought = (distinct_lines(m, "product_id", "seller_id")
               .join(translated_products(m).select("product_id", "product_category_name_english"),
                     "product_id")
               .select("order_id", "product_category_name_english", "seller_id").distinct())
@@ -73,7 +73,7 @@ def repeat_customer_seller_pairs(spark: SparkSession, tables: "str | Marketplace
     person, so counting pairs per (person, seller) counts distinct orders.
     """
     m = marketplace(spark, tables)
-    pairs = distinct_lines(m).select("order_id", "seller_id").distinct()
+    pairs = distinct_lines(m, "seller_id").select("order_id", "seller_id").distinct()
     return (pairs.join(order_persons(m).select("order_id", "customer_unique_id"), "order_id")
             .groupBy("customer_unique_id", "seller_id")
             .agg(F.count(F.lit(1)).alias("total_orders"))

@@ -52,7 +52,7 @@ def product_cancellation_rate(spark: SparkSession, tables: "str | Marketplace",
     by product_id.
     """
     m = marketplace(spark, tables)
-    per_order = distinct_lines(m).groupBy("order_id", "product_id").agg(
+    per_order = distinct_lines(m, "product_id").groupBy("order_id", "product_id").agg(
         F.count(F.lit(1)).alias("n_lines"))
     status = m.order_headers.select("order_id", "order_status")
     stats = (per_order.join(status, "order_id")
@@ -103,7 +103,7 @@ def _seller_delivery(m: Marketplace) -> DataFrame:
     Lines are partitioned by order already, so both steps avoid a shuffle of
     the lines.
     """
-    per_order = distinct_lines(m).groupBy("order_id", "seller_id").agg(
+    per_order = distinct_lines(m, "seller_id").groupBy("order_id", "seller_id").agg(
         F.count(F.lit(1)).alias("n_lines"))
     times = m.order_headers.select("order_id", PURCHASED, DELIVERED, ESTIMATED)
     return per_order.join(times, "order_id")

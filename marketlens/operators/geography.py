@@ -44,7 +44,7 @@ def order_shipping_distance(spark: SparkSession, tables: "str | Marketplace") ->
     """
     m = marketplace(spark, tables)
     centroids = zip_code_centroids(spark, m).select("geolocation_zip_code_prefix", "lat", "lng")
-    pairs = (distinct_lines(m).groupBy("order_id", "seller_id")
+    pairs = (distinct_lines(m, "seller_id", "freight_value").groupBy("order_id", "seller_id")
              .agg(F.sum("freight_value").cast("decimal(21,2)").alias("freight")))
     customer_at = (m.order_headers.select("order_id", "customer_id")
                    .join(m.customers.select("customer_id", "customer_zip_code_prefix"),

@@ -33,8 +33,7 @@ def purchase_features(m: Marketplace) -> DataFrame:
     weight and volume of the products, and whether the sellers ship from
     another state than the customer's.
     """
-    lines = (distinct_lines(m).select("order_id", "seller_id", "product_id", "price",
-                                      "freight_value")
+    lines = (distinct_lines(m, "seller_id", "product_id", "price", "freight_value")
              .join(m.products.select("product_id", "product_weight_g",
                                      (F.col("product_length_cm") * F.col("product_height_cm")
                                       * F.col("product_width_cm")).alias("volume")),
@@ -84,7 +83,7 @@ def seller_track_record(m: Marketplace, labelled: DataFrame, train: "F.Column",
     rate with ``smoothing`` pseudo-orders. A training order leaves its own
     label out of its sellers' rates, so the feature never sees the answer.
     """
-    pairs = (distinct_lines(m).select("order_id", "seller_id").distinct()
+    pairs = (distinct_lines(m, "seller_id").select("order_id", "seller_id").distinct()
              .join(labelled.select("order_id", "label", train.alias("is_train")), "order_id"))
     own = F.when(F.col("is_train"), F.col("label")).otherwise(F.lit(0.0))
     seen = F.col("is_train").cast("double")

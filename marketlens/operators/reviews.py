@@ -52,7 +52,7 @@ def top_rated_products(spark: SparkSession, tables: "str | Marketplace", k: int
     """The ``k`` best mean scores among listed products with at least
     ``min_reviews`` scored line-review pairs; ties by product_id."""
     m = marketplace(spark, tables)
-    sums = _line_review_sums(m, distinct_lines(m), "product_id")
+    sums = _line_review_sums(m, distinct_lines(m, "product_id"), "product_id")
     listed = sums.join(m.products.select("product_id"), "product_id", "left_semi")
     scored = (listed.where(F.col("scored") >= min_reviews)
               .select("product_id", _mean_score().alias("average_review_per_id")))
@@ -68,7 +68,7 @@ def on_time_review_score_by_category(spark: SparkSession,
     on_time = m.order_headers.where(
         F.col("order_delivered_customer_date") <= F.col("order_estimated_delivery_date")
     ).select("order_id")
-    lines = (distinct_lines(m).join(on_time, "order_id", "left_semi")
+    lines = (distinct_lines(m, "product_id").join(on_time, "order_id", "left_semi")
              .join(translated_products(m).select("product_id", "product_category_name_english"),
                    "product_id"))
     sums = _line_review_sums(m, lines, "product_category_name_english")
@@ -85,7 +85,7 @@ def seller_review_rank(spark: SparkSession, tables: "str | Marketplace",
     before ranking; equal means share a rank.
     """
     m = marketplace(spark, tables)
-    lines = distinct_lines(m).join(
+    lines = distinct_lines(m, "product_id", "seller_id").join(
         translated_products(m).select("product_id", "product_category_name_english"),
         "product_id")
     sums = _line_review_sums(m, lines, "product_category_name_english", "seller_id")
@@ -103,7 +103,7 @@ def high_quality_products(spark: SparkSession, tables: "str | Marketplace", k: i
     ``min_score``, with their line-review pair count (NULL scores included).
     Sorted by score, not by sales."""
     m = marketplace(spark, tables)
-    sums = _line_review_sums(m, distinct_lines(m), "product_id")
+    sums = _line_review_sums(m, distinct_lines(m, "product_id"), "product_id")
     good = (sums.select("product_id", F.col("pairs").alias("total_items_sold"),
                         _mean_score().alias("average_review_score"))
             .where(F.col("average_review_score") >= min_score))
@@ -132,7 +132,7 @@ def top_product_per_month(spark: SparkSession, tables: "str | Marketplace") -> D
     """
     m = marketplace(spark, tables)
     months = m.order_headers.select("order_id", year_month().alias("year_month"))
-    lines = distinct_lines(m).select("order_id", "product_id").join(months, "order_id")
+    lines = distinct_lines(m, "product_id").join(months, "order_id")
     sums = _line_review_sums(m, lines, "year_month", "product_id")
     means = (sums.where(F.col("pairs") > 0)
              .select("year_month", "product_id", _mean_score().alias("average_score")))

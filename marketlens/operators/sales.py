@@ -46,7 +46,7 @@ def unique_customers_sellers(spark: SparkSession, tables: "str | Marketplace") -
 def sales_totals(spark: SparkSession, tables: "str | Marketplace") -> DataFrame:
     """Item lines sold and their revenue over all orders, cancelled ones included."""
     m = marketplace(spark, tables)
-    return distinct_lines(m).agg(F.count(F.lit(1)).alias("total_items_sold"),
+    return distinct_lines(m, "price", "freight_value").agg(F.count(F.lit(1)).alias("total_items_sold"),
                                  revenue_sum(line_revenue()).alias("total_revenue"))
 
 

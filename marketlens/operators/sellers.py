@@ -15,14 +15,15 @@ def top_sellers_by_revenue(spark: SparkSession, tables: "str | Marketplace",
                            k: int = 10) -> DataFrame:
     """The ``k`` sellers with most line revenue; NULL revenue ranks first."""
     m = marketplace(spark, tables)
-    revenue = distinct_lines(m).groupBy("seller_id").agg(
+    revenue = distinct_lines(m, "seller_id", "price", "freight_value").groupBy("seller_id").agg(
         revenue_sum(line_revenue()).alias("total_revenue"))
     return top_k(revenue, k, F.col("total_revenue").desc_nulls_first(), F.col("seller_id"))
 
 
 def _category_seller_revenue(m: Marketplace) -> DataFrame:
     """Revenue per (English category, seller); lines summed per product first."""
-    per_product = (distinct_lines(m).groupBy("product_id", "seller_id")
+    per_product = (distinct_lines(m, "product_id", "seller_id", "price", "freight_value")
+                   .groupBy("product_id", "seller_id")
                    .agg(F.sum(line_revenue()).alias("revenue")))
     return (per_product.join(translated_products(m).select(
                 "product_id", "product_category_name_english"), "product_id")
@@ -34,7 +35,8 @@ def top_categories_by_revenue(spark: SparkSession, tables: "str | Marketplace",
                               k: int = 5) -> DataFrame:
     """The ``k`` English-named categories with most revenue."""
     m = marketplace(spark, tables)
-    per_product = distinct_lines(m).groupBy("product_id").agg(
+    per_product = distinct_lines(m, "product_id", "price", "freight_value").groupBy(
+        "product_id").agg(
         F.sum(line_revenue()).alias("revenue"))
     revenue = (per_product.join(translated_products(m).select(
                    "product_id", "product_category_name_english"), "product_id")
@@ -46,7 +48,7 @@ def top_categories_by_revenue(spark: SparkSession, tables: "str | Marketplace",
 
 def _seller_category_counts(m: Marketplace) -> DataFrame:
     """Distinct non-NULL raw categories per seller (translated or not)."""
-    sold = distinct_lines(m).select("seller_id", "product_id").distinct()
+    sold = distinct_lines(m, "seller_id", "product_id").select("seller_id", "product_id").distinct()
     return (sold.join(m.products.select("product_id", "product_category_name"), "product_id")
             .groupBy("seller_id")
             .agg(F.count_distinct("product_category_name").alias("n_categories")))
@@ -85,7 +87,7 @@ def top_sellers_per_category(spark: SparkSession, tables: "str | Marketplace",
 def multi_product_seller_orders(spark: SparkSession, tables: "str | Marketplace") -> DataFrame:
     """Order and seller pairs whose lines carry more than one distinct product."""
     m = marketplace(spark, tables)
-    return (distinct_lines(m).groupBy("order_id", "seller_id")
+    return (distinct_lines(m, "seller_id", "product_id").groupBy("order_id", "seller_id")
             .agg(F.count_distinct("product_id").alias("product_count"))
             .where(F.col("product_count") > 1))
 
@@ -100,7 +102,8 @@ def price_over_freight_orders(spark: SparkSession, tables: "str | Marketplace",
     price, highest first.
     """
     m = marketplace(spark, tables)
-    pairs = (distinct_lines(m).groupBy("order_id", "seller_id")
+    pairs = (distinct_lines(m, "seller_id", "price", "freight_value")
+             .groupBy("order_id", "seller_id")
              .agg(F.sum("price").alias("p"), F.sum("freight_value").alias("f")))
     whole_order = F.sum("f").over(Window.partitionBy("order_id"))
     return (pairs.withColumn("order_freight", whole_order)

@@ -17,11 +17,12 @@ from marketlens.sources.tables import Marketplace, marketplace
 
 
 def approx_distinct_buyers_by_month(spark: SparkSession, tables: "str | Marketplace",
-                                    relative_error: float = 0.005) -> DataFrame:
+                                    relative_error: float = 0.01) -> DataFrame:
     """Estimated distinct buying persons per purchase month (every status).
 
-    A relative standard error of 0.5% keeps each month well inside a 3%
-    tolerance; the sketch costs about 64 KiB per month.
+    With a relative error of 1% Spark keeps 2^14 registers per month, a
+    standard error of about 0.8%, so a 3% deviation is a 3.7-sigma event;
+    only the sketches (about 16 KiB per month and task) are shuffled.
     """
     m = marketplace(spark, tables)
     return (order_persons(m).groupBy(year_month().alias("year_month"))
@@ -56,7 +57,7 @@ def heavy_hitter_products(spark: SparkSession, tables: "str | Marketplace",
     the same lines.
     """
     m = marketplace(spark, tables)
-    lines = distinct_lines(m).select("product_id")
+    lines = distinct_lines(m, "product_id").select("product_id")
     total = lines.select(F.count(F.lit(1))).scalar()
     return (lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
             .where(F.col("n") >= F.lit(share) * total)

@@ -29,24 +29,27 @@ REVIEW_ORDER = ["review_creation_date", "review_answer_timestamp", "order_id",
                 "review_score", "review_comment_title", "review_comment_message"]
 
 
-def distinct_lines(m: Marketplace) -> DataFrame:
+def distinct_lines(m: Marketplace, *columns: str) -> DataFrame:
     """Item lines with exact repeated rows counted once.
 
     Rows that agree on (order_id, order_item_id) are copies of each other, so
-    deduplicating on that key equals dropping repeated rows while letting
-    column pruning drop every column a report does not use.
+    a distinct over the key plus just the ``columns`` a report reads (all
+    columns when none are named) keeps one row per line and shuffles nothing
+    else. The distinct is a plain hash aggregate.
 
     The lines are hash partitioned by order_id for the deduplication. That
     partitioning also satisfies every later aggregation keyed by order (per
     order, per order and seller, per order and product) and the join with
     order_headers, so those steps add no shuffle of the largest table.
     """
-    return m.order_items.repartition("order_id").dropDuplicates(ITEM_KEY)
+    wanted = list(columns) or [c for c in m.order_items.columns if c not in ITEM_KEY]
+    keep = ITEM_KEY + [c for c in wanted if c not in ITEM_KEY]
+    return m.order_items.select(*keep).repartition("order_id").distinct()
 
 
 def order_revenue(m: Marketplace) -> DataFrame:
     """One row per order with lines: revenue (NULL-skipping sum) and line count."""
-    return (distinct_lines(m).groupBy("order_id")
+    return (distinct_lines(m, "price", "freight_value").groupBy("order_id")
             .agg(F.sum(line_revenue()).alias("revenue"), F.count(F.lit(1)).alias("lines")))
 
 
