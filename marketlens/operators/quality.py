@@ -78,10 +78,13 @@ def foreign_key_audit(spark: SparkSession, tables: "str | Marketplace") -> DataF
     m = marketplace(spark, tables)
     rows = []
     for fk in FOREIGN_KEYS:
-        child = m.table(fk.child).select(F.col(fk.column).alias("k")).where(F.col("k").isNotNull())
+        # Child rows are counted per key value first, so the anti join sees one
+        # row per distinct value and a value shared by many rows is no hot spot.
+        child = (m.table(fk.child).select(F.col(fk.column).alias("k")).where(F.col("k").isNotNull())
+                 .groupBy("k").agg(F.count(F.lit(1)).alias("n")))
         parent = m.table(fk.parent).select(F.col(fk.parent_column).alias("k"))
         rows.append(child.join(parent, "k", "left_anti")
-                    .agg(F.count(F.lit(1)).alias("orphan_rows"))
+                    .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("orphan_rows"))
                     .select(F.lit(fk.child).alias("child_table"),
                             F.lit(fk.column).alias("child_column"),
                             F.lit(fk.parent).alias("parent_table"),

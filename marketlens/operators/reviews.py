@@ -144,3 +144,23 @@ def top_product_per_month(spark: SparkSession, tables: "str | Marketplace") -> D
     return (means.join(best, "year_month").where(keep)
             .select("year_month", "product_id", "average_score")
             .orderBy("year_month", "product_id"))
+
+
+def review_answer_delay(spark: SparkSession, tables: "str | Marketplace") -> DataFrame:
+    """How fast reviews are answered, per creation month and score.
+
+    Over the cleaned reviews: reviews counts them, answered those with an
+    answer time, and avg_answer_hours is the mean of answer minus creation
+    time in fractional hours over reviews with both times. A NULL creation
+    date forms its own month, a NULL score its own score.
+    """
+    m = marketplace(spark, tables)
+    r = clean_reviews(m)
+    micros = elapsed_micros("review_creation_date", "review_answer_timestamp").cast(
+        "decimal(20,0)")
+    return (r.groupBy(year_month("review_creation_date").alias("year_month"), "review_score")
+            .agg(F.count(F.lit(1)).alias("reviews"),
+                 F.count("review_answer_timestamp").alias("answered"),
+                 (F.sum(micros).cast("double") / F.count(micros) / MICROS_PER_HOUR)
+                 .alias("avg_answer_hours"))
+            .orderBy(F.col("year_month").asc_nulls_last(), F.col("review_score").asc_nulls_last()))

@@ -60,3 +60,11 @@ ranked AS (SELECT *, dense_rank() OVER (PARTITION BY year_month
                                         ORDER BY average_score DESC NULLS FIRST) AS rk
            FROM g)
 SELECT year_month, product_id, average_score FROM ranked WHERE rk = 1"""
+
+REVIEW_ANSWER_DELAY = f"""
+WITH {CLEAN_REVIEWS}
+SELECT strftime(review_creation_date, '%Y-%m') AS year_month, review_score,
+       count(*) AS reviews, count(review_answer_timestamp) AS answered,
+       avg((epoch_us(review_answer_timestamp) - epoch_us(review_creation_date)) / 3600000000.0)
+         AS avg_answer_hours
+FROM r GROUP BY 1, 2"""

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.columns import line_revenue, ratio, revenue_sum, year_month
-from marketlens.plans.facts import distinct_lines, order_persons, order_revenue
+from marketlens.plans.facts import (distinct_lines, order_persons, order_revenue,
+                                    translated_products)
 from marketlens.sources.schemas import TABLES
 from marketlens.sources.tables import Marketplace, marketplace
 
@@ -150,3 +151,24 @@ def monthly_orders_by_status(spark: SparkSession, tables: "str | Marketplace") -
             .agg(F.count(F.lit(1)).alias("order_count"))
             .orderBy(F.col("order_status").asc_nulls_last(), "year_month"))
 
+
+
+def category_monthly_revenue(spark: SparkSession, tables: "str | Marketplace") -> DataFrame:
+    """Revenue, lines and orders per English category and purchase month.
+
+    The trend behind the category ranking: unknown products, NULL and
+    untranslated categories drop out, like in the category reports. Lines
+    are summed per (order, product) first, so the product join carries one
+    row per order and product.
+    """
+    m = marketplace(spark, tables)
+    per_order = (distinct_lines(m, "product_id", "price", "freight_value")
+                 .groupBy("order_id", "product_id")
+                 .agg(F.sum(line_revenue()).alias("revenue"), F.count(F.lit(1)).alias("n")))
+    months = m.order_headers.select("order_id", year_month().alias("year_month"))
+    categories = translated_products(m).select("product_id", "product_category_name_english")
+    return (per_order.join(months, "order_id").join(categories, "product_id")
+            .groupBy("product_category_name_english", "year_month")
+            .agg(revenue_sum("revenue").alias("revenue"), F.sum("n").alias("lines"),
+                 F.count_distinct("order_id").alias("orders"))
+            .orderBy("product_category_name_english", "year_month"))

@@ -1,7 +1,8 @@
 """Reference SQL (DuckDB) for the reports in :mod:`marketlens.operators.sales`."""
 
-from marketlens.operators.common_sql import (DISTINCT_LINES, LINES_ORDERS_CUSTOMERS, MONTH,
-                                             ORDERS_CUSTOMERS, REVENUE)
+from marketlens.operators.common_sql import (DISTINCT_LINES, LINES_CATEGORIES,
+                                             LINES_ORDERS_CUSTOMERS, MONTH, ORDERS_CUSTOMERS,
+                                             REVENUE)
 from marketlens.sources.schemas import TABLES
 
 TABLE_ROW_COUNTS = "\nUNION ALL\n".join(
@@ -71,3 +72,11 @@ HAVING sum{REVENUE} > 150 * count(DISTINCT l.order_id)"""
 MONTHLY_ORDERS_BY_STATUS = f"""
 SELECT order_status, {MONTH} AS year_month, count(*) AS order_count
 FROM order_headers o GROUP BY 1, 2"""
+
+CATEGORY_MONTHLY_REVENUE = f"""
+WITH {DISTINCT_LINES}
+SELECT t.product_category_name_english, {MONTH} AS year_month,
+       CAST(sum{REVENUE} AS DECIMAL(21,2)) AS revenue, count(*) AS lines,
+       count(DISTINCT l.order_id) AS orders
+FROM {LINES_CATEGORIES} JOIN order_headers o ON o.order_id = l.order_id
+GROUP BY 1, 2"""
