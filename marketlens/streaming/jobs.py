@@ -83,23 +83,6 @@ _FIRST_STATE = StructType([StructField("first_us", LongType()),
                            StructField("first_month", LongType())])
 
 
-def _track_first_order(key: tuple, batches: Iterator[pd.DataFrame],
-                       state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep a person's earliest order; emit (old month, new month) on change."""
-    known_us, known_month = state.get if state.exists else (None, None)
-    best_us, best_month = known_us, known_month
-    for pdf in batches:
-        i = pdf["ts_us"].idxmin()
-        us, month = int(pdf.at[i, "ts_us"]), int(pdf.at[i, "month_index"])
-        if best_us is None or us < best_us:
-            best_us, best_month = us, month
-    if best_us is not None and best_us != known_us:
-        state.update((best_us, best_month))
-        if best_month != known_month:
-            yield pd.DataFrame({"customer_unique_id": [key[0]], "old_month": [known_month],
-                                "new_month": [best_month]})
-
-
 def _month_text(index: str):
     return F.format_string("%04d-%02d", F.floor(F.col(index) / 12), F.col(index) % 12 + 1)
 
@@ -123,8 +106,28 @@ def stream_new_customers_by_month(spark: SparkSession, source: str, tables: str,
                       F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00")
                                        .cast("timestamp_ntz"), ts).alias("ts_us"),
                       (F.year(ts) * 12 + F.month(ts) - 1).cast("long").alias("month_index")))
+    def track_first_order(key: tuple, batches: Iterator[pd.DataFrame],
+                          state: GroupState) -> Iterator[pd.DataFrame]:
+        """Keep a person's earliest order; emit (old month, new month) on change.
+
+        Defined inside the job so it travels to the Python workers by value
+        and needs no installed copy of this package there.
+        """
+        known_us, known_month = state.get if state.exists else (None, None)
+        best_us, best_month = known_us, known_month
+        for pdf in batches:
+            i = pdf["ts_us"].idxmin()
+            us, month = int(pdf.at[i, "ts_us"]), int(pdf.at[i, "month_index"])
+            if best_us is None or us < best_us:
+                best_us, best_month = us, month
+        if best_us is not None and best_us != known_us:
+            state.update((best_us, best_month))
+            if best_month != known_month:
+                yield pd.DataFrame({"customer_unique_id": [key[0]], "old_month": [known_month],
+                                    "new_month": [best_month]})
+
     changes = orders.groupBy("customer_unique_id").applyInPandasWithState(
-        _track_first_order, _FIRST_CHANGE, _FIRST_STATE, "append",
+        track_first_order, _FIRST_CHANGE, _FIRST_STATE, "append",
         GroupStateTimeout.NoTimeout)
 
     def apply(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
