@@ -1,20 +1,23 @@
 """Atomic table replacement on any Hadoop-compatible file system.
 
-A stored table is a folder of numbered versions (``v00000001``, ...). A
-version counts once Spark's commit has written its ``_SUCCESS`` marker, and
-readers always open the newest such version. Writing a new version never
-touches the current one, so a job that stops half way leaves readers on the
-complete old contents, and re-running it ends in the same new contents.
-Versions are never deleted here; retention is left to whoever owns the folder.
+A stored table is a folder of numbered versions. Each write goes to a fresh
+folder ``v<number>_<attempt>``; it counts once Spark's commit has written its
+``_SUCCESS`` marker, and readers always open the newest committed version. A
+new version never touches the current one, so a job that stops half way
+leaves readers on the complete old contents, and re-running it ends in the
+same new contents. Nothing is ever deleted here: an abandoned attempt stays
+invisible, and retention of old versions is left to whoever owns the folder.
+Each table expects one writer at a time.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-_VERSION = re.compile(r"^v(\d{8})$")
+_VERSION = re.compile(r"^v(\d{8})_[0-9a-f]{12}$")
 
 
 def _fs(spark: SparkSession, root: str):
@@ -23,31 +26,37 @@ def _fs(spark: SparkSession, root: str):
     return jvm, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
 
 
-def versions(spark: SparkSession, root: str, committed_only: bool = True) -> list[int]:
-    """Version numbers present below ``root``, ascending."""
+def _folders(spark: SparkSession, root: str, committed_only: bool) -> list[tuple[int, str]]:
+    """(version, folder name) pairs below ``root``, in ascending order."""
     jvm, fs, path = _fs(spark, root)
     if not fs.exists(path):
         return []
     found = []
     for status in fs.listStatus(path):
-        match = _VERSION.match(status.getPath().getName())
+        name = status.getPath().getName()
+        match = _VERSION.match(name)
         if not match or not status.isDirectory():
             continue
         if committed_only and not fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(),
                                                                            "_SUCCESS")):
             continue
-        found.append(int(match.group(1)))
+        found.append((int(match.group(1)), name))
     return sorted(found)
 
 
-def version_path(root: str, version: int) -> str:
-    return f"{root.rstrip('/')}/v{version:08d}"
+def versions(spark: SparkSession, root: str, committed_only: bool = True) -> list[int]:
+    """Version numbers present below ``root``, ascending."""
+    return sorted({v for v, _ in _folders(spark, root, committed_only)})
 
 
 def write_version(df: DataFrame, root: str, version: int, partition_by=None) -> str:
-    """Write ``df`` as version ``version`` (replacing an uncommitted attempt)."""
-    target = version_path(root, version)
-    writer = df.write.mode("overwrite")
+    """Write ``df`` as (another attempt at) version ``version``.
+
+    Attempts at the same version are meant to hold the same rows; readers
+    take any committed one.
+    """
+    target = f"{root.rstrip('/')}/v{version:08d}_{uuid.uuid4().hex[:12]}"
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
@@ -57,8 +66,7 @@ def write_version(df: DataFrame, root: str, version: int, partition_by=None) ->
 def replace_table(spark: SparkSession, df: DataFrame, root: str, partition_by=None) -> DataFrame:
     """Store ``df`` as the table's next version and return the table read back."""
     existing = versions(spark, root, committed_only=False)
-    version = (existing[-1] + 1) if existing else 1
-    write_version(df, root, version, partition_by)
+    write_version(df, root, (existing[-1] + 1) if existing else 1, partition_by)
     return read_table(spark, root)
 
 
@@ -68,6 +76,14 @@ def current_version(spark: SparkSession, root: str, below: int | None = None) ->
     return found[-1] if found else None
 
 
+def version_path(spark: SparkSession, root: str, version: int) -> str:
+    """Folder of a committed attempt at ``version``."""
+    names = [n for v, n in _folders(spark, root, True) if v == version]
+    if not names:
+        raise FileNotFoundError(f"no committed version {version} below {root}")
+    return f"{root.rstrip('/')}/{names[-1]}"
+
+
 def read_table(spark: SparkSession, root: str, schema=None, below: int | None = None) -> DataFrame:
     """Open the newest committed version of a stored table."""
     version = current_version(spark, root, below)
@@ -76,7 +92,7 @@ def read_table(spark: SparkSession, root: str, schema=None, below: int | None =
             raise FileNotFoundError(f"no committed version below {root}")
         return spark.createDataFrame([], schema)
     reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(version_path(root, version))
+    return reader.parquet(version_path(spark, root, version))
 
 
 def exists(spark: SparkSession, root: str) -> bool:

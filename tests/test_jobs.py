@@ -31,7 +31,7 @@ def test_replacement_is_atomic_across_a_stop(spark, scratch):
     products = load_marketplace(spark, data_dir("odd")).products
     store.replace_table(spark, products, scratch)
     # A stopped replacement leaves an uncommitted version behind.
-    products.limit(3).write.parquet(store.version_path(scratch, 2) + "/_temporary/0")
+    products.limit(3).write.parquet(f"{scratch}/v00000002_000000000000/_temporary/0")
     assert store.read_table(spark, scratch).count() == products.count()
     kept = products.where(F.col("product_category_name").isNotNull())
     out = jobs.reload_table(spark, kept, scratch)

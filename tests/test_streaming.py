@@ -51,3 +51,20 @@ def test_new_customers_stream_moves_persons_back(spark, scratch):
          lambda s, c: jobs.stream_new_customers_by_month(spark, s, folder, stored, c))
     assert_same_rows(store.read_table(spark, stored), customers_sql.NEW_CUSTOMERS_BY_MONTH,
                      folder)
+
+
+def test_replayed_batch_rewrites_the_same_version(spark, scratch):
+    from marketlens.streaming.common import versioned_sink
+    stored = f"{scratch}/stored"
+    batch = spark.createDataFrame([("a", 1), ("b", 2)], "k string, n long")
+
+    def add(previous, rows):
+        both = rows if previous is None else previous.unionByName(rows)
+        return both.groupBy("k").agg(F.sum("n").alias("n"))
+
+    write = versioned_sink(spark, stored, add)
+    write(batch, 0)
+    write(batch, 1)
+    write(batch, 1)  # the same batch delivered again after a failure
+    assert sorted(store.read_table(spark, stored).collect()) == [("a", 2), ("b", 4)]
+    assert store.versions(spark, stored) == [1, 2]
