@@ -148,8 +148,10 @@ def customer_retention(spark: SparkSession, tables: "str | Marketplace",
 def loyalty_tiers(spark: SparkSession, tables: "str | Marketplace") -> DataFrame:
     """Tier per ordering person: 1 order Bronze, 2 Silver, 3-4 Gold, 5+ Platinum."""
     m = marketplace(spark, tables)
+    # order_id is the key of order_headers and customer_id that of customers,
+    # so each joined row is a distinct order and a plain count suffices.
     counts = (order_persons(m).groupBy("customer_unique_id")
-              .agg(F.count_distinct("order_id").alias("total_orders")))
+              .agg(F.count("order_id").alias("total_orders")))
     n = F.col("total_orders")
     tier = (F.when(n == 1, "Bronze").when(n == 2, "Silver").when(n.isin(3, 4), "Gold")
             .when(n >= 5, "Platinum").otherwise("Unknown"))
