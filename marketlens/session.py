@@ -27,12 +27,19 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
+def build_session(master: str | None = "local[*]", shuffle_partitions: int | None = 8,
                   app_name: str = "marketlens", extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with :data:`RECOMMENDED_CONF` applied."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+    """Create (or reuse) a session with :data:`RECOMMENDED_CONF` applied.
+
+    Pass ``master=None`` and ``shuffle_partitions=None`` under spark-submit to
+    keep the cluster's own master and partition count.
+    """
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
     conf = dict(RECOMMENDED_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf["spark.ui.enabled"] = "false"
     conf["spark.ui.showConsoleProgress"] = "false"
     conf.update(extra or {})

@@ -20,7 +20,10 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
         con = duckdb.connect()
         con.execute("SET TimeZone = 'UTC'")
         for t in TABLES:
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+            path = f"{folder}/{t}.parquet"
+            if os.path.isdir(path):
+                path += "/*.parquet"
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
         _CONNECTIONS[folder] = con
     return _CONNECTIONS[folder]
 
