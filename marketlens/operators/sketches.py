@@ -54,12 +54,12 @@ def heavy_hitter_products(spark: SparkSession, tables: "str | Marketplace",
 
     Line counts per product come from an ordinary map-side combined
     aggregate, so the estimate is exact; the total is a scalar subquery over
-    the same lines.
+    those counts rather than a second pass over the lines.
     """
     m = marketplace(spark, tables)
-    lines = distinct_lines(m, "product_id").select("product_id")
-    total = lines.select(F.count(F.lit(1))).scalar()
-    return (lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
-            .where(F.col("n") >= F.lit(share) * total)
+    counts = (distinct_lines(m, "product_id").groupBy("product_id")
+              .agg(F.count(F.lit(1)).alias("n")))
+    total = counts.select(F.sum("n")).scalar()
+    return (counts.where(F.col("n") >= F.lit(share) * total)
             .select("product_id", F.col("n").cast("double").alias("lines_estimate"))
             .orderBy(F.col("lines_estimate").desc(), "product_id"))
