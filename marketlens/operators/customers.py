@@ -138,7 +138,8 @@ def customer_retention(spark: SparkSession, tables: "str | Marketplace",
     summary = firsts.agg(F.count(F.lit(1)).alias("total"),
                          F.count_if(F.col("second") <= window_end).alias("retained"))
     # Half-up rounding of 100 * retained / total to 2 places, in exact integers.
-    hundredths = F.expr("(20000 * retained + total) div (2 * total)")
+    hundredths = F.when(F.col("total") > 0,
+                        F.expr("(20000 * retained + total) div (2 * total)"))
     return summary.select(
         F.col("total").alias("total_customers_with_orders"),
         (hundredths.cast("decimal(20,0)") / F.lit(100)).cast("decimal(5,2)")

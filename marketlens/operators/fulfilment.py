@@ -30,11 +30,9 @@ def mean_days(micros: "str | Column", weight: "str | Column | None" = None) -> C
     """Mean of a microsecond column in fractional days (optionally weighted)."""
     c = F.col(micros) if isinstance(micros, str) else micros
     if weight is None:
-        return F.sum(c).cast("double") / F.count(c) / MICROS_PER_DAY
+        return ratio(F.sum(c), F.count(c)) / MICROS_PER_DAY
     w = F.col(weight) if isinstance(weight, str) else weight
-    total = F.sum(c * w).cast("double")
-    count = F.sum(F.when(c.isNotNull(), w))
-    return total / count / MICROS_PER_DAY
+    return ratio(F.sum(c * w), F.sum(F.when(c.isNotNull(), w))) / MICROS_PER_DAY
 
 
 def is_late() -> Column:
