@@ -130,7 +130,7 @@ def review_score_model(spark: SparkSession, tables: "str | Marketplace",
 
     Features describe the order, its delivery against the promise, the basket
     and the customer; no review text or score is used. The trees minimise
-    absolute error, the measure the predictions are judged by.
+    absolute error, the error measure that matters for a 1-5 score.
     """
     m = marketplace(spark, tables)
     delivery = m.order_headers.select(
