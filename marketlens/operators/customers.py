@@ -12,17 +12,10 @@ from pyspark.sql import functions as F
 from marketlens.functions.columns import revenue_sum, year_month
 from marketlens.functions.ranking import dense_rank_desc, first_per_group, top_k
 from marketlens.plans.facts import (distinct_lines, first_order_times, order_persons,
-                                    order_revenue, translated_products)
+                                    person_revenue, translated_products)
 from marketlens.sources.tables import Marketplace, marketplace
 
 
-def _person_revenue(m: Marketplace) -> DataFrame:
-    """Revenue per person over all their orders with lines."""
-    return (order_revenue(m).join(order_persons(m).select("order_id", "customer_unique_id"),
-                                  "order_id")
-            .groupBy("customer_unique_id").agg(revenue_sum("revenue").alias("revenue")))
-
-
 def top_customers_by_orders(spark: SparkSession, tables: "str | Marketplace",
                             k: int = 10) -> DataFrame:
     """The ``k`` persons with most orders, ties by customer_unique_id."""
@@ -41,7 +34,7 @@ def customer_spend_rank(spark: SparkSession, tables: "str | Marketplace") -> Dat
     :func:`~marketlens.functions.ranking.dense_rank_desc`).
     """
     m = marketplace(spark, tables)
-    spend = _person_revenue(m).withColumnRenamed("revenue", "total_spending")
+    spend = person_revenue(m).withColumnRenamed("revenue", "total_spending")
     return dense_rank_desc(spend, "total_spending", "spending_rank")
 
 
@@ -112,7 +105,7 @@ def cohort_lifetime_value(spark: SparkSession, tables: "str | Marketplace") -> D
     m = marketplace(spark, tables)
     cohorts = first_order_times(m).select(
         "customer_unique_id", year_month("first_order_date").alias("acquisition_month"))
-    return (_person_revenue(m).join(cohorts, "customer_unique_id")
+    return (person_revenue(m).join(cohorts, "customer_unique_id")
             .groupBy("acquisition_month").agg(revenue_sum("revenue").alias("total_revenue"))
             .orderBy("acquisition_month"))
 

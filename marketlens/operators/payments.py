@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.columns import year_month
-from marketlens.plans.facts import order_persons
+from marketlens.plans.facts import person_payment_types
 from marketlens.sources.tables import Marketplace, marketplace
 
 
@@ -19,25 +19,17 @@ def orders_by_payment_type(spark: SparkSession, tables: "str | Marketplace") ->
             .orderBy(F.col("count_unique_orders").desc(), F.col("payment_type").asc_nulls_last()))
 
 
-def _person_payment_types(m: Marketplace) -> DataFrame:
-    """Distinct non-NULL payment types per person over all their orders."""
-    types = m.order_payments.select("order_id", "payment_type").distinct()
-    return (types.join(order_persons(m).select("order_id", "customer_unique_id"), "order_id")
-            .groupBy("customer_unique_id")
-            .agg(F.count_distinct("payment_type").alias("n_types")))
-
-
 def multi_payment_customers(spark: SparkSession, tables: "str | Marketplace") -> DataFrame:
     """Persons who used more than one payment type across their orders."""
     m = marketplace(spark, tables)
-    return (_person_payment_types(m).where(F.col("n_types") > 1)
+    return (person_payment_types(m).where(F.col("n_types") > 1)
             .withColumnRenamed("n_types", "number_of_distinct_payment_types"))
 
 
 def payment_diversity(spark: SparkSession, tables: "str | Marketplace") -> DataFrame:
     """The multi-payment persons under the payment report's column name."""
     m = marketplace(spark, tables)
-    return (_person_payment_types(m).where(F.col("n_types") > 1)
+    return (person_payment_types(m).where(F.col("n_types") > 1)
             .withColumnRenamed("n_types", "payment_types_count"))
 
 

@@ -14,26 +14,11 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.columns import elapsed_micros, ratio, year_month, MICROS_PER_HOUR
 from marketlens.functions.ranking import dense_rank_desc, top_k
-from marketlens.plans.facts import (clean_reviews, distinct_lines, order_review_totals,
+from marketlens.plans.facts import (clean_reviews, distinct_lines, line_review_sums,
                                     translated_products)
 from marketlens.sources.tables import Marketplace, marketplace
 
 
-def _line_review_sums(m: Marketplace, lines: DataFrame, *dims: str) -> DataFrame:
-    """Per ``dims``: review pairs, scored pairs and their score total.
-
-    Lines are counted per (order, dims) first, so the join with the per-order
-    review totals carries one row per order and key.
-    """
-    counted = lines.groupBy("order_id", *dims).agg(F.count(F.lit(1)).alias("n_lines"))
-    totals = order_review_totals(clean_reviews(m))
-    return (counted.join(totals, "order_id")
-            .groupBy(*dims)
-            .agg(F.sum(F.col("n_lines") * F.col("review_rows")).alias("pairs"),
-                 F.sum(F.col("n_lines") * F.col("scored_rows")).alias("scored"),
-                 F.sum(F.col("n_lines") * F.col("score_sum")).alias("score_total")))
-
-
 def _mean_score() -> F.Column:
     return ratio("score_total", "scored")
 
@@ -52,7 +37,7 @@ def top_rated_products(spark: SparkSession, tables: "str | Marketplace", k: int
     """The ``k`` best mean scores among listed products with at least
     ``min_reviews`` scored line-review pairs; ties by product_id."""
     m = marketplace(spark, tables)
-    sums = _line_review_sums(m, distinct_lines(m, "product_id"), "product_id")
+    sums = line_review_sums(m, distinct_lines(m, "product_id"), "product_id")
     listed = sums.join(m.products.select("product_id"), "product_id", "left_semi")
     scored = (listed.where(F.col("scored") >= min_reviews)
               .select("product_id", _mean_score().alias("average_review_per_id")))
@@ -71,7 +56,7 @@ def on_time_review_score_by_category(spark: SparkSession,
     lines = (distinct_lines(m, "product_id").join(on_time, "order_id", "left_semi")
              .join(translated_products(m).select("product_id", "product_category_name_english"),
                    "product_id"))
-    sums = _line_review_sums(m, lines, "product_category_name_english")
+    sums = line_review_sums(m, lines, "product_category_name_english")
     return (sums.where(F.col("pairs") > 0)
             .select("product_category_name_english", _mean_score().alias("avg_score"))
             .orderBy(F.col("avg_score").desc_nulls_first(), "product_category_name_english"))
@@ -88,7 +73,7 @@ def seller_review_rank(spark: SparkSession, tables: "str | Marketplace",
     lines = distinct_lines(m, "product_id", "seller_id").join(
         translated_products(m).select("product_id", "product_category_name_english"),
         "product_id")
-    sums = _line_review_sums(m, lines, "product_category_name_english", "seller_id")
+    sums = line_review_sums(m, lines, "product_category_name_english", "seller_id")
     means = (sums.where(F.col("scored") >= min_reviews)
              .select("product_category_name_english", "seller_id",
                      _mean_score().alias("average_review_score")))
@@ -103,7 +88,7 @@ def high_quality_products(spark: SparkSession, tables: "str | Marketplace", k: i
     ``min_score``, with their line-review pair count (NULL scores included).
     Sorted by score, not by sales."""
     m = marketplace(spark, tables)
-    sums = _line_review_sums(m, distinct_lines(m, "product_id"), "product_id")
+    sums = line_review_sums(m, distinct_lines(m, "product_id"), "product_id")
     good = (sums.select("product_id", F.col("pairs").alias("total_items_sold"),
                         _mean_score().alias("average_review_score"))
             .where(F.col("average_review_score") >= min_score))
@@ -133,7 +118,7 @@ def top_product_per_month(spark: SparkSession, tables: "str | Marketplace") -> D
     m = marketplace(spark, tables)
     months = m.order_headers.select("order_id", year_month().alias("year_month"))
     lines = distinct_lines(m, "product_id").join(months, "order_id")
-    sums = _line_review_sums(m, lines, "year_month", "product_id")
+    sums = line_review_sums(m, lines, "year_month", "product_id")
     means = (sums.where(F.col("pairs") > 0)
              .select("year_month", "product_id", _mean_score().alias("average_score")))
     best = means.groupBy("year_month").agg(

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions.columns import line_revenue, year_month
+from marketlens.functions.columns import line_revenue, revenue_sum, year_month
 from marketlens.functions.ranking import first_per_group
 from marketlens.sources.schemas import SCHEMAS
 from marketlens.sources.tables import Marketplace
@@ -102,3 +102,34 @@ def translated_products(m: Marketplace) -> DataFrame:
 def month_of(df: DataFrame, ts: str = "order_purchase_timestamp",
              name: str = "year_month") -> DataFrame:
     return df.withColumn(name, year_month(ts))
+
+
+def person_revenue(m: Marketplace) -> DataFrame:
+    """Revenue per person over all their orders with lines (column ``revenue``)."""
+    return (order_revenue(m).join(order_persons(m).select("order_id", "customer_unique_id"),
+                                  "order_id")
+            .groupBy("customer_unique_id").agg(revenue_sum("revenue").alias("revenue")))
+
+
+def person_payment_types(m: Marketplace) -> DataFrame:
+    """Distinct non-NULL payment types per person over all their orders
+    (column ``n_types``); (order, type) pairs are made distinct first."""
+    types = m.order_payments.select("order_id", "payment_type").distinct()
+    return (types.join(order_persons(m).select("order_id", "customer_unique_id"), "order_id")
+            .groupBy("customer_unique_id")
+            .agg(F.count_distinct("payment_type").alias("n_types")))
+
+
+def line_review_sums(m: Marketplace, lines: DataFrame, *dims: str) -> DataFrame:
+    """Per ``dims``: line-review pairs, scored pairs and their score total.
+
+    Lines are counted per (order, dims) first and meet one row of review
+    totals per order, so the pairs are counted without being built.
+    """
+    counted = lines.groupBy("order_id", *dims).agg(F.count(F.lit(1)).alias("n_lines"))
+    totals = order_review_totals(clean_reviews(m))
+    return (counted.join(totals, "order_id")
+            .groupBy(*dims)
+            .agg(F.sum(F.col("n_lines") * F.col("review_rows")).alias("pairs"),
+                 F.sum(F.col("n_lines") * F.col("scored_rows")).alias("scored"),
+                 F.sum(F.col("n_lines") * F.col("score_sum")).alias("score_total")))

@@ -82,3 +82,46 @@ def small_marketplace(spark) -> Marketplace:
         "geolocation": [],
     }
     return Marketplace(**{t: spark.createDataFrame(rows, SCHEMAS[t]) for t, rows in data.items()})
+
+
+def variant_marketplace(spark) -> Marketplace:
+    """Edge cases: tied spending, two first orders at one instant in two
+    states, a month whose revenue is zero, a NULL freight, an unknown product,
+    a NULL status, an order without lines and an unscored review."""
+    data = {
+        "customers": _rows("customers", ["customer_id", "customer_unique_id", "customer_city",
+                                         "customer_state"], [
+            ("c10", "v1", "santos", "SP"), ("c11", "v2", "betim", "MG"),
+            ("c12", "v3", "santos", "SP"), ("c13", "v3", "niteroi", "RJ")]),
+        "order_headers": _rows("order_headers", [
+            "order_id", "customer_id", "order_status", "order_purchase_timestamp",
+            "order_delivered_customer_date", "order_estimated_delivery_date"], [
+            ("o10", "c10", "delivered", ts("2018-02-01 10:00:00"), ts("2018-02-05 10:00:00"),
+             ts("2018-02-10 00:00:00")),
+            ("o11", "c11", None, ts("2018-03-01 10:00:00"), None, ts("2018-03-10 00:00:00")),
+            ("o12", "c12", "canceled", ts("2018-04-01 10:00:00"), None,
+             ts("2018-04-10 00:00:00")),
+            ("o13", "c13", "canceled", ts("2018-04-01 10:00:00"), None,
+             ts("2018-04-10 00:00:00"))]),
+        "order_items": _rows("order_items", ["order_id", "order_item_id", "product_id",
+                                             "seller_id", "price", "freight_value"], [
+            ("o10", 1, "p1", "s1", money("100.00"), money("0.00")),
+            ("o11", 1, "p1", "s1", money("0.00"), money("0.00")),
+            ("o11", 2, "p2", "s1", money("50.00"), None),
+            ("o12", 1, "px", "s2", money("60.00"), money("40.00"))]),
+        "order_payments": _rows("order_payments", ["order_id", "payment_sequential",
+                                                   "payment_type", "payment_value"], [
+            ("o10", 1, "credit_card", money("100.00")), ("o11", 1, "voucher", money("0.00")),
+            ("o13", 1, "voucher", money("20.00"))]),
+        "order_reviews": _rows("order_reviews", ["review_id", "order_id", "review_score",
+                                                 "review_creation_date"], [
+            ("r10", "o10", 4, ts("2018-02-06 00:00:00")),
+            ("r12", "o12", None, ts("2018-04-03 00:00:00"))]),
+        "products": _rows("products", ["product_id", "product_category_name"], [
+            ("p1", "livros"), ("p2", "livros")]),
+        "category_translation": _rows("category_translation", [
+            "product_category_name", "product_category_name_english"], [("livros", "books")]),
+        "sellers": _rows("sellers", ["seller_id"], [("s1",), ("s2",)]),
+        "geolocation": [],
+    }
+    return Marketplace(**{t: spark.createDataFrame(rows, SCHEMAS[t]) for t, rows in data.items()})
