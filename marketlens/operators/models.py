@@ -1,14 +1,14 @@
 """Prediction reports trained with Spark ML on past orders.
 
 Features are built with DataFrame aggregations (one row per order) and the
-models are Spark ML gradient-boosted trees, so training and scoring are
-distributed like any other job.
+models are Spark ML tree ensembles, so training and scoring are distributed
+like any other job.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
@@ -117,8 +117,10 @@ def late_delivery_risk_model(spark: SparkSession, tables: "str | Marketplace",
     train = rows.where(is_train)
     score = rows.where(~is_train)
     features = PURCHASE_FEATURES + ["seller_late_rate", "seller_late_rate_max"]
+    # A random forest ranks late orders better than boosted trees on small
+    # histories and trains its trees in parallel.
     model = Pipeline(stages=_assembler(features) + [
-        GBTClassifier(maxIter=40, maxDepth=4, stepSize=0.1, seed=seed, maxBins=64)]).fit(train)
+        RandomForestClassifier(numTrees=100, maxDepth=6, seed=seed, maxBins=64)]).fit(train)
     return model.transform(score).select(
         "order_id", vector_to_array("probability")[1].alias("late_probability"))
 
