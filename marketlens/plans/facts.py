@@ -69,11 +69,23 @@ def deduplicated_reviews(reviews: DataFrame) -> DataFrame:
     return first_per_group(reviews, ["review_id"], REVIEW_ORDER).select(*REVIEW_COLUMNS)
 
 
+REVIEW_FACT_COLUMNS = ["review_id", "order_id", "review_score", "review_creation_date",
+                       "review_answer_timestamp"]
+
+
 def clean_reviews(m: Marketplace) -> DataFrame:
-    """The cleaned review table: the stored one if the bundle carries it."""
+    """The cleaned reviews without their text, for reports.
+
+    Title and message only break ties between rows that already agree on
+    creation date, answer time, order_id and score, so ranking by those four
+    keys alone keeps the same values in every column returned here while the
+    (possibly very long) texts never enter the shuffle. The stored clean
+    table is used when the bundle carries one.
+    """
     if m.clean_reviews is not None:
-        return m.clean_reviews
-    return deduplicated_reviews(m.order_reviews)
+        return m.clean_reviews.select(*REVIEW_FACT_COLUMNS)
+    winners = first_per_group(m.order_reviews, ["review_id"], REVIEW_ORDER[:4])
+    return winners.select(*REVIEW_FACT_COLUMNS)
 
 
 def order_review_totals(reviews: DataFrame) -> DataFrame:

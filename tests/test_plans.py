@@ -46,3 +46,10 @@ def test_lines_shuffle_once_for_order_level_work(spark, m):
     # One exchange on order_id serves deduplication, the pair sums and the
     # whole-order window; the final sort adds a range exchange.
     assert text.count("Exchange hashpartitioning") == 1
+
+
+def test_review_reports_never_read_review_text(spark, m):
+    for report in (reviews.orders_without_reviews, reviews.top_rated_products,
+                   scorecards.monthly_kpi_dashboard):
+        text = plan(report(spark, m))
+        assert "review_comment_message" not in text and "review_comment_title" not in text
