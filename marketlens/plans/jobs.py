@@ -31,7 +31,7 @@ def _count(df: DataFrame):
 
 
 def load_marketplace_tables(spark: SparkSession, tables: str, output: str | None = None,
-                            fmt: str = "parquet") -> DataFrame:
+                            fmt: str = "parquet", parallel_jobs: int = 4) -> DataFrame:
     """Read the nine raw tables under their declared schemas and store each as
     a typed table below ``output``; report rows read and rows written.
 
@@ -39,14 +39,19 @@ def load_marketplace_tables(spark: SparkSession, tables: str, output: str | None
     deduplicated. rows_written counts the stored table read back.
     """
     output = output or work_path(spark, "typed_tables", unique=True)
-    rows = []
-    for t in TABLES:
-        suffix = "parquet" if fmt == "parquet" else fmt
+    suffix = "parquet" if fmt == "parquet" else fmt
+
+    def load(t: str) -> DataFrame:
         source = read_table_file(spark, f"{tables.rstrip('/')}/{t}.{suffix}", t, fmt)
         written = store.replace_table(spark, source, f"{output}/{t}")
-        rows.append(source.agg(F.count(F.lit(1)).alias("rows_read"))
-                    .select(F.lit(t).alias("table_name"), "rows_read",
-                            _count(written).alias("rows_written")))
+        return (source.agg(F.count(F.lit(1)).alias("rows_read"))
+                .select(F.lit(t).alias("table_name"), "rows_read",
+                        _count(written).alias("rows_written")))
+
+    # The nine writes are independent Spark jobs; running a few at once keeps
+    # the small tables from leaving the cluster idle.
+    with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
+        rows = list(pool.map(load, TABLES))
     return reduce(DataFrame.unionByName, rows)
 
 
