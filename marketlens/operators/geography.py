@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.functions.columns import ratio
+from marketlens.functions.columns import MICROS_PER_DAY, elapsed_micros, ratio
 from marketlens.plans.facts import distinct_lines
 from marketlens.sources.tables import Marketplace, marketplace
 
@@ -62,3 +62,33 @@ def order_shipping_distance(spark: SparkSession, tables: "str | Marketplace") ->
             .select("order_id", "seller_id",
                     haversine_km(F.col("c_lat"), F.col("c_lng"), F.col("s_lat"), F.col("s_lng"))
                     .alias("distance_km"), "freight"))
+
+
+def freight_by_distance_band(spark: SparkSession, tables: "str | Marketplace",
+                             band_km: int = 250) -> DataFrame:
+    """Freight and delivery time per band of seller-to-customer distance.
+
+    Each (order, seller) pair of order_shipping_distance falls in the band
+    ``floor(distance / band_km) * band_km`` (NULL when the distance is
+    unknown). Per band: pairs, mean freight per pair, freight as a share of
+    price plus freight, and the mean days from purchase to delivery over
+    delivered pairs.
+    """
+    m = marketplace(spark, tables)
+    money = (distinct_lines(m, "seller_id", "price").groupBy("order_id", "seller_id")
+             .agg(F.sum("price").alias("price")))
+    times = m.order_headers.select(
+        "order_id", elapsed_micros("order_purchase_timestamp",
+                                   "order_delivered_customer_date").cast("decimal(20,0)")
+        .alias("delivery_us"))
+    band = (F.floor(F.col("distance_km") / band_km) * band_km).cast("int")
+    pairs = (order_shipping_distance(spark, m).join(money, ["order_id", "seller_id"])
+             .join(times, "order_id").withColumn("distance_band_km", band))
+    return (pairs.groupBy("distance_band_km")
+            .agg(F.count(F.lit(1)).alias("pairs"),
+                 ratio(F.sum("freight"), F.count("freight")).alias("avg_freight"),
+                 ratio(F.sum("freight"), F.sum(F.col("price") + F.col("freight")))
+                 .alias("freight_share"),
+                 (ratio(F.sum("delivery_us"), F.count("delivery_us")) / MICROS_PER_DAY)
+                 .alias("avg_delivery_days"))
+            .orderBy(F.col("distance_band_km").asc_nulls_last()))

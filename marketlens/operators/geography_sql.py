@@ -29,3 +29,18 @@ SELECT order_id, seller_id,
          AS distance_km,
        freight
 FROM pts"""
+
+FREIGHT_BY_DISTANCE_BAND = f"""
+WITH {DISTINCT_LINES}, d AS ({ORDER_SHIPPING_DISTANCE}),
+money AS (SELECT order_id, seller_id, sum(price) AS price FROM lines GROUP BY 1, 2),
+pairs AS (
+  SELECT CAST(floor(d.distance_km / 250) * 250 AS INTEGER) AS distance_band_km, d.freight,
+         money.price,
+         (epoch_us(o.order_delivered_customer_date) - epoch_us(o.order_purchase_timestamp))
+           / 86400000000.0 AS delivery_days
+  FROM d JOIN money ON money.order_id = d.order_id AND money.seller_id = d.seller_id
+  JOIN order_headers o ON o.order_id = d.order_id)
+SELECT distance_band_km, count(*) AS pairs, CAST(avg(freight) AS DOUBLE) AS avg_freight,
+       CAST(sum(freight) AS DOUBLE) / CAST(sum(price + freight) AS DOUBLE) AS freight_share,
+       avg(delivery_days) AS avg_delivery_days
+FROM pairs GROUP BY 1"""
