@@ -84,3 +84,40 @@ def dense_rank_desc(df: DataFrame, value: str, rank_col: str,
                       .cast("bigint").alias(rank_col)))
     cond = [df[k].eqNullSafe(ranked[k]) for k in keys] + [df[value].eqNullSafe(ranked[value])]
     return df.join(ranked, cond, "inner").select(df["*"], ranked[rank_col])
+
+
+def previous_in_group(df: DataFrame, keys: Sequence[str], order: Sequence[str],
+                      value: str, out: str) -> DataFrame:
+    """Add ``out``: ``value`` of the previous row of the same ``keys`` group in
+    ascending ``order`` (NULL for a group's first row).
+
+    This is ``lag(value)`` over ``partitionBy(keys).orderBy(order)`` without
+    the window: rows are range partitioned in (keys, order) and numbered by
+    position, so a group may span several tasks. Each row is joined to the
+    row just before it by that number (a unique key, so no task gets more
+    than its share); the first row of a partition finds its predecessor
+    through a table with one row per partition. ``order`` must make rows of
+    a group unique.
+    """
+    keys, order = list(keys), list(order)
+    sort = [F.col(c).asc_nulls_last() for c in keys + order]
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    numbered = (df.repartitionByRange(parts, *sort).sortWithinPartitions(*sort)
+                .withColumn("_id", F.monotonically_increasing_id())
+                .withColumn("_part", F.shiftright("_id", _POSITION_BITS))
+                .withColumn("_pos", F.col("_id").bitwiseAND((1 << _POSITION_BITS) - 1)))
+    # Last row id of each non-empty partition, and that of the one before it.
+    lasts = numbered.groupBy("_part").agg(F.max("_id").alias("_last"))
+    lasts = lasts.withColumn("_prev_last", F.lag("_last").over(Window.orderBy("_part")))
+    prev_id = F.when(F.col("_pos") > 0, F.col("_id") - 1).otherwise(F.col("_prev_last"))
+    # ``lasts`` has one row per range partition, a bound set by the partition
+    # count, so it is broadcast.
+    rows = (numbered.join(F.broadcast(lasts.select("_part", "_prev_last")), "_part")
+            .withColumn("_prev_id", prev_id))
+    before = numbered.select(F.col("_id").alias("_b_id"),
+                             *[F.col(k).alias(f"_b_{i}") for i, k in enumerate(keys)],
+                             F.col(value).alias(out))
+    same_group = [rows["_prev_id"] == before["_b_id"]] + [
+        rows[k].eqNullSafe(before[f"_b_{i}"]) for i, k in enumerate(keys)]
+    return (rows.join(before, same_group, "left")
+            .select(*[rows[c] for c in df.columns], before[out]))

@@ -9,8 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions.columns import revenue_sum, year_month
-from marketlens.functions.ranking import dense_rank_desc, first_per_group, top_k
+from marketlens.functions.columns import (MICROS_PER_DAY, elapsed_micros, revenue_sum,
+                                          year_month)
+from marketlens.functions.ranking import (dense_rank_desc, first_per_group, previous_in_group,
+                                          top_k)
 from marketlens.plans.facts import (distinct_lines, first_order_times, order_persons,
                                     person_revenue, translated_products)
 from marketlens.sources.tables import Marketplace, marketplace
@@ -150,3 +152,40 @@ def loyalty_tiers(spark: SparkSession, tables: "str | Marketplace") -> DataFrame
     tier = (F.when(n == 1, "Bronze").when(n == 2, "Silver").when(n.isin(3, 4), "Gold")
             .when(n >= 5, "Platinum").otherwise("Unknown"))
     return counts.withColumn("loyalty_tier", tier)
+
+
+def repeat_purchase_interval(spark: SparkSession, tables: "str | Marketplace",
+                             accuracy: int = 10_000) -> DataFrame:
+    """Days between a person's consecutive orders, per acquisition month.
+
+    Orders of a person are taken in purchase order (ties by order_id); each
+    order after the first contributes the fractional days since the one
+    before. Per month of the persons' first orders: repeat_orders counts those
+    gaps, repeat_persons the persons with at least one, mean_days their mean
+    and p50_days / p90_days approximate quantiles (rank error at most
+    n / accuracy). The predecessor is found without a per-person window, so a
+    buyer with a large share of all orders is spread over many tasks.
+    """
+    m = marketplace(spark, tables)
+    orders = order_persons(m).select("customer_unique_id", "order_id",
+                                     "order_purchase_timestamp")
+    with_prev = previous_in_group(orders, ["customer_unique_id"],
+                                  ["order_purchase_timestamp", "order_id"],
+                                  "order_purchase_timestamp", "previous_purchase")
+    gaps = (with_prev.where(F.col("previous_purchase").isNotNull())
+            .select("customer_unique_id",
+                    elapsed_micros("previous_purchase", "order_purchase_timestamp")
+                    .cast("decimal(20,0)").alias("gap_us")))
+    cohorts = first_order_times(m).select(
+        "customer_unique_id", year_month("first_order_date").alias("acquisition_month"))
+    days = F.col("gap_us").cast("double") / MICROS_PER_DAY
+    return (gaps.join(cohorts, "customer_unique_id")
+            .groupBy("acquisition_month")
+            .agg(F.count(F.lit(1)).alias("repeat_orders"),
+                 F.count_distinct("customer_unique_id").alias("repeat_persons"),
+                 (F.sum("gap_us").cast("double") / F.count(F.lit(1)) / MICROS_PER_DAY)
+                 .alias("mean_days"),
+                 F.percentile_approx(days, [0.5, 0.9], accuracy).alias("q"))
+            .select("acquisition_month", "repeat_orders", "repeat_persons", "mean_days",
+                    F.col("q")[0].alias("p50_days"), F.col("q")[1].alias("p90_days"))
+            .orderBy("acquisition_month"))

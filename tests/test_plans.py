@@ -31,7 +31,8 @@ def test_null_filters_reach_the_scan(spark, m):
 @pytest.mark.parametrize("report", [
     sales.aov_by_state_month, customers.customer_spend_rank, customers.customer_retention,
     sellers.top_sellers_per_category, reviews.seller_review_rank,
-    reviews.top_product_per_month, scorecards.monthly_kpi_dashboard])
+    reviews.top_product_per_month, scorecards.monthly_kpi_dashboard,
+    customers.repeat_purchase_interval])
 def test_no_python_and_no_single_task_window(spark, m, report):
     text = plan(report(spark, m))
     assert "Python" not in text and "ArrowEval" not in text
@@ -53,3 +54,8 @@ def test_review_reports_never_read_review_text(spark, m):
                    scorecards.monthly_kpi_dashboard):
         text = plan(report(spark, m))
         assert "review_comment_message" not in text and "review_comment_title" not in text
+
+
+def test_consecutive_orders_need_no_per_person_window(spark, m):
+    text = plan(customers.repeat_purchase_interval(spark, m))
+    assert "lag(order_purchase_timestamp" not in text

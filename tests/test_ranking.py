@@ -35,3 +35,16 @@ def test_first_per_group_puts_nulls_last(spark):
                                "k string, a int, b int")
     got = sorted(tuple(r) for r in first_per_group(df, ["k"], ["a", "b"]).collect())
     assert got == [("x", 2, 3), ("y", None, 9)]
+
+
+def test_previous_in_group_equals_lag_with_a_hot_group(spark):
+    from marketlens.functions.ranking import previous_in_group
+    rnd = random.Random(11)
+    # Made-up rows: group "hot" holds about half of them.
+    rows = [("hot" if rnd.random() < 0.5 else f"g{rnd.randint(0, 30)}", i, rnd.randint(0, 50))
+            for i in range(600)] + [(None, 1000, 3), (None, 1001, 1)]
+    df = spark.createDataFrame(rows, "g string, id int, t int")
+    got = sorted(previous_in_group(df, ["g"], ["t", "id"], "t", "prev").collect(), key=str)
+    want = sorted(df.withColumn("prev", F.lag("t").over(
+        Window.partitionBy("g").orderBy("t", "id"))).collect(), key=str)
+    assert got == want
