@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, fields
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,9 +30,10 @@ def read_table_file(spark: SparkSession, path: str, table: str,
     """Read one table from its own location under its declared schema.
 
     Parquet files must store exactly the declared column names and types; a
-    different type is an error rather than a silent cast. CSV is read with RFC 4180 quoting; review text may span lines, so
-    that table is read in multi-line mode (which cannot split a file, so
-    convert it to Parquet once). In CSV only a bare ``\\N`` stands for NULL,
+    different type is an error rather than a silent cast. CSV is read with
+    RFC 4180 quoting; review text may span lines, so that table is read in
+    multi-line mode (which cannot split a file, so convert it to Parquet
+    once). In CSV only a bare ``\\N`` stands for NULL,
     keeping quoted empty strings distinct from NULL, and values that do not
     parse make the read fail.
     """
@@ -40,8 +41,9 @@ def read_table_file(spark: SparkSession, path: str, table: str,
         raise ValueError(f"unknown table {table!r}; expected one of {TABLES}")
     schema = SCHEMAS[table]
     if fmt == "parquet":
-        _check_types(spark.read.parquet(path), table)
-        df = spark.read.schema(schema).parquet(path)
+        # One read: the files' own schema must equal the declared one.
+        df = spark.read.parquet(path)
+        _check_types(df, table)
     elif fmt == "csv":
         df = (spark.read.schema(schema)
               .option("header", True).option("escape", '"').option("quote", '"')
@@ -63,37 +65,54 @@ def _check_types(df: DataFrame, table: str) -> None:
         raise TypeError(f"{table}: stored schema {actual} differs from declared {expected}")
 
 
-@dataclass(frozen=True)
 class Marketplace:
-    """The nine tables as lazy DataFrames."""
-
-    order_headers: DataFrame
-    customers: DataFrame
-    order_items: DataFrame
-    order_payments: DataFrame
-    order_reviews: DataFrame
-    products: DataFrame
-    sellers: DataFrame
-    category_translation: DataFrame
-    geolocation: DataFrame
-    #: The stored cleaned review table, when a job has already written it.
-    clean_reviews: DataFrame | None = None
+    """The nine tables, each a DataFrame or a function that opens it.
+
+    Tables given as functions are opened on first use, so a report that reads
+    three tables never lists or checks the files of the other six.
+    """
+
+    def __init__(self, order_headers: "Table", customers: "Table", order_items: "Table",
+                 order_payments: "Table", order_reviews: "Table", products: "Table",
+                 sellers: "Table", category_translation: "Table", geolocation: "Table",
+                 clean_reviews: DataFrame | None = None):
+        self._tables = {"order_headers": order_headers, "customers": customers,
+                        "order_items": order_items, "order_payments": order_payments,
+                        "order_reviews": order_reviews, "products": products,
+                        "sellers": sellers, "category_translation": category_translation,
+                        "geolocation": geolocation}
+        #: The stored cleaned review table, when a job has already written it.
+        self.clean_reviews = clean_reviews
 
     def table(self, name: str) -> DataFrame:
-        return getattr(self, name)
+        value = self._tables[name]
+        if not isinstance(value, DataFrame):
+            value = self._tables[name] = value()
+        return value
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name in TABLES:
+            return self.table(name)
+        raise AttributeError(name)
 
     def items(self):
-        return [(t, getattr(self, t)) for t in TABLES]
+        return [(t, self.table(t)) for t in TABLES]
 
-    def replace(self, **tables: DataFrame) -> "Marketplace":
-        values = {f.name: getattr(self, f.name) for f in fields(self)}
+    def replace(self, **tables) -> "Marketplace":
+        values = dict(self._tables)
+        clean = tables.pop("clean_reviews", self.clean_reviews)
         values.update(tables)
-        return Marketplace(**values)
+        return Marketplace(**values, clean_reviews=clean)
+
+
+Table = "DataFrame | Callable[[], DataFrame]"
 
 
 def load_marketplace(spark: SparkSession, root: str) -> Marketplace:
     """Read all nine tables from ``root/<table>.parquet``."""
-    return Marketplace(**{t: read_table_file(spark, table_path(root, t), t) for t in TABLES})
+    def opener(t: str):
+        return lambda: read_table_file(spark, table_path(root, t), t)
+    return Marketplace(**{t: opener(t) for t in TABLES})
 
 
 def marketplace(spark: SparkSession, tables: "str | Marketplace") -> Marketplace:
