@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions.columns import line_revenue, revenue_sum
+from marketlens.functions.columns import line_revenue, ratio, revenue_sum
 from marketlens.functions.ranking import top_k, top_per_group
 from marketlens.plans.facts import distinct_lines, translated_products
 from marketlens.sources.tables import Marketplace, marketplace
@@ -110,3 +110,40 @@ def price_over_freight_orders(spark: SparkSession, tables: "str | Marketplace",
             .where(F.col("p") > F.lit(factor) * F.col("order_freight"))
             .orderBy(F.col("p").desc(), "order_id", "seller_id")
             .select("order_id", "seller_id"))
+
+
+def seller_activity_churn(spark: SparkSession, tables: "str | Marketplace",
+                          quiet_months: int = 3) -> DataFrame:
+    """Sellers active in each purchase month and how many then go quiet.
+
+    A seller is active in a month when it has item lines in orders purchased
+    that month. It churns from that month when it has no lines in any of the
+    next ``quiet_months`` months. churned_sellers and churn_rate are NULL for
+    the last months, whose following months the data does not cover yet.
+
+    Each active month is spread to the ``quiet_months`` earlier months it
+    keeps alive, and an anti join finds the active months nothing keeps
+    alive, so the work is linear in the active (seller, month) pairs.
+    """
+    m = marketplace(spark, tables)
+    months = m.order_headers.select(
+        "order_id", (F.year("order_purchase_timestamp") * 12
+                     + F.month("order_purchase_timestamp") - 1).alias("month_index"))
+    active = (distinct_lines(m, "seller_id").select("order_id", "seller_id").distinct()
+              .join(months, "order_id").select("seller_id", "month_index").distinct())
+    kept_alive = (active.select("seller_id", F.explode(F.sequence(
+                      F.col("month_index") - quiet_months, F.col("month_index") - 1))
+                      .alias("month_index")).distinct())
+    quiet = active.join(kept_alive, ["seller_id", "month_index"], "left_anti")
+    last = months.select(F.max("month_index")).scalar()
+    observed = F.col("month_index") + quiet_months <= last
+    counts = (active.groupBy("month_index").agg(F.count(F.lit(1)).alias("active_sellers"))
+              .join(quiet.groupBy("month_index").agg(F.count(F.lit(1)).alias("quiet")),
+                    "month_index", "left"))
+    churned = F.when(observed, F.coalesce(F.col("quiet"), F.lit(0))).cast("bigint")
+    return (counts.select(
+                F.format_string("%04d-%02d", F.floor(F.col("month_index") / 12),
+                                F.col("month_index") % 12 + 1).alias("year_month"),
+                "active_sellers", churned.alias("churned_sellers"),
+                ratio(churned, F.col("active_sellers")).alias("churn_rate"))
+            .orderBy("year_month"))

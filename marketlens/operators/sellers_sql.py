@@ -48,3 +48,22 @@ freight AS (SELECT order_id, sum(freight_value) AS f FROM lines GROUP BY 1)
 SELECT pairs.order_id, pairs.seller_id
 FROM pairs JOIN freight ON freight.order_id = pairs.order_id
 WHERE pairs.p > 2 * freight.f"""
+
+SELLER_ACTIVITY_CHURN = f"""
+WITH {DISTINCT_LINES},
+months AS (SELECT order_id, year(order_purchase_timestamp) * 12
+                  + month(order_purchase_timestamp) - 1 AS mi FROM order_headers),
+active AS (SELECT DISTINCT l.seller_id, months.mi FROM lines l
+           JOIN months ON months.order_id = l.order_id),
+last AS (SELECT max(mi) AS last_mi FROM months),
+flags AS (
+  SELECT a.mi, a.seller_id,
+         NOT EXISTS (SELECT 1 FROM active b WHERE b.seller_id = a.seller_id
+                     AND b.mi BETWEEN a.mi + 1 AND a.mi + 3) AS quiet
+  FROM active a)
+SELECT printf('%04d-%02d', mi // 12, mi % 12 + 1) AS year_month, count(*) AS active_sellers,
+       CASE WHEN mi + 3 <= (SELECT last_mi FROM last) THEN count(*) FILTER (WHERE quiet) END
+         AS churned_sellers,
+       CASE WHEN mi + 3 <= (SELECT last_mi FROM last)
+            THEN CAST(count(*) FILTER (WHERE quiet) AS DOUBLE) / count(*) END AS churn_rate
+FROM flags GROUP BY mi"""
