@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import argparse
 
-from marketlens.plans.catalog import PUBLISHED_REPORTS
+from marketlens.plans.catalog import ALL_REPORTS
 from marketlens.plans.jobs import publish_marketplace_reports
 from marketlens.session import build_session
 from marketlens.sources import store
@@ -21,7 +21,7 @@ def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="marketlens", description=__doc__.split("\n")[0])
     sub = parser.add_subparsers(dest="command", required=True)
     report = sub.add_parser("report", help="compute one report")
-    report.add_argument("name", choices=sorted(PUBLISHED_REPORTS))
+    report.add_argument("name", choices=sorted(ALL_REPORTS))
     report.add_argument("--tables", required=True, help="folder with <table>.parquet datasets")
     report.add_argument("--output", help="stored table folder for the result")
     publish = sub.add_parser("publish", help="load, clean and publish every report")
@@ -32,7 +32,7 @@ def main(argv=None) -> None:
 
     spark = build_session(args.master, None if args.master is None else 8)
     if args.command == "report":
-        df = PUBLISHED_REPORTS[args.name](spark, args.tables)
+        df = ALL_REPORTS[args.name](spark, args.tables)
         if args.output:
             print(f"{store.replace_table(spark, df, args.output).count()} rows -> {args.output}")
         else:

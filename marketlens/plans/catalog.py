@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from marketlens.operators import (customers, fulfilment, payments, reviews, sales,
-                                  sellers)
+from marketlens.operators import (customers, fulfilment, geography, models, payments, quality,
+                                  reviews, sales, scorecards, sellers, sketches)
 
 #: Report name -> report function, in publishing order.
 PUBLISHED_REPORTS = {
@@ -53,3 +53,35 @@ PUBLISHED_REPORTS = {
     "high_aov_city_months": sales.high_aov_city_months,
     "loyalty_tiers": customers.loyalty_tiers,
 }
+
+#: Every report that takes only the tables, by name: the published ones plus
+#: the wide scorecards, geography, sketches, prediction models and trend
+#: reports.
+ALL_REPORTS = {
+    **PUBLISHED_REPORTS,
+    "category_monthly_revenue": sales.category_monthly_revenue,
+    "review_answer_delay": reviews.review_answer_delay,
+    "repeat_purchase_interval": customers.repeat_purchase_interval,
+    "seller_activity_churn": sellers.seller_activity_churn,
+    "installments_profile": payments.installments_profile,
+    "monthly_kpi_dashboard": scorecards.monthly_kpi_dashboard,
+    "seller_scorecard": scorecards.seller_scorecard,
+    "category_performance_report": scorecards.category_performance_report,
+    "customer_360": scorecards.customer_360,
+    "state_delivery_report": scorecards.state_delivery_report,
+    "cohort_retention_matrix": scorecards.cohort_retention_matrix,
+    "payment_reconciliation": scorecards.payment_reconciliation,
+    "seller_customer_state_flows": scorecards.seller_customer_state_flows,
+    "zip_code_centroids": geography.zip_code_centroids,
+    "order_shipping_distance": geography.order_shipping_distance,
+    "freight_by_distance_band": geography.freight_by_distance_band,
+    "approx_distinct_buyers_by_month": sketches.approx_distinct_buyers_by_month,
+    "delivery_days_quantiles": sketches.delivery_days_quantiles,
+    "heavy_hitter_products": sketches.heavy_hitter_products,
+    "late_delivery_risk_model": models.late_delivery_risk_model,
+    "review_score_model": models.review_score_model,
+    "primary_key_audit": quality.primary_key_audit,
+    "column_constraint_audit": quality.column_constraint_audit,
+    "foreign_key_audit": quality.foreign_key_audit,
+    "duplicate_review_ids": quality.duplicate_review_ids,
+}
