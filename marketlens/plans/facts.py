@@ -69,6 +69,21 @@ def deduplicated_reviews(reviews: DataFrame) -> DataFrame:
     return first_per_group(reviews, ["review_id"], REVIEW_ORDER).select(*REVIEW_COLUMNS)
 
 
+def upsert_reviews(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The clean review table after merging ``batch`` (raw rows) into ``stored``.
+
+    Only stored rows whose review_id occurs in the batch compete with the
+    batch's rows under the cleaning rule; every other stored row passes
+    through an anti join. When the batch is small, adaptive execution
+    broadcasts its ids and the stored table is filtered without a shuffle.
+    """
+    batch = batch.select(*REVIEW_COLUMNS)
+    ids = batch.select("review_id").distinct()
+    untouched = stored.select(*REVIEW_COLUMNS).join(ids, "review_id", "left_anti")
+    touched = stored.select(*REVIEW_COLUMNS).join(ids, "review_id", "left_semi")
+    return untouched.unionByName(deduplicated_reviews(touched.unionByName(batch)))
+
+
 REVIEW_FACT_COLUMNS = ["review_id", "order_id", "review_score", "review_creation_date",
                        "review_answer_timestamp"]
 

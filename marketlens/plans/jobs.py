@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from marketlens.plans.catalog import PUBLISHED_REPORTS
-from marketlens.plans.facts import REVIEW_COLUMNS, deduplicated_reviews
+from marketlens.plans.facts import REVIEW_COLUMNS, deduplicated_reviews, upsert_reviews
 from marketlens.session import work_path
 from marketlens.sources import store
 from marketlens.sources.schemas import SCHEMAS, TABLES
@@ -98,8 +98,7 @@ def merge_review_batch(spark: SparkSession, stored: str, batch: DataFrame) -> Da
     changes nothing, because the rule picks the same winner from the same rows.
     """
     current = store.read_table(spark, stored, SCHEMAS["order_reviews"])
-    merged = deduplicated_reviews(current.unionByName(batch.select(*REVIEW_COLUMNS)))
-    return store.replace_table(spark, merged, stored)
+    return store.replace_table(spark, upsert_reviews(current, batch), stored)
 
 
 def publish_marketplace_reports(spark: SparkSession, tables: str, output: str | None = None,

@@ -13,7 +13,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from marketlens.functions.columns import line_revenue, revenue_sum, year_month
-from marketlens.plans.facts import deduplicated_reviews
+from marketlens.plans.facts import deduplicated_reviews, upsert_reviews
 from marketlens.sources.tables import read_table_file
 from marketlens.streaming.common import read_stream, run, versioned_sink
 
@@ -23,13 +23,15 @@ def stream_review_dedup(spark: SparkSession, source: str, stored: str, checkpoin
                         available_now: bool = True) -> StreamingQuery:
     """Keep the stored clean review table equal to the earliest row per id.
 
-    Every micro-batch is merged with the stored table under the cleaning rule,
-    so a late row that wins replaces the stored one, whatever the arrival
-    order or batch sizes.
+    Every micro-batch is merged with the stored table under the cleaning rule
+    (only stored rows sharing an id with the batch are re-ranked), so a late
+    row that wins replaces the stored one, whatever the arrival order or
+    batch sizes.
     """
     def merge(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
-        rows = batch if previous is None else previous.unionByName(batch)
-        return deduplicated_reviews(rows)
+        if previous is None:
+            return deduplicated_reviews(batch)
+        return upsert_reviews(previous, batch)
 
     stream = read_stream(spark, source, "order_reviews", max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(versioned_sink(spark, stored, merge))
