@@ -3,6 +3,8 @@
     spark-submit --py-files marketlens.zip -m marketlens report monthly_revenue \\
         --tables hdfs:///marketplace --output hdfs:///reports/monthly_revenue
     python -m marketlens publish --tables /data/marketplace --output /data/reports
+    python -m marketlens stream review_dedup --source /landing/order_reviews \
+        --stored /tables/clean_reviews --checkpoint /checkpoints/review_dedup
 
 Without ``--output`` a report is printed (first rows only).
 """
@@ -15,6 +17,15 @@ from marketlens.plans.catalog import ALL_REPORTS
 from marketlens.plans.jobs import publish_marketplace_reports
 from marketlens.session import build_session
 from marketlens.sources import store
+from marketlens.streaming import jobs as streams
+
+#: Streaming job name -> (job function, whether it needs the lookup tables).
+STREAMS = {
+    "review_dedup": (streams.stream_review_dedup, False),
+    "monthly_revenue": (streams.stream_monthly_revenue, True),
+    "orders_by_status": (streams.stream_orders_by_status, False),
+    "new_customers_by_month": (streams.stream_new_customers_by_month, True),
+}
 
 
 def main(argv=None) -> None:
@@ -27,6 +38,15 @@ def main(argv=None) -> None:
     publish = sub.add_parser("publish", help="load, clean and publish every report")
     publish.add_argument("--tables", required=True)
     publish.add_argument("--output", required=True)
+    stream = sub.add_parser("stream", help="run a streaming job over arriving files")
+    stream.add_argument("job", choices=sorted(STREAMS))
+    stream.add_argument("--source", required=True, help="folder where new Parquet files land")
+    stream.add_argument("--stored", required=True, help="stored result table folder")
+    stream.add_argument("--checkpoint", required=True, help="shared checkpoint folder")
+    stream.add_argument("--tables", help="folder with the lookup tables (monthly_revenue, "
+                                         "new_customers_by_month)")
+    stream.add_argument("--until-caught-up", action="store_true",
+                        help="process what has arrived, then stop")
     parser.add_argument("--master", default=None, help="Spark master (default: from spark-submit)")
     args = parser.parse_args(argv)
 
@@ -37,8 +57,16 @@ def main(argv=None) -> None:
             print(f"{store.replace_table(spark, df, args.output).count()} rows -> {args.output}")
         else:
             df.show(50, truncate=False)
-    else:
+    elif args.command == "publish":
         publish_marketplace_reports(spark, args.tables, args.output).show(100, truncate=False)
+    else:
+        job, needs_tables = STREAMS[args.job]
+        if needs_tables and not args.tables:
+            parser.error(f"{args.job} needs --tables")
+        lookup = (args.tables,) if needs_tables else ()
+        query = job(spark, args.source, *lookup, args.stored, args.checkpoint,
+                    available_now=args.until_caught_up)
+        query.awaitTermination()
 
 
 if __name__ == "__main__":
