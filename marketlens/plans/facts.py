@@ -37,14 +37,18 @@ def distinct_lines(m: Marketplace, *columns: str) -> DataFrame:
     columns when none are named) keeps one row per line and shuffles nothing
     else. The distinct is a plain hash aggregate.
 
-    The lines are hash partitioned by order_id for the deduplication. That
-    partitioning also satisfies every later aggregation keyed by order (per
-    order, per order and seller, per order and product) and the join with
-    order_headers, so those steps add no shuffle of the largest table.
+    The lines are hash partitioned by order_id for the deduplication (or read
+    that way, when stored bucketed by order_id). That partitioning also
+    satisfies every later aggregation keyed by order (per order, per order
+    and seller, per order and product) and the join with order_headers, so
+    those steps add no shuffle of the largest table.
     """
     wanted = list(columns) or [c for c in m.order_items.columns if c not in ITEM_KEY]
     keep = ITEM_KEY + [c for c in wanted if c not in ITEM_KEY]
-    return m.order_items.select(*keep).repartition("order_id").distinct()
+    lines = m.order_items.select(*keep)
+    if m.bucketed_by.get("order_items") != "order_id":
+        lines = lines.repartition("order_id")
+    return lines.distinct()
 
 
 def order_revenue(m: Marketplace) -> DataFrame:

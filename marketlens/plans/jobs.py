@@ -26,24 +26,41 @@ from marketlens.sources.staging import stage_raw_reviews
 from marketlens.sources.tables import Marketplace, read_table_file, table_path
 
 
+#: Storage key of each large table: items, orders and payments meet on
+#: order_id; customers are joined by customer_id; reviews are cleaned per
+#: review_id; products are joined by product_id.
+BUCKET_KEYS = {"order_items": "order_id", "order_headers": "order_id",
+               "order_payments": "order_id", "customers": "customer_id",
+               "order_reviews": "review_id", "products": "product_id"}
+
+
 def _count(df: DataFrame):
     return df.select(F.count(F.lit(1))).scalar()
 
 
 def load_marketplace_tables(spark: SparkSession, tables: str, output: str | None = None,
-                            fmt: str = "parquet", parallel_jobs: int = 4) -> DataFrame:
+                            fmt: str = "parquet", parallel_jobs: int = 4, bucketed: bool = True,
+                            buckets: int | None = None) -> DataFrame:
     """Read the nine raw tables under their declared schemas and store each as
     a typed table below ``output``; report rows read and rows written.
 
     Rows are written unchanged: repeats and NULLs are kept and nothing is
-    deduplicated. rows_written counts the stored table read back.
+    deduplicated. rows_written counts the stored table read back. With
+    ``bucketed`` the large tables are stored in ``buckets`` hash buckets
+    (default: the shuffle partition count) of the key most reports join or
+    group on (see :data:`BUCKET_KEYS`), so reports over the stored tables skip
+    those shuffles.
     """
     output = output or work_path(spark, "typed_tables", unique=True)
     suffix = "parquet" if fmt == "parquet" else fmt
 
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+
     def load(t: str) -> DataFrame:
         source = read_table_file(spark, f"{tables.rstrip('/')}/{t}.{suffix}", t, fmt)
-        written = store.replace_table(spark, source, f"{output}/{t}")
+        key = BUCKET_KEYS.get(t) if bucketed else None
+        written = store.replace_table(spark, source, f"{output}/{t}", bucket_by=key,
+                                      buckets=buckets if key else None)
         return (source.agg(F.count(F.lit(1)).alias("rows_read"))
                 .select(F.lit(t).alias("table_name"), "rows_read",
                         _count(written).alias("rows_written")))
@@ -57,8 +74,13 @@ def load_marketplace_tables(spark: SparkSession, tables: str, output: str | None
 
 def open_typed_tables(spark: SparkSession, output: str) -> Marketplace:
     """The nine tables as stored by :func:`load_marketplace_tables`."""
+    layout = {}
+    for t in TABLES:
+        spec = store.bucketing(spark, f"{output}/{t}")
+        if spec:
+            layout[t] = spec[0]
     return Marketplace(**{t: store.read_table(spark, f"{output}/{t}", SCHEMAS[t])
-                          for t in TABLES})
+                          for t in TABLES}, bucketed_by=layout)
 
 
 def reload_table(spark: SparkSession, replacement: DataFrame, stored: str) -> DataFrame:

@@ -8,16 +8,22 @@ leaves readers on the complete old contents, and re-running it ends in the
 same new contents. Nothing is ever deleted here: an abandoned attempt stays
 invisible, and retention of old versions is left to whoever owns the folder.
 Each table expects one writer at a time.
+
+Tables can also be stored bucketed by a key. Spark then reads them already
+hash partitioned by that key, so joins and aggregations on it need no
+shuffle; the session catalog entry that carries the bucket spec is recreated
+from the folder name whenever a session opens the table.
 """
 
 from __future__ import annotations
 
+import hashlib
 import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-_VERSION = re.compile(r"^v(\d{8})_[0-9a-f]{12}$")
+_VERSION = re.compile(r"^v(\d{8})_[0-9a-f]{12}(?:_by-(\w+)-(\d+))?$")
 
 
 def _fs(spark: SparkSession, root: str):
@@ -49,13 +55,23 @@ def versions(spark: SparkSession, root: str, committed_only: bool = True) -> lis
     return sorted({v for v, _ in _folders(spark, root, committed_only)})
 
 
-def write_version(df: DataFrame, root: str, version: int, partition_by=None) -> str:
+def write_version(df: DataFrame, root: str, version: int, partition_by=None,
+                  bucket_by: str | None = None, buckets: int | None = None) -> str:
     """Write ``df`` as (another attempt at) version ``version``.
 
     Attempts at the same version are meant to hold the same rows; readers
-    take any committed one.
+    take any committed one. With ``bucket_by`` the rows are stored in
+    ``buckets`` hash buckets of that column (Spark's bucketing), and the
+    folder name records the column and count so any later session can read
+    the table as bucketed.
     """
     target = f"{root.rstrip('/')}/v{version:08d}_{uuid.uuid4().hex[:12]}"
+    if bucket_by:
+        target += f"_by-{bucket_by}-{buckets}"
+        (df.repartition(buckets, bucket_by).write.mode("errorifexists")
+         .bucketBy(buckets, bucket_by).sortBy(bucket_by).option("path", target)
+         .saveAsTable(_table_name(target)))
+        return target
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -63,13 +79,32 @@ def write_version(df: DataFrame, root: str, version: int, partition_by=None) ->
     return target
 
 
-def replace_table(spark: SparkSession, df: DataFrame, root: str, partition_by=None) -> DataFrame:
+def replace_table(spark: SparkSession, df: DataFrame, root: str, partition_by=None,
+                  bucket_by: str | None = None, buckets: int | None = None) -> DataFrame:
     """Store ``df`` as the table's next version and return the table read back."""
     existing = versions(spark, root, committed_only=False)
-    write_version(df, root, (existing[-1] + 1) if existing else 1, partition_by)
+    write_version(df, root, (existing[-1] + 1) if existing else 1, partition_by,
+                  bucket_by, buckets)
     return read_table(spark, root)
 
 
+def _table_name(path: str) -> str:
+    """A catalog name that stands for one stored version folder."""
+    return "marketlens_" + hashlib.sha1(path.encode()).hexdigest()[:20]
+
+
+def _open_bucketed(spark: SparkSession, path: str, column: str, buckets: int,
+                   schema=None) -> DataFrame:
+    """Register a bucketed version folder in the session catalog and open it."""
+    name = _table_name(path)
+    if not spark.catalog.tableExists(name):
+        columns = (schema or spark.read.parquet(path).schema).toDDL()
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet "
+                  f"CLUSTERED BY ({column}) SORTED BY ({column}) INTO {buckets} BUCKETS "
+                  f"LOCATION '{path}'")
+    return spark.table(name)
+
+
 def current_version(spark: SparkSession, root: str, below: int | None = None) -> int | None:
     """Newest committed version (optionally the newest below ``below``)."""
     found = [v for v in versions(spark, root) if below is None or v < below]
@@ -91,8 +126,21 @@ def read_table(spark: SparkSession, root: str, schema=None, below: int | None =
         if schema is None:
             raise FileNotFoundError(f"no committed version below {root}")
         return spark.createDataFrame([], schema)
+    path = version_path(spark, root, version)
+    match = _VERSION.match(path.rsplit("/", 1)[-1])
+    if match.group(2):
+        return _open_bucketed(spark, path, match.group(2), int(match.group(3)), schema)
     reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(version_path(spark, root, version))
+    return reader.parquet(path)
+
+
+def bucketing(spark: SparkSession, root: str) -> tuple[str, int] | None:
+    """(column, buckets) of the current version, if it is stored bucketed."""
+    version = current_version(spark, root)
+    if version is None:
+        return None
+    match = _VERSION.match(version_path(spark, root, version).rsplit("/", 1)[-1])
+    return (match.group(2), int(match.group(3))) if match.group(2) else None
 
 
 def exists(spark: SparkSession, root: str) -> bool:

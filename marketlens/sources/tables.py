@@ -75,7 +75,8 @@ class Marketplace:
     def __init__(self, order_headers: "Table", customers: "Table", order_items: "Table",
                  order_payments: "Table", order_reviews: "Table", products: "Table",
                  sellers: "Table", category_translation: "Table", geolocation: "Table",
-                 clean_reviews: DataFrame | None = None):
+                 clean_reviews: DataFrame | None = None,
+                 bucketed_by: dict[str, str] | None = None):
         self._tables = {"order_headers": order_headers, "customers": customers,
                         "order_items": order_items, "order_payments": order_payments,
                         "order_reviews": order_reviews, "products": products,
@@ -83,6 +84,8 @@ class Marketplace:
                         "geolocation": geolocation}
         #: The stored cleaned review table, when a job has already written it.
         self.clean_reviews = clean_reviews
+        #: Table -> column its storage is bucketed by, for tables read bucketed.
+        self.bucketed_by = dict(bucketed_by or {})
 
     def table(self, name: str) -> DataFrame:
         value = self._tables[name]
@@ -101,8 +104,9 @@ class Marketplace:
     def replace(self, **tables) -> "Marketplace":
         values = dict(self._tables)
         clean = tables.pop("clean_reviews", self.clean_reviews)
+        layout = {t: c for t, c in self.bucketed_by.items() if t not in tables}
         values.update(tables)
-        return Marketplace(**values, clean_reviews=clean)
+        return Marketplace(**values, clean_reviews=clean, bucketed_by=layout)
 
 
 Table = "DataFrame | Callable[[], DataFrame]"

@@ -71,3 +71,18 @@ def test_publish_writes_every_report_once(spark, scratch):
     assert rerun == counts
     stored = store.read_table(spark, f"{scratch}/reports/monthly_revenue")
     assert stored.count() == counts["monthly_revenue"]
+
+
+def test_bucketed_tables_skip_order_shuffles(spark, scratch):
+    from marketlens.operators import customers, sales
+    folder = data_dir("odd")
+    jobs.load_marketplace_tables(spark, folder, scratch, buckets=4).collect()
+    stored = jobs.open_typed_tables(spark, scratch)
+    assert stored.bucketed_by["order_items"] == "order_id"
+    raw = load_marketplace(spark, folder)
+    for report in (sales.monthly_revenue, customers.customer_spend_rank):
+        assert sorted(report(spark, stored).collect()) == sorted(report(spark, raw).collect())
+    df = sales.monthly_revenue(spark, stored)
+    df.collect()
+    text = df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert "Exchange hashpartitioning(order_id" not in text
