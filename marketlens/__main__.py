@@ -1,9 +1,9 @@
 """Command line: run one report or publish them all.
 
-    spark-submit --py-files marketlens.zip -m marketlens report monthly_revenue \\
+    spark-submit --py-files marketlens.zip marketlens/__main__.py report monthly_revenue \\
         --tables hdfs:///marketplace --output hdfs:///reports/monthly_revenue
     python -m marketlens publish --tables /data/marketplace --output /data/reports
-    python -m marketlens stream review_dedup --source /landing/order_reviews \
+    python -m marketlens stream review_dedup --source /landing/order_reviews \\
         --stored /tables/clean_reviews --checkpoint /checkpoints/review_dedup
 
 Without ``--output`` a report is printed (first rows only).
