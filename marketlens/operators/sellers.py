@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.columns import line_revenue, ratio, revenue_sum
 from marketlens.functions.ranking import top_k, top_per_group
-from marketlens.plans.facts import distinct_lines, translated_products
+from marketlens.plans.facts import distinct_lines, line_review_sums, translated_products
 from marketlens.sources.tables import Marketplace, marketplace
 
 
@@ -147,3 +147,36 @@ def seller_activity_churn(spark: SparkSession, tables: "str | Marketplace",
                 "active_sellers", churned.alias("churned_sellers"),
                 ratio(churned, F.col("active_sellers")).alias("churn_rate"))
             .orderBy("year_month"))
+
+
+#: Lower bounds of the item price bands, in currency units.
+PRICE_BANDS = (0, 50, 100, 200, 500, 1000)
+
+
+def category_price_bands(spark: SparkSession, tables: "str | Marketplace",
+                         bands: tuple[int, ...] = PRICE_BANDS) -> DataFrame:
+    """Lines, revenue and review score per English category and price band.
+
+    A line falls in the highest band whose lower bound does not exceed its
+    price (NULL price, NULL band). avg_review_score is the mean non-NULL score
+    over pairs of the band's lines with every cleaned review of their order.
+    Unknown products, NULL and untranslated categories drop out.
+    """
+    m = marketplace(spark, tables)
+    band = F.lit(None).cast("int")
+    for lower in sorted(bands):
+        band = F.when(F.col("price") >= lower, F.lit(lower)).otherwise(band)
+    lines = (distinct_lines(m, "product_id", "price", "freight_value")
+             .join(translated_products(m).select("product_id", "product_category_name_english"),
+                   "product_id")
+             .withColumn("price_band", band))
+    cat = "product_category_name_english"
+    sales = lines.groupBy(cat, "price_band").agg(
+        F.count(F.lit(1)).alias("lines"), revenue_sum(line_revenue()).alias("revenue"))
+    scores = (line_review_sums(m, lines, cat, "price_band")
+              .select(cat, "price_band", ratio("score_total", "scored").alias("avg_review_score")))
+    keys = [sales[cat].eqNullSafe(scores[cat]),
+            sales["price_band"].eqNullSafe(scores["price_band"])]
+    return (sales.join(scores, keys, "left")
+            .select(sales[cat], sales["price_band"], "lines", "revenue", "avg_review_score")
+            .orderBy(cat, F.col("price_band").asc_nulls_last()))

@@ -1,6 +1,7 @@
 """Reference SQL (DuckDB) for the reports in :mod:`marketlens.operators.sellers`."""
 
-from marketlens.operators.common_sql import DISTINCT_LINES, LINES_CATEGORIES, REVENUE
+from marketlens.operators.common_sql import (CLEAN_REVIEWS, DISTINCT_LINES, LINES_CATEGORIES,
+                                             REVENUE)
 
 TOP_SELLERS_BY_REVENUE = f"""
 WITH {DISTINCT_LINES}
@@ -67,3 +68,19 @@ SELECT printf('%04d-%02d', mi // 12, mi % 12 + 1) AS year_month, count(*) AS act
        CASE WHEN mi + 3 <= (SELECT last_mi FROM last)
             THEN CAST(count(*) FILTER (WHERE quiet) AS DOUBLE) / count(*) END AS churn_rate
 FROM flags GROUP BY mi"""
+
+CATEGORY_PRICE_BANDS = f"""
+WITH {DISTINCT_LINES}, {CLEAN_REVIEWS},
+bl AS (SELECT l.*, t.product_category_name_english AS cat,
+              CASE WHEN l.price >= 1000 THEN 1000 WHEN l.price >= 500 THEN 500
+                   WHEN l.price >= 200 THEN 200 WHEN l.price >= 100 THEN 100
+                   WHEN l.price >= 50 THEN 50 WHEN l.price >= 0 THEN 0 END AS price_band
+       FROM {LINES_CATEGORIES}),
+sales AS (SELECT cat, price_band, count(*) AS lines,
+                 CAST(sum{REVENUE} AS DECIMAL(21,2)) AS revenue FROM bl l GROUP BY 1, 2),
+scores AS (SELECT bl.cat, bl.price_band, avg(r.review_score) AS avg_review_score
+           FROM bl JOIN r ON r.order_id = bl.order_id GROUP BY 1, 2)
+SELECT sales.cat AS product_category_name_english, sales.price_band, lines, revenue,
+       avg_review_score
+FROM sales LEFT JOIN scores ON scores.cat = sales.cat
+  AND scores.price_band IS NOT DISTINCT FROM sales.price_band"""

@@ -63,6 +63,7 @@ ALL_REPORTS = {
     "review_answer_delay": reviews.review_answer_delay,
     "repeat_purchase_interval": customers.repeat_purchase_interval,
     "seller_activity_churn": sellers.seller_activity_churn,
+    "category_price_bands": sellers.category_price_bands,
     "installments_profile": payments.installments_profile,
     "monthly_kpi_dashboard": scorecards.monthly_kpi_dashboard,
     "seller_scorecard": scorecards.seller_scorecard,
