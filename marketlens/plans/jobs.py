@@ -105,8 +105,8 @@ def review_cleanup(spark: SparkSession, tables: "str | Marketplace",
     staged = stage_raw_reviews(raw, view_name=None) if text_only else raw.select(*REVIEW_COLUMNS)
     output = output or work_path(spark, "clean_reviews", unique=True)
     clean = store.replace_table(spark, deduplicated_reviews(staged), output)
-    repeated = clean.groupBy("review_id").count().where(F.col("count") > 1).limit(1).count()
-    if repeated:
+    repeated = clean.groupBy("review_id").count().where(F.col("count") > 1)
+    if not repeated.isEmpty():
         raise RuntimeError(f"review cleanup left repeated review ids in {output}")
     return clean
 
