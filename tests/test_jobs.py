@@ -86,3 +86,12 @@ def test_bucketed_tables_skip_order_shuffles(spark, scratch):
     df.collect()
     text = df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
     assert "Exchange hashpartitioning(order_id" not in text
+
+
+def test_review_cleanup_fails_when_ids_repeat(spark, scratch, monkeypatch):
+    import pytest
+    m = load_marketplace(spark, data_dir("odd"))
+    # A broken cleaning step that keeps every row must be caught by the check.
+    monkeypatch.setattr(jobs, "deduplicated_reviews", lambda reviews: reviews)
+    with pytest.raises(RuntimeError, match="repeated review ids"):
+        jobs.review_cleanup(spark, m, scratch)
