@@ -149,3 +149,31 @@ def review_answer_delay(spark: SparkSession, tables: "str | Marketplace") -> Dat
                  (F.sum(micros).cast("double") / F.count(micros) / MICROS_PER_HOUR)
                  .alias("avg_answer_hours"))
             .orderBy(F.col("year_month").asc_nulls_last(), F.col("review_score").asc_nulls_last()))
+
+
+def seller_lateness_review_gap(spark: SparkSession, tables: "str | Marketplace") -> DataFrame:
+    """How much a seller's late deliveries cost in review score.
+
+    Over delivered lines paired with every cleaned review of their order:
+    per seller, the scored pairs and mean score of lines delivered strictly
+    after the estimate and of the others, and score_gap = on-time mean minus
+    late mean (NULL unless both exist). Sellers with no scored delivered
+    pair are left out.
+    """
+    m = marketplace(spark, tables)
+    delivered = m.order_headers.where(F.col("order_delivered_customer_date").isNotNull()).select(
+        "order_id", (F.col("order_delivered_customer_date")
+                     > F.col("order_estimated_delivery_date")).alias("late"))
+    lines = distinct_lines(m, "seller_id").join(delivered, "order_id")
+    sums = line_review_sums(m, lines, "seller_id", "late")
+
+    def side(flag: bool, name: str) -> list:
+        pick = F.col("late") == F.lit(flag)
+        return [F.coalesce(F.sum(F.when(pick, F.col("scored"))), F.lit(0)).alias(f"{name}_pairs"),
+                ratio(F.sum(F.when(pick, F.col("score_total"))),
+                      F.sum(F.when(pick, F.col("scored")))).alias(f"{name}_avg_score")]
+
+    return (sums.groupBy("seller_id").agg(*side(True, "late"), *side(False, "on_time"))
+            .where((F.col("late_pairs") + F.col("on_time_pairs")) > 0)
+            .withColumn("score_gap", F.col("on_time_avg_score") - F.col("late_avg_score"))
+            .orderBy(F.col("score_gap").desc_nulls_last(), "seller_id"))

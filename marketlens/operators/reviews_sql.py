@@ -68,3 +68,20 @@ SELECT strftime(review_creation_date, '%Y-%m') AS year_month, review_score,
        avg((epoch_us(review_answer_timestamp) - epoch_us(review_creation_date)) / 3600000000.0)
          AS avg_answer_hours
 FROM r GROUP BY 1, 2"""
+
+SELLER_LATENESS_REVIEW_GAP = f"""
+WITH {DISTINCT_LINES}, {CLEAN_REVIEWS},
+pairs AS (
+  SELECT l.seller_id, o.order_delivered_customer_date > o.order_estimated_delivery_date AS late,
+         r.review_score
+  FROM lines l JOIN order_headers o ON o.order_id = l.order_id
+  JOIN r ON r.order_id = l.order_id
+  WHERE o.order_delivered_customer_date IS NOT NULL),
+g AS (SELECT seller_id,
+             count(review_score) FILTER (WHERE late) AS late_pairs,
+             avg(review_score) FILTER (WHERE late) AS late_avg_score,
+             count(review_score) FILTER (WHERE NOT late) AS on_time_pairs,
+             avg(review_score) FILTER (WHERE NOT late) AS on_time_avg_score
+      FROM pairs GROUP BY 1)
+SELECT *, on_time_avg_score - late_avg_score AS score_gap
+FROM g WHERE late_pairs + on_time_pairs > 0"""
