@@ -82,6 +82,9 @@ def seller_track_record(m: Marketplace, labelled: DataFrame, train: "F.Column",
     Rates come from the training orders only, shrunk towards the overall
     rate with ``smoothing`` pseudo-orders. A training order leaves its own
     label out of its sellers' rates, so the feature never sees the answer.
+    For a scored order it summarises the training period's outcomes, the same
+    information the model is fitted on, and never the order's own carrier or
+    delivery times.
     """
     pairs = (distinct_lines(m, "seller_id").select("order_id", "seller_id").distinct()
              .join(labelled.select("order_id", "label", train.alias("is_train")), "order_id"))
