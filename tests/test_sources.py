@@ -70,3 +70,18 @@ def test_declared_text_limits():
     assert varchar_limit("order_headers", "order_status") == 50
     assert varchar_limit("order_reviews", "review_comment_message") is None
     assert ("geolocation", "geolocation_state", 2) in max_length_columns()
+
+
+def test_all_tables_load_from_csv(spark, scratch):
+    from marketlens.plans import jobs
+    from marketlens.sources.schemas import TABLES
+    m = load_marketplace(spark, data_dir("odd"))
+    for t in TABLES:
+        write_csv(m.table(t), f"{scratch}/csv/{t}.csv")
+    counts = {r.table_name: (r.rows_read, r.rows_written)
+              for r in jobs.load_marketplace_tables(spark, f"{scratch}/csv", f"{scratch}/typed",
+                                                    fmt="csv").collect()}
+    stored = jobs.open_typed_tables(spark, f"{scratch}/typed")
+    for t in TABLES:
+        assert counts[t] == (m.table(t).count(),) * 2
+        assert stored.table(t).exceptAll(m.table(t)).count() == 0
