@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.functions.columns import MICROS_PER_DAY, elapsed_micros, ratio
+from marketlens.functions.columns import MICROS_PER_DAY, elapsed_micros, ratio, year_month
 from marketlens.functions.ranking import top_k
 from marketlens.plans.facts import distinct_lines, order_persons
 from marketlens.sources.tables import Marketplace, marketplace
@@ -129,3 +129,61 @@ def delivery_time_by_seller(spark: SparkSession, tables: "str | Marketplace") ->
              .agg(mean_days(delivery_micros(), "n_lines").alias("avg_delivery_time_days"))
              .where(F.col("avg_delivery_time_days").isNotNull()))
     return stats.orderBy(F.col("avg_delivery_time_days").desc(), "seller_id")
+
+
+#: Upper bounds (exclusive) of the product weight classes, in grams.
+WEIGHT_CLASSES = (500, 2000, 10000)
+
+
+def freight_by_product_size(spark: SparkSession, tables: "str | Marketplace",
+                            weight_classes: tuple[int, ...] = WEIGHT_CLASSES) -> DataFrame:
+    """Freight per product weight class.
+
+    A line's class is the index of the first bound its product's weight is
+    below (0 for the lightest, len(bounds) for the heaviest, NULL when the
+    weight or the product is unknown). Per class: lines, mean freight per
+    line, and freight per kilogram (summed freight over summed weight, lines
+    with a positive weight and a freight only).
+    """
+    m = marketplace(spark, tables)
+    weight = F.col("product_weight_g")
+    size = F.when(weight.isNull(), F.lit(None).cast("int"))
+    for i, bound in enumerate(sorted(weight_classes)):
+        size = size.when(weight < bound, F.lit(i))
+    size = size.otherwise(F.lit(len(weight_classes)))
+    lines = (distinct_lines(m, "product_id", "freight_value")
+             .join(m.products.select("product_id", "product_weight_g"), "product_id", "left")
+             .withColumn("weight_class", size))
+    weighed = (weight > 0) & F.col("freight_value").isNotNull()
+    return (lines.groupBy("weight_class")
+            .agg(F.count(F.lit(1)).alias("lines"),
+                 ratio(F.sum("freight_value"), F.count("freight_value")).alias("avg_freight"),
+                 ratio(F.sum(F.when(weighed, F.col("freight_value"))),
+                       F.sum(F.when(weighed, weight)) / F.lit(1000.0))
+                 .alias("freight_per_kg"))
+            .orderBy(F.col("weight_class").asc_nulls_last()))
+
+
+def state_pair_delivery_trend(spark: SparkSession, tables: "str | Marketplace") -> DataFrame:
+    """Monthly delivery time and late share per seller state and customer state.
+
+    Per (seller_state, customer_state, purchase month) over delivered item
+    lines (unknown sellers drop out): lines, mean days from purchase to
+    delivery and the share delivered after the estimate, line-weighted.
+    """
+    m = marketplace(spark, tables)
+    lines = (distinct_lines(m, "seller_id")
+             .join(m.sellers.select("seller_id", "seller_state"), "seller_id"))
+    per_order = lines.groupBy("order_id", "seller_state").agg(F.count(F.lit(1)).alias("n_lines"))
+    orders = (m.order_headers.where(F.col(DELIVERED).isNotNull())
+              .select("order_id", "customer_id", PURCHASED, DELIVERED, ESTIMATED,
+                      year_month().alias("year_month"))
+              .join(m.customers.select("customer_id", "customer_state"), "customer_id"))
+    return (per_order.join(orders, "order_id")
+            .groupBy("seller_state", "customer_state", "year_month")
+            .agg(F.sum("n_lines").alias("lines"),
+                 mean_days(delivery_micros(), "n_lines").alias("avg_delivery_days"),
+                 ratio(F.sum(F.when(is_late(), F.col("n_lines")).otherwise(0)), F.sum("n_lines"))
+                 .alias("late_share"))
+            .orderBy(F.col("seller_state").asc_nulls_last(),
+                     F.col("customer_state").asc_nulls_last(), "year_month"))

@@ -46,3 +46,28 @@ WITH {DISTINCT_LINES}
 SELECT l.seller_id, avg({days(PURCHASED, DELIVERED)}) AS avg_delivery_time_days
 FROM lines l JOIN order_headers o ON o.order_id = l.order_id
 WHERE {DELIVERED} IS NOT NULL GROUP BY 1"""
+
+FREIGHT_BY_PRODUCT_SIZE = f"""
+WITH {DISTINCT_LINES},
+sized AS (
+  SELECT l.freight_value, p.product_weight_g AS w,
+         CASE WHEN p.product_weight_g IS NULL THEN NULL WHEN p.product_weight_g < 500 THEN 0
+              WHEN p.product_weight_g < 2000 THEN 1 WHEN p.product_weight_g < 10000 THEN 2
+              ELSE 3 END AS weight_class
+  FROM lines l LEFT JOIN products p ON p.product_id = l.product_id)
+SELECT weight_class, count(*) AS lines, CAST(avg(freight_value) AS DOUBLE) AS avg_freight,
+       CAST(sum(freight_value) FILTER (WHERE w > 0 AND freight_value IS NOT NULL) AS DOUBLE)
+         / (sum(w) FILTER (WHERE w > 0 AND freight_value IS NOT NULL) / 1000.0)
+         AS freight_per_kg
+FROM sized GROUP BY 1"""
+
+STATE_PAIR_DELIVERY_TREND = f"""
+WITH {DISTINCT_LINES}
+SELECT s.seller_state, c.customer_state, strftime({PURCHASED}, '%Y-%m') AS year_month,
+       count(*) AS lines, avg({days(PURCHASED, DELIVERED)}) AS avg_delivery_days,
+       CAST(count(*) FILTER (WHERE {DELIVERED} > {ESTIMATED}) AS DOUBLE) / count(*) AS late_share
+FROM lines l JOIN sellers s ON s.seller_id = l.seller_id
+JOIN order_headers o ON o.order_id = l.order_id
+JOIN customers c ON c.customer_id = o.customer_id
+WHERE {DELIVERED} IS NOT NULL
+GROUP BY 1, 2, 3"""

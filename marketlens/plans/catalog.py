@@ -65,6 +65,8 @@ ALL_REPORTS = {
     "repeat_purchase_interval": customers.repeat_purchase_interval,
     "seller_activity_churn": sellers.seller_activity_churn,
     "category_price_bands": sellers.category_price_bands,
+    "freight_by_product_size": fulfilment.freight_by_product_size,
+    "state_pair_delivery_trend": fulfilment.state_pair_delivery_trend,
     "installments_profile": payments.installments_profile,
     "monthly_kpi_dashboard": scorecards.monthly_kpi_dashboard,
     "seller_scorecard": scorecards.seller_scorecard,
