@@ -13,7 +13,7 @@ from marketlens.functions.columns import (MICROS_PER_DAY, elapsed_micros, revenu
                                           year_month)
 from marketlens.functions.ranking import (dense_rank_desc, first_per_group, previous_in_group,
                                           top_k)
-from marketlens.plans.facts import (distinct_lines, first_order_times, order_persons,
+from marketlens.plans.facts import (first_order_times, line_combinations, order_persons,
                                     person_revenue, translated_products)
 from marketlens.sources.tables import Marketplace, marketplace
 
@@ -49,7 +49,7 @@ def multi_seller_category_customers(spark: SparkSession,
                                     tables: "str | Marketplace") -> DataFrame:
     """Person and English category pairs bought from more than one seller."""
     m = marketplace(spark, tables)
-    bought = (distinct_lines(m, "product_id", "seller_id")
+    bought = (line_combinations(m, "order_id", "product_id", "seller_id")
               .join(translated_products(m).select("product_id", "product_category_name_english"),
                     "product_id")
               .select("order_id", "product_category_name_english", "seller_id").distinct())
@@ -68,7 +68,7 @@ def repeat_customer_seller_pairs(spark: SparkSession, tables: "str | Marketplace
     person, so counting pairs per (person, seller) counts distinct orders.
     """
     m = marketplace(spark, tables)
-    pairs = distinct_lines(m, "seller_id").select("order_id", "seller_id").distinct()
+    pairs = line_combinations(m, "order_id", "seller_id")
     return (pairs.join(order_persons(m).select("order_id", "customer_unique_id"), "order_id")
             .groupBy("customer_unique_id", "seller_id")
             .agg(F.count(F.lit(1)).alias("total_orders"))

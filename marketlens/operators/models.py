@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.columns import elapsed_days
 from marketlens.operators.fulfilment import DELIVERED, ESTIMATED, PURCHASED
-from marketlens.plans.facts import clean_reviews, distinct_lines
+from marketlens.plans.facts import clean_reviews, distinct_lines, line_combinations
 from marketlens.sources.tables import Marketplace, marketplace
 
 PURCHASE_FEATURES = ["estimated_days", "purchase_month", "purchase_weekday", "purchase_hour",
@@ -86,7 +86,7 @@ def seller_track_record(m: Marketplace, labelled: DataFrame, train: "F.Column",
     information the model is fitted on, and never the order's own carrier or
     delivery times.
     """
-    pairs = (distinct_lines(m, "seller_id").select("order_id", "seller_id").distinct()
+    pairs = (line_combinations(m, "order_id", "seller_id")
              .join(labelled.select("order_id", "label", train.alias("is_train")), "order_id"))
     own = F.when(F.col("is_train"), F.col("label")).otherwise(F.lit(0.0))
     seen = F.col("is_train").cast("double")

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.columns import line_revenue, ratio, revenue_sum
 from marketlens.functions.ranking import top_k, top_per_group
-from marketlens.plans.facts import distinct_lines, line_review_sums, translated_products
+from marketlens.plans.facts import (distinct_lines, line_combinations, line_review_sums,
+                                    translated_products)
 from marketlens.sources.tables import Marketplace, marketplace
 
 
@@ -48,7 +49,7 @@ def top_categories_by_revenue(spark: SparkSession, tables: "str | Marketplace",
 
 def _seller_category_counts(m: Marketplace) -> DataFrame:
     """Distinct non-NULL raw categories per seller (translated or not)."""
-    sold = distinct_lines(m, "seller_id", "product_id").select("seller_id", "product_id").distinct()
+    sold = line_combinations(m, "seller_id", "product_id")
     return (sold.join(m.products.select("product_id", "product_category_name"), "product_id")
             .groupBy("seller_id")
             .agg(F.count_distinct("product_category_name").alias("n_categories")))
@@ -129,7 +130,7 @@ def seller_activity_churn(spark: SparkSession, tables: "str | Marketplace",
     months = m.order_headers.select(
         "order_id", (F.year("order_purchase_timestamp") * 12
                      + F.month("order_purchase_timestamp") - 1).alias("month_index"))
-    active = (distinct_lines(m, "seller_id").select("order_id", "seller_id").distinct()
+    active = (line_combinations(m, "order_id", "seller_id")
               .join(months, "order_id").select("seller_id", "month_index").distinct())
     kept_alive = (active.select("seller_id", F.explode(F.sequence(
                       F.col("month_index") - quiet_months, F.col("month_index") - 1))

@@ -51,6 +51,16 @@ def distinct_lines(m: Marketplace, *columns: str) -> DataFrame:
     return lines.distinct()
 
 
+def line_combinations(m: Marketplace, *columns: str) -> DataFrame:
+    """Distinct combinations of item line columns (say seller and product).
+
+    Repeated copies of a line cannot add a combination, so no line
+    deduplication is needed: the distinct is aggregated partially in each
+    task before its own shuffle.
+    """
+    return m.order_items.select(*columns).distinct()
+
+
 def order_revenue(m: Marketplace) -> DataFrame:
     """One row per order with lines: revenue (NULL-skipping sum) and line count."""
     return (distinct_lines(m, "price", "freight_value").groupBy("order_id")
