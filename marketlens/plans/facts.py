@@ -52,11 +52,14 @@ def distinct_lines(m: Marketplace, *columns: str) -> DataFrame:
 
 
 def line_combinations(m: Marketplace, *columns: str) -> DataFrame:
-    """Distinct combinations of item line columns (say seller and product).
+    """Distinct combinations of item line columns without order_id (say seller
+    and product).
 
     Repeated copies of a line cannot add a combination, so no line
     deduplication is needed: the distinct is aggregated partially in each
-    task before its own shuffle.
+    task before its own shuffle. Combinations that include order_id are
+    better taken from :func:`distinct_lines`, whose order partitioning later
+    joins on order_id reuse.
     """
     return m.order_items.select(*columns).distinct()
 
