@@ -29,6 +29,7 @@ STREAMS = {
 
 
 def main(argv=None) -> None:
+    """Parse the command line and run the chosen report, publish or stream."""
     parser = argparse.ArgumentParser(prog="marketlens", description=__doc__.split("\n")[0])
     sub = parser.add_subparsers(dest="command", required=True)
     report = sub.add_parser("report", help="compute one report")

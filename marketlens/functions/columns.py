@@ -15,6 +15,7 @@ REVENUE_TYPE = "decimal(21,2)"
 
 
 def col(c: "str | Column") -> Column:
+    """A column from a name, or the column itself."""
     return F.col(c) if isinstance(c, str) else c
 
 
@@ -56,15 +57,6 @@ def ratio(numerator: "str | Column", denominator: "str | Column") -> Column:
     return F.try_divide(col(numerator).cast("double"), col(denominator).cast("double"))
 
 
-def desc_nulls_first(c: "str | Column") -> Column:
-    """Descending order in which NULL ranks above every value."""
-    return col(c).desc_nulls_first()
-
-
-def asc_nulls_last(c: "str | Column") -> Column:
-    return col(c).asc_nulls_last()
-
-
 def nulls_last_key(*cols: str) -> Column:
     """A struct whose ascending order sorts by ``cols`` with NULLs last.
 

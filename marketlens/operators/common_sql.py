@@ -32,4 +32,5 @@ LINES_CATEGORIES = ("lines l JOIN products p ON p.product_id = l.product_id "
 
 
 def days(start: str, end: str) -> str:
+    """SQL for the fractional days from ``start`` to ``end``."""
     return f"((epoch_us({end}) - epoch_us({start})) / 86400000000.0)"

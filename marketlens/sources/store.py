@@ -144,4 +144,5 @@ def bucketing(spark: SparkSession, root: str) -> tuple[str, int] | None:
 
 
 def exists(spark: SparkSession, root: str) -> bool:
+    """Whether the table has a committed version."""
     return current_version(spark, root) is not None

@@ -88,6 +88,7 @@ class Marketplace:
         self.bucketed_by = dict(bucketed_by or {})
 
     def table(self, name: str) -> DataFrame:
+        """The named table, opened on first use."""
         value = self._tables[name]
         if not isinstance(value, DataFrame):
             value = self._tables[name] = value()
@@ -99,9 +100,11 @@ class Marketplace:
         raise AttributeError(name)
 
     def items(self):
+        """(name, DataFrame) for all nine tables, opening them."""
         return [(t, self.table(t)) for t in TABLES]
 
     def replace(self, **tables) -> "Marketplace":
+        """A bundle with some tables (or the clean reviews) swapped."""
         values = dict(self._tables)
         clean = tables.pop("clean_reviews", self.clean_reviews)
         layout = {t: c for t, c in self.bucketed_by.items() if t not in tables}
