@@ -26,7 +26,9 @@ def versioned_sink(spark: SparkSession, stored: str,
     the version numbered after the batch.
 
     ``previous`` is the newest stored version older than this batch, so a
-    replayed batch recomputes and overwrites its own version.
+    replayed batch recomputes its own version from the same input. Version
+    numbers follow batch ids, so ``stored`` belongs to this stream and its
+    checkpoint: start them together on empty folders.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
