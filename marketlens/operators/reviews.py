@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.columns import elapsed_micros, ratio, year_month, MICROS_PER_HOUR
 from marketlens.functions.ranking import dense_rank_desc, top_k
-from marketlens.plans.facts import (clean_reviews, distinct_lines, line_review_sums,
-                                    translated_products)
+from marketlens.plans.facts import (clean_reviews, deduplicated_reviews, distinct_lines,
+                                    line_review_sums, translated_products)
 from marketlens.sources.tables import Marketplace, marketplace
 
 
@@ -177,3 +177,26 @@ def seller_lateness_review_gap(spark: SparkSession, tables: "str | Marketplace")
             .where((F.col("late_pairs") + F.col("on_time_pairs")) > 0)
             .withColumn("score_gap", F.col("on_time_avg_score") - F.col("late_avg_score"))
             .orderBy(F.col("score_gap").desc_nulls_last(), "seller_id"))
+
+
+def review_text_presence(spark: SparkSession, tables: "str | Marketplace") -> DataFrame:
+    """How often customers write, per creation month and score.
+
+    Over the cleaned reviews (full rows, as the text itself is the subject):
+    reviews, those with a title and those with a message, where text counts
+    only if something other than spaces remains, and the message share.
+    A NULL creation date forms its own month, a NULL score its own score.
+    """
+    m = marketplace(spark, tables)
+    r = (m.clean_reviews if m.clean_reviews is not None
+         else deduplicated_reviews(m.order_reviews))
+
+    def written(c: str):
+        return F.coalesce(F.length(F.trim(F.col(c))) > 0, F.lit(False))
+
+    return (r.groupBy(year_month("review_creation_date").alias("year_month"), "review_score")
+            .agg(F.count(F.lit(1)).alias("reviews"),
+                 F.count_if(written("review_comment_title")).alias("with_title"),
+                 F.count_if(written("review_comment_message")).alias("with_message"))
+            .withColumn("message_share", ratio("with_message", "reviews"))
+            .orderBy(F.col("year_month").asc_nulls_last(), F.col("review_score").asc_nulls_last()))

@@ -85,3 +85,13 @@ g AS (SELECT seller_id,
       FROM pairs GROUP BY 1)
 SELECT *, on_time_avg_score - late_avg_score AS score_gap
 FROM g WHERE late_pairs + on_time_pairs > 0"""
+
+REVIEW_TEXT_PRESENCE = f"""
+WITH {CLEAN_REVIEWS}
+SELECT strftime(review_creation_date, '%Y-%m') AS year_month, review_score,
+       count(*) AS reviews,
+       count(*) FILTER (WHERE length(trim(review_comment_title)) > 0) AS with_title,
+       count(*) FILTER (WHERE length(trim(review_comment_message)) > 0) AS with_message,
+       CAST(count(*) FILTER (WHERE length(trim(review_comment_message)) > 0) AS DOUBLE)
+         / count(*) AS message_share
+FROM r GROUP BY 1, 2"""

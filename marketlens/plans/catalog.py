@@ -62,6 +62,7 @@ ALL_REPORTS = {
     "category_monthly_revenue": sales.category_monthly_revenue,
     "review_answer_delay": reviews.review_answer_delay,
     "seller_lateness_review_gap": reviews.seller_lateness_review_gap,
+    "review_text_presence": reviews.review_text_presence,
     "repeat_purchase_interval": customers.repeat_purchase_interval,
     "seller_activity_churn": sellers.seller_activity_churn,
     "category_price_bands": sellers.category_price_bands,
