@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.functions.columns import year_month
-from marketlens.plans.facts import person_payment_types
+from marketlens.functions.columns import ratio, year_month
+from marketlens.plans.facts import distinct_lines, person_payment_types, translated_products
 from marketlens.sources.tables import Marketplace, marketplace
 
 
@@ -56,3 +56,39 @@ def installments_profile(spark: SparkSession, tables: "str | Marketplace") -> Da
                  .alias("avg_value"))
             .orderBy(F.col("payment_type").asc_nulls_last(),
                      F.col("payment_installments").asc_nulls_last()))
+
+
+def installment_uptake_by_category(spark: SparkSession,
+                                   tables: "str | Marketplace") -> DataFrame:
+    """How often buyers pay in instalments, per English category and month.
+
+    An order's instalment count is the largest count among its payments; an
+    order whose payments carry no count drops out. Each order counts once
+    for every English category it has lines in, in its purchase month (a
+    NULL purchase time forms its own month). Per category and month:
+    orders, those paid in more than one instalment, their share and the
+    mean instalment count. Where uptake is high, a credit offer pays off.
+    """
+    m = marketplace(spark, tables)
+    plans = (m.order_payments.groupBy("order_id")
+             .agg(F.max("payment_installments").alias("installments"))
+             .where(F.col("installments").isNotNull()))
+    order_products = (distinct_lines(m, "product_id").select("order_id", "product_id")
+                      .distinct()
+                      .join(m.order_headers.select(
+                          "order_id", year_month().alias("year_month")), "order_id")
+                      .join(plans, "order_id"))
+    categories = translated_products(m).select("product_id", "product_category_name_english")
+    order_categories = (order_products.join(categories, "product_id")
+                        .select("order_id", "year_month", "installments",
+                                "product_category_name_english")
+                        .distinct())
+    return (order_categories.groupBy("product_category_name_english", "year_month")
+            .agg(F.count(F.lit(1)).alias("orders"),
+                 F.count_if(F.col("installments") > 1).alias("instalment_orders"),
+                 F.avg("installments").alias("avg_installments"))
+            .withColumn("instalment_share", ratio("instalment_orders", "orders"))
+            .select("product_category_name_english", "year_month", "orders",
+                    "instalment_orders", "instalment_share", "avg_installments")
+            .orderBy(F.col("product_category_name_english").asc_nulls_last(),
+                     F.col("year_month").asc_nulls_last()))

@@ -200,3 +200,32 @@ def review_text_presence(spark: SparkSession, tables: "str | Marketplace") -> Da
                  F.count_if(written("review_comment_message")).alias("with_message"))
             .withColumn("message_share", ratio("with_message", "reviews"))
             .orderBy(F.col("year_month").asc_nulls_last(), F.col("review_score").asc_nulls_last()))
+
+
+def seller_review_reply_speed(spark: SparkSession, tables: "str | Marketplace") -> DataFrame:
+    """How quickly buyers review after delivery, per seller and score.
+
+    Each cleaned review of a delivered order counts once for every seller
+    with lines in that order (not once per line). Per seller and score:
+    those reviews, the mean hours from delivery to the review's creation
+    (negative when the review was created first) and how many were created
+    before delivery. Reviews without a creation date drop out; a NULL score
+    forms its own group. Low scores that arrive fast point at buyers who
+    react to a bad delivery at once.
+    """
+    m = marketplace(spark, tables)
+    delivered = (m.order_headers.where(F.col("order_delivered_customer_date").isNotNull())
+                 .select("order_id", "order_delivered_customer_date"))
+    order_sellers = distinct_lines(m, "seller_id").select("order_id", "seller_id").distinct()
+    dated = (clean_reviews(m).where(F.col("review_creation_date").isNotNull())
+             .select("order_id", "review_score", "review_creation_date"))
+    pairs = order_sellers.join(delivered, "order_id").join(dated, "order_id")
+    micros = elapsed_micros("order_delivered_customer_date", "review_creation_date").cast(
+        "decimal(20,0)")
+    return (pairs.groupBy("seller_id", "review_score")
+            .agg(F.count(F.lit(1)).alias("reviews"),
+                 (F.sum(micros).cast("double") / F.count(F.lit(1)) / MICROS_PER_HOUR)
+                 .alias("avg_hours_to_review"),
+                 F.count_if(F.col("review_creation_date")
+                            < F.col("order_delivered_customer_date")).alias("before_delivery"))
+            .orderBy(F.col("seller_id").asc_nulls_last(), F.col("review_score").asc_nulls_last()))

@@ -95,3 +95,18 @@ SELECT strftime(review_creation_date, '%Y-%m') AS year_month, review_score,
        CAST(count(*) FILTER (WHERE length(trim(review_comment_message)) > 0) AS DOUBLE)
          / count(*) AS message_share
 FROM r GROUP BY 1, 2"""
+
+SELLER_REVIEW_REPLY_SPEED = f"""
+WITH {CLEAN_REVIEWS},
+os AS (SELECT DISTINCT order_id, seller_id FROM order_items),
+pairs AS (
+  SELECT os.seller_id, r.review_score,
+         (epoch_us(r.review_creation_date) - epoch_us(o.order_delivered_customer_date))
+           / 3600000000.0 AS hours,
+         r.review_creation_date < o.order_delivered_customer_date AS early
+  FROM os JOIN order_headers o ON o.order_id = os.order_id
+  JOIN r ON r.order_id = os.order_id
+  WHERE o.order_delivered_customer_date IS NOT NULL AND r.review_creation_date IS NOT NULL)
+SELECT seller_id, review_score, count(*) AS reviews, avg(hours) AS avg_hours_to_review,
+       count(*) FILTER (WHERE early) AS before_delivery
+FROM pairs GROUP BY 1, 2"""

@@ -63,12 +63,14 @@ ALL_REPORTS = {
     "review_answer_delay": reviews.review_answer_delay,
     "seller_lateness_review_gap": reviews.seller_lateness_review_gap,
     "review_text_presence": reviews.review_text_presence,
+    "seller_review_reply_speed": reviews.seller_review_reply_speed,
     "repeat_purchase_interval": customers.repeat_purchase_interval,
     "seller_activity_churn": sellers.seller_activity_churn,
     "category_price_bands": sellers.category_price_bands,
     "freight_by_product_size": fulfilment.freight_by_product_size,
     "state_pair_delivery_trend": fulfilment.state_pair_delivery_trend,
     "installments_profile": payments.installments_profile,
+    "installment_uptake_by_category": payments.installment_uptake_by_category,
     "monthly_kpi_dashboard": scorecards.monthly_kpi_dashboard,
     "seller_scorecard": scorecards.seller_scorecard,
     "category_performance_report": scorecards.category_performance_report,
