@@ -10,7 +10,9 @@ import pytest
 
 from marketlens.operators import (customers, fulfilment, payments, quality, reviews, sales,
                                   sellers)
-from tests.fixtures import small_marketplace
+from marketlens.sources.schemas import SCHEMAS
+from marketlens.sources.tables import TABLES, Marketplace
+from tests.fixtures import _rows, small_marketplace, ts
 
 
 @pytest.fixture(scope="module")
@@ -135,3 +137,39 @@ def test_review_timing_and_monthly_best(spark, m):
 
 def test_aov_of_exactly_the_threshold_is_excluded(spark, m):
     assert rows(sales.high_aov_city_months(spark, m)) == [("santos", "2018-01", 162.5)]
+
+
+def with_table(m, name, df):
+    """The bundle ``m`` with table ``name`` replaced by ``df``."""
+    return Marketplace(**{t: (df if t == name else m.table(t)) for t in TABLES})
+
+
+def test_installment_uptake_takes_largest_count_once_per_order_and_category(spark, m):
+    plans = spark.createDataFrame(_rows("order_payments", [
+        "order_id", "payment_sequential", "payment_type", "payment_installments"], [
+        ("o1", 1, "credit_card", 1), ("o1", 2, "credit_card", 3),
+        ("o2", 1, "voucher", 1),
+        ("o3", 1, "credit_card", None),
+        ("o4", 1, "credit_card", 2), ("o4", 1, "credit_card", 2),
+        ("o5", 1, "credit_card", 10)]), SCHEMAS["order_payments"])
+    got = rows(payments.installment_uptake_by_category(
+        spark, with_table(m, "order_payments", plans)))
+    # o1 has three books lines (two copies) and one untranslated line: one
+    # books order paid in 3; o2 (1) and o4 (2) are the April books orders;
+    # o3 has no count and o5 no lines.
+    assert got == [("books", "2018-01", 1, 1, 1.0, 3.0), ("books", "2018-04", 2, 1, 0.5, 1.5)]
+
+
+def test_review_speed_counts_each_seller_once_per_order(spark, m):
+    extra = spark.createDataFrame(_rows("order_reviews", [
+        "review_id", "order_id", "review_score", "review_creation_date"], [
+        ("r5", "o2", 1, ts("2018-04-10 00:00:00")),
+        ("r6", "o2", 4, None)]), SCHEMAS["order_reviews"])
+    got = rows(reviews.seller_review_reply_speed(
+        spark, with_table(m, "order_reviews", m.order_reviews.unionByName(extra))))
+    # o1 was delivered 2018-01-10 22:00 and is reviewed 2 h (r1) and 50 h (r2)
+    # later, for both of its sellers; o2 (12:00 on 04-12) gets r3 12 h after
+    # and r5 60 h before delivery; o4's two s1 lines share r4, 24 h after.
+    # r6 has no creation date; o3 was never delivered.
+    assert got == [("s1", 1, 1, -60.0, 1), ("s1", 2, 1, 12.0, 0), ("s1", 3, 1, 50.0, 0),
+                   ("s1", 5, 2, 13.0, 0), ("s2", 3, 1, 50.0, 0), ("s2", 5, 1, 2.0, 0)]
