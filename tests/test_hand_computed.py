@@ -12,7 +12,7 @@ from marketlens.operators import (customers, fulfilment, payments, quality, revi
                                   sellers)
 from marketlens.sources.schemas import SCHEMAS
 from marketlens.sources.tables import TABLES, Marketplace
-from tests.fixtures import _rows, small_marketplace, ts
+from tests.fixtures import small_marketplace, table_rows, ts
 
 
 @pytest.fixture(scope="module")
@@ -145,7 +145,7 @@ def with_table(m, name, df):
 
 
 def test_installment_uptake_takes_largest_count_once_per_order_and_category(spark, m):
-    plans = spark.createDataFrame(_rows("order_payments", [
+    plans = spark.createDataFrame(table_rows("order_payments", [
         "order_id", "payment_sequential", "payment_type", "payment_installments"], [
         ("o1", 1, "credit_card", 1), ("o1", 2, "credit_card", 3),
         ("o2", 1, "voucher", 1),
@@ -161,7 +161,7 @@ def test_installment_uptake_takes_largest_count_once_per_order_and_category(spar
 
 
 def test_review_speed_counts_each_seller_once_per_order(spark, m):
-    extra = spark.createDataFrame(_rows("order_reviews", [
+    extra = spark.createDataFrame(table_rows("order_reviews", [
         "review_id", "order_id", "review_score", "review_creation_date"], [
         ("r5", "o2", 1, ts("2018-04-10 00:00:00")),
         ("r6", "o2", 4, None)]), SCHEMAS["order_reviews"])
