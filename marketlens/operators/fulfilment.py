@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.functions.columns import MICROS_PER_DAY, elapsed_micros, ratio, year_month
+from marketlens.functions.columns import (MICROS_PER_DAY, MICROS_PER_HOUR, elapsed_micros, ratio,
+                                          year_month)
 from marketlens.functions.ranking import top_k
 from marketlens.plans.facts import distinct_lines, order_persons
 from marketlens.sources.tables import Marketplace, marketplace
@@ -187,3 +188,59 @@ def state_pair_delivery_trend(spark: SparkSession, tables: "str | Marketplace")
                  .alias("late_share"))
             .orderBy(F.col("seller_state").asc_nulls_last(),
                      F.col("customer_state").asc_nulls_last(), "year_month"))
+
+
+def seller_shipping_limit_compliance(spark: SparkSession,
+                                     tables: "str | Marketplace") -> DataFrame:
+    """How often sellers hand lines to the carrier after their shipping limit.
+
+    An order has one carrier pickup time, which stands for each of its lines.
+    Per seller, over distinct lines whose order has a pickup time and whose
+    own shipping limit is known: the lines, those picked up strictly after
+    the limit, that share and the mean hours from limit to pickup (negative
+    when early). Sellers with no such line are left out; worst share first.
+    Late handoffs eat into the delivery estimate before the carrier starts.
+    """
+    m = marketplace(spark, tables)
+    picked_up = (m.order_headers.where(F.col("order_delivered_carrier_date").isNotNull())
+                 .select("order_id", "order_delivered_carrier_date"))
+    lines = (distinct_lines(m, "seller_id", "shipping_limit_date")
+             .where(F.col("shipping_limit_date").isNotNull())
+             .join(picked_up, "order_id"))
+    micros = elapsed_micros("shipping_limit_date", "order_delivered_carrier_date").cast(
+        "decimal(20,0)")
+    return (lines.groupBy("seller_id")
+            .agg(F.count(F.lit(1)).alias("lines"),
+                 F.count_if(F.col("order_delivered_carrier_date")
+                            > F.col("shipping_limit_date")).alias("late_handoffs"),
+                 (F.sum(micros).cast("double") / F.count(F.lit(1)) / MICROS_PER_HOUR)
+                 .alias("avg_hours_past_limit"))
+            .withColumn("late_handoff_share", ratio("late_handoffs", "lines"))
+            .select("seller_id", "lines", "late_handoffs", "late_handoff_share",
+                    "avg_hours_past_limit")
+            .orderBy(F.col("late_handoff_share").desc(), F.col("seller_id").asc_nulls_last()))
+
+
+def approval_delay_by_payment_type(spark: SparkSession,
+                                   tables: "str | Marketplace") -> DataFrame:
+    """Hours from purchase to payment approval per purchase month and payment type.
+
+    An order counts once under every payment type it was paid with; payments
+    of unknown orders and orders never approved drop out, a NULL purchase
+    time forms its own month and a NULL type its own type. Per month and
+    type: approved orders, the mean hours to approval and how many took over
+    a day. Slow approval of one payment means delays every order paid with it.
+    """
+    m = marketplace(spark, tables)
+    approved = (m.order_headers.where(F.col("order_approved_at").isNotNull())
+                .select("order_id", year_month(PURCHASED).alias("year_month"), PURCHASED,
+                        "order_approved_at"))
+    types = m.order_payments.select("order_id", "payment_type").distinct()
+    micros = elapsed_micros(PURCHASED, "order_approved_at").cast("decimal(20,0)")
+    return (types.join(approved, "order_id")
+            .groupBy("year_month", "payment_type")
+            .agg(F.count(F.lit(1)).alias("approved_orders"),
+                 (F.sum(micros).cast("double") / F.count(F.lit(1)) / MICROS_PER_HOUR)
+                 .alias("avg_hours_to_approval"),
+                 F.count_if(micros > F.lit(24 * 3_600_000_000)).alias("over_a_day"))
+            .orderBy(F.col("year_month").asc_nulls_last(), F.col("payment_type").asc_nulls_last()))

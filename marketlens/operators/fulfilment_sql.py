@@ -71,3 +71,28 @@ JOIN order_headers o ON o.order_id = l.order_id
 JOIN customers c ON c.customer_id = o.customer_id
 WHERE {DELIVERED} IS NOT NULL
 GROUP BY 1, 2, 3"""
+
+SELLER_SHIPPING_LIMIT_COMPLIANCE = f"""
+WITH {DISTINCT_LINES},
+pairs AS (
+  SELECT l.seller_id, o.order_delivered_carrier_date > l.shipping_limit_date AS late,
+         (epoch_us(o.order_delivered_carrier_date) - epoch_us(l.shipping_limit_date))
+           / 3600000000.0 AS hours
+  FROM lines l JOIN order_headers o ON o.order_id = l.order_id
+  WHERE o.order_delivered_carrier_date IS NOT NULL AND l.shipping_limit_date IS NOT NULL)
+SELECT seller_id, count(*) AS lines, count(*) FILTER (WHERE late) AS late_handoffs,
+       CAST(count(*) FILTER (WHERE late) AS DOUBLE) / count(*) AS late_handoff_share,
+       avg(hours) AS avg_hours_past_limit
+FROM pairs GROUP BY 1"""
+
+APPROVAL_DELAY_BY_PAYMENT_TYPE = f"""
+WITH t AS (SELECT DISTINCT order_id, payment_type FROM order_payments),
+d AS (
+  SELECT strftime({PURCHASED}, '%Y-%m') AS year_month, t.payment_type,
+         epoch_us(o.order_approved_at) - epoch_us({PURCHASED}) AS micros
+  FROM t JOIN order_headers o ON o.order_id = t.order_id
+  WHERE o.order_approved_at IS NOT NULL)
+SELECT year_month, payment_type, count(*) AS approved_orders,
+       avg(micros / 3600000000.0) AS avg_hours_to_approval,
+       count(*) FILTER (WHERE micros > 86400000000) AS over_a_day
+FROM d GROUP BY 1, 2"""

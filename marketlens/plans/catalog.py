@@ -69,6 +69,8 @@ ALL_REPORTS = {
     "category_price_bands": sellers.category_price_bands,
     "freight_by_product_size": fulfilment.freight_by_product_size,
     "state_pair_delivery_trend": fulfilment.state_pair_delivery_trend,
+    "seller_shipping_limit_compliance": fulfilment.seller_shipping_limit_compliance,
+    "approval_delay_by_payment_type": fulfilment.approval_delay_by_payment_type,
     "installments_profile": payments.installments_profile,
     "installment_uptake_by_category": payments.installment_uptake_by_category,
     "monthly_kpi_dashboard": scorecards.monthly_kpi_dashboard,

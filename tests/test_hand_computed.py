@@ -173,3 +173,45 @@ def test_review_speed_counts_each_seller_once_per_order(spark, m):
     # r6 has no creation date; o3 was never delivered.
     assert got == [("s1", 1, 1, -60.0, 1), ("s1", 2, 1, 12.0, 0), ("s1", 3, 1, 50.0, 0),
                    ("s1", 5, 2, 13.0, 0), ("s2", 3, 1, 50.0, 0), ("s2", 5, 1, 2.0, 0)]
+
+
+def test_shipping_limit_compliance_per_distinct_line(spark, m):
+    headers = spark.createDataFrame(table_rows("order_headers", [
+        "order_id", "customer_id", "order_purchase_timestamp", "order_delivered_carrier_date"], [
+        ("o1", "c1", ts("2018-01-07 10:00:00"), ts("2018-01-08 12:00:00")),
+        ("o2", "c2", ts("2018-04-07 10:00:00"), ts("2018-04-10 00:00:00")),
+        ("o3", "c3", ts("2018-01-15 09:00:00"), ts("2018-01-16 00:00:00")),
+        ("o4", "c4", ts("2018-04-02 00:00:00"), None)]), SCHEMAS["order_headers"])
+    items = spark.createDataFrame(table_rows("order_items", [
+        "order_id", "order_item_id", "seller_id", "shipping_limit_date"], [
+        ("o1", 1, "s1", ts("2018-01-09 00:00:00")), ("o1", 1, "s1", ts("2018-01-09 00:00:00")),
+        ("o1", 2, "s2", ts("2018-01-08 00:00:00")),
+        ("o2", 1, "s1", ts("2018-04-08 00:00:00")),
+        ("o3", 1, "s2", None),
+        ("o4", 1, "s1", ts("2018-04-03 00:00:00"))]), SCHEMAS["order_items"])
+    bundle = with_table(with_table(m, "order_headers", headers), "order_items", items)
+    # s1: o1's copied line 12 h early and o2's 48 h late; s2: o1's line 12 h
+    # late, o3's line has no limit; o4 was never picked up.
+    assert rows(fulfilment.seller_shipping_limit_compliance(spark, bundle)) == [
+        ("s2", 1, 1, 1.0, 12.0), ("s1", 2, 1, 0.5, 18.0)]
+
+
+def test_approval_delay_counts_an_order_once_per_type(spark, m):
+    headers = spark.createDataFrame(table_rows("order_headers", [
+        "order_id", "customer_id", "order_purchase_timestamp", "order_approved_at"], [
+        ("o1", "c1", ts("2018-01-07 10:00:00"), ts("2018-01-07 10:30:00")),
+        ("o2", "c2", ts("2018-04-07 10:00:00"), ts("2018-04-09 10:00:00")),
+        ("o3", "c3", ts("2018-01-15 09:00:00"), None),
+        ("o4", "c4", ts("2018-04-02 00:00:00"), ts("2018-04-02 06:00:00")),
+        ("o5", "c3", None, ts("2018-04-16 00:00:00"))]), SCHEMAS["order_headers"])
+    plans = spark.createDataFrame(table_rows("order_payments", [
+        "order_id", "payment_sequential", "payment_type"], [
+        ("o1", 1, "credit_card"), ("o1", 2, "credit_card"), ("o2", 1, "voucher"),
+        ("o3", 1, "credit_card"), ("o4", 1, "voucher"), ("o5", 1, "boleto"),
+        ("o9", 1, "boleto")]), SCHEMAS["order_payments"])
+    bundle = with_table(with_table(m, "order_headers", headers), "order_payments", plans)
+    # o1 paid twice by card counts once; o3 was never approved; o5 has no
+    # purchase time, so no delay; o9 is not a known order.
+    assert rows(fulfilment.approval_delay_by_payment_type(spark, bundle)) == [
+        ("2018-01", "credit_card", 1, 0.5, 0), ("2018-04", "voucher", 2, 27.0, 1),
+        (None, "boleto", 1, None, 0)]
