@@ -244,3 +244,38 @@ def approval_delay_by_payment_type(spark: SparkSession,
                  .alias("avg_hours_to_approval"),
                  F.count_if(micros > F.lit(24 * 3_600_000_000)).alias("over_a_day"))
             .orderBy(F.col("year_month").asc_nulls_last(), F.col("payment_type").asc_nulls_last()))
+
+
+def delivery_stage_breakdown(spark: SparkSession, tables: "str | Marketplace") -> DataFrame:
+    """Where delivery time goes, per customer state.
+
+    Over orders with all four lifecycle times (purchase, approval, carrier
+    pickup, delivery) whose customer record is known: the orders and the
+    mean days of each stage, purchase to approval, approval to carrier
+    pickup (the seller's part), pickup to delivery (the carrier's part) and
+    purchase to delivery, plus how many were stamped as delivered before
+    their pickup (kept in: their transit is negative). A NULL state forms
+    its own row; slowest total first.
+    """
+    m = marketplace(spark, tables)
+    stamps = [PURCHASED, "order_approved_at", "order_delivered_carrier_date", DELIVERED]
+    orders = m.order_headers.select("order_id", "customer_id", *stamps)
+    for c in stamps:
+        orders = orders.where(F.col(c).isNotNull())
+    with_state = orders.join(m.customers.select("customer_id", "customer_state"), "customer_id")
+
+    def mean_stage_days(start: str, end: str) -> Column:
+        micros = elapsed_micros(start, end).cast("decimal(20,0)")
+        return F.sum(micros).cast("double") / F.count(F.lit(1)) / MICROS_PER_DAY
+
+    return (with_state.groupBy("customer_state")
+            .agg(F.count(F.lit(1)).alias("orders"),
+                 mean_stage_days(PURCHASED, "order_approved_at").alias("avg_approval_days"),
+                 mean_stage_days("order_approved_at", "order_delivered_carrier_date")
+                 .alias("avg_handoff_days"),
+                 mean_stage_days("order_delivered_carrier_date", DELIVERED)
+                 .alias("avg_transit_days"),
+                 mean_stage_days(PURCHASED, DELIVERED).alias("avg_total_days"),
+                 F.count_if(F.col(DELIVERED) < F.col("order_delivered_carrier_date"))
+                 .alias("delivered_before_pickup"))
+            .orderBy(F.col("avg_total_days").desc(), F.col("customer_state").asc_nulls_last()))

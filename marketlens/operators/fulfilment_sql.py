@@ -96,3 +96,21 @@ SELECT year_month, payment_type, count(*) AS approved_orders,
        avg(micros / 3600000000.0) AS avg_hours_to_approval,
        count(*) FILTER (WHERE micros > 86400000000) AS over_a_day
 FROM d GROUP BY 1, 2"""
+
+
+def _stage_days(start: str, end: str) -> str:
+    return f"avg((epoch_us({end}) - epoch_us({start})) / 86400000000.0)"
+
+
+DELIVERY_STAGE_BREAKDOWN = f"""
+SELECT c.customer_state, count(*) AS orders,
+       {_stage_days(PURCHASED, "o.order_approved_at")} AS avg_approval_days,
+       {_stage_days("o.order_approved_at", "o.order_delivered_carrier_date")} AS avg_handoff_days,
+       {_stage_days("o.order_delivered_carrier_date", DELIVERED)} AS avg_transit_days,
+       {_stage_days(PURCHASED, DELIVERED)} AS avg_total_days,
+       count(*) FILTER (WHERE {DELIVERED} < o.order_delivered_carrier_date)
+         AS delivered_before_pickup
+FROM {ORDERS_CUSTOMERS}
+WHERE {PURCHASED} IS NOT NULL AND o.order_approved_at IS NOT NULL
+  AND o.order_delivered_carrier_date IS NOT NULL AND {DELIVERED} IS NOT NULL
+GROUP BY 1"""

@@ -71,6 +71,7 @@ ALL_REPORTS = {
     "state_pair_delivery_trend": fulfilment.state_pair_delivery_trend,
     "seller_shipping_limit_compliance": fulfilment.seller_shipping_limit_compliance,
     "approval_delay_by_payment_type": fulfilment.approval_delay_by_payment_type,
+    "delivery_stage_breakdown": fulfilment.delivery_stage_breakdown,
     "installments_profile": payments.installments_profile,
     "installment_uptake_by_category": payments.installment_uptake_by_category,
     "monthly_kpi_dashboard": scorecards.monthly_kpi_dashboard,

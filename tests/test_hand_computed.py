@@ -215,3 +215,25 @@ def test_approval_delay_counts_an_order_once_per_type(spark, m):
     assert rows(fulfilment.approval_delay_by_payment_type(spark, bundle)) == [
         ("2018-01", "credit_card", 1, 0.5, 0), ("2018-04", "voucher", 2, 27.0, 1),
         (None, "boleto", 1, None, 0)]
+
+
+def test_delivery_stages_keep_deliveries_stamped_before_pickup(spark, m):
+    headers = spark.createDataFrame(table_rows("order_headers", [
+        "order_id", "customer_id", "order_purchase_timestamp", "order_approved_at",
+        "order_delivered_carrier_date", "order_delivered_customer_date"], [
+        ("o1", "c1", ts("2018-01-07 00:00:00"), ts("2018-01-07 12:00:00"),
+         ts("2018-01-08 12:00:00"), ts("2018-01-10 12:00:00")),
+        ("o2", "c2", ts("2018-04-07 00:00:00"), None,
+         ts("2018-04-08 00:00:00"), ts("2018-04-12 00:00:00")),
+        ("o3", "c3", ts("2018-01-15 00:00:00"), ts("2018-01-16 00:00:00"),
+         ts("2018-01-18 00:00:00"), ts("2018-01-17 00:00:00")),
+        ("o4", "c4", ts("2018-04-02 00:00:00"), ts("2018-04-02 00:00:00"),
+         ts("2018-04-03 00:00:00"), ts("2018-04-09 00:00:00")),
+        ("o6", "c9", ts("2018-04-02 00:00:00"), ts("2018-04-02 00:00:00"),
+         ts("2018-04-03 00:00:00"), ts("2018-04-04 00:00:00"))]), SCHEMAS["order_headers"])
+    # SP: o1 (0.5, 1, 2, 3.5 days) and o3, delivered a day before its pickup
+    # (1, 2, -1, 2); MG: o4 (0, 1, 6, 7). o2 was never approved and o6's
+    # customer record is unknown.
+    assert rows(fulfilment.delivery_stage_breakdown(
+        spark, with_table(m, "order_headers", headers))) == [
+        ("MG", 1, 0.0, 1.0, 6.0, 7.0, 0), ("SP", 2, 0.75, 1.5, 0.5, 2.75, 1)]
