@@ -181,3 +181,33 @@ def category_price_bands(spark: SparkSession, tables: "str | Marketplace",
     return (sales.join(scores, keys, "left")
             .select(sales[cat], sales["price_band"], "lines", "revenue", "avg_review_score")
             .orderBy(cat, F.col("price_band").asc_nulls_last()))
+
+
+def top_categories_by_state(spark: SparkSession, tables: "str | Marketplace",
+                            k: int = 3) -> DataFrame:
+    """Up to ``k`` highest-revenue English categories per customer state.
+
+    Revenue is price plus freight of the distinct lines; orders counts the
+    orders with lines in the category. Ties are cut by category name and a
+    NULL state forms its own group. Lines are summed per order and product
+    before any join, and per order and category before the per-state totals,
+    so a large state only ever ranks one row per category.
+    """
+    m = marketplace(spark, tables)
+    per_order_product = (distinct_lines(m, "product_id", "price", "freight_value")
+                         .groupBy("order_id", "product_id")
+                         .agg(F.sum(line_revenue()).alias("revenue")))
+    buyers = (m.order_headers.select("order_id", "customer_id")
+              .join(m.customers.select("customer_id", "customer_state"), "customer_id"))
+    categories = translated_products(m).select("product_id", "product_category_name_english")
+    per_order_category = (per_order_product.join(buyers, "order_id")
+                          .join(categories, "product_id")
+                          .groupBy("customer_state", "product_category_name_english", "order_id")
+                          .agg(F.sum("revenue").alias("revenue")))
+    totals = (per_order_category.groupBy("customer_state", "product_category_name_english")
+              .agg(revenue_sum("revenue").alias("total_revenue"),
+                   F.count(F.lit(1)).alias("orders")))
+    ranked = top_per_group(totals, ["customer_state"], k,
+                           [F.col("total_revenue").desc_nulls_first(),
+                            F.col("product_category_name_english")], "rank_within_state")
+    return ranked.orderBy(F.col("customer_state").asc_nulls_last(), "rank_within_state")

@@ -84,3 +84,21 @@ SELECT sales.cat AS product_category_name_english, sales.price_band, lines, reve
        avg_review_score
 FROM sales LEFT JOIN scores ON scores.cat = sales.cat
   AND scores.price_band IS NOT DISTINCT FROM sales.price_band"""
+
+TOP_CATEGORIES_BY_STATE = f"""
+WITH {DISTINCT_LINES},
+oc AS (SELECT c.customer_state, t.product_category_name_english, l.order_id,
+              sum{REVENUE} AS revenue
+       FROM {LINES_CATEGORIES}
+       JOIN order_headers o ON o.order_id = l.order_id
+       JOIN customers c ON c.customer_id = o.customer_id
+       GROUP BY 1, 2, 3),
+totals AS (SELECT customer_state, product_category_name_english,
+                  CAST(sum(revenue) AS DECIMAL(21,2)) AS total_revenue, count(*) AS orders
+           FROM oc GROUP BY 1, 2),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY customer_state
+                                        ORDER BY total_revenue DESC NULLS FIRST,
+                                                 product_category_name_english)
+                     AS rank_within_state
+           FROM totals)
+SELECT * FROM ranked WHERE rank_within_state <= 3"""

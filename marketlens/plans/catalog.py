@@ -72,6 +72,7 @@ ALL_REPORTS = {
     "seller_shipping_limit_compliance": fulfilment.seller_shipping_limit_compliance,
     "approval_delay_by_payment_type": fulfilment.approval_delay_by_payment_type,
     "delivery_stage_breakdown": fulfilment.delivery_stage_breakdown,
+    "top_categories_by_state": sellers.top_categories_by_state,
     "installments_profile": payments.installments_profile,
     "installment_uptake_by_category": payments.installment_uptake_by_category,
     "monthly_kpi_dashboard": scorecards.monthly_kpi_dashboard,

@@ -237,3 +237,19 @@ def test_delivery_stages_keep_deliveries_stamped_before_pickup(spark, m):
     assert rows(fulfilment.delivery_stage_breakdown(
         spark, with_table(m, "order_headers", headers))) == [
         ("MG", 1, 0.0, 1.0, 6.0, 7.0, 0), ("SP", 2, 0.75, 1.5, 0.5, 2.75, 1)]
+
+
+def test_top_categories_by_state_ranks_within_each_state(spark, m):
+    names = spark.createDataFrame(table_rows("category_translation", [
+        "product_category_name", "product_category_name_english"], [
+        ("livros", "books"), ("sem_traducao", "gifts")]), SCHEMAS["category_translation"])
+    bundle = with_table(m, "category_translation", names)
+    # SP: o1's two distinct p1 lines (220.00) and its p2 line (55.00); o3's
+    # product has no category. RJ: o2 (150.00). MG: o4's p1 (40.00) and p2 (20.00).
+    assert rows(sellers.top_categories_by_state(spark, bundle)) == [
+        ("MG", "books", Decimal("40.00"), 1, 1), ("MG", "gifts", Decimal("20.00"), 1, 2),
+        ("RJ", "books", Decimal("150.00"), 1, 1),
+        ("SP", "books", Decimal("220.00"), 1, 1), ("SP", "gifts", Decimal("55.00"), 1, 2)]
+    assert rows(sellers.top_categories_by_state(spark, bundle, k=1)) == [
+        ("MG", "books", Decimal("40.00"), 1, 1), ("RJ", "books", Decimal("150.00"), 1, 1),
+        ("SP", "books", Decimal("220.00"), 1, 1)]
