@@ -229,3 +229,34 @@ def seller_review_reply_speed(spark: SparkSession, tables: "str | Marketplace")
                  F.count_if(F.col("review_creation_date")
                             < F.col("order_delivered_customer_date")).alias("before_delivery"))
             .orderBy(F.col("seller_id").asc_nulls_last(), F.col("review_score").asc_nulls_last()))
+
+
+def review_rate_by_lateness(spark: SparkSession, tables: "str | Marketplace") -> DataFrame:
+    """Whether late deliveries make buyers write, per purchase month.
+
+    Over delivered orders with an estimated delivery date, split into late
+    (delivered strictly after the estimate) and on time: the orders, those
+    with at least one cleaned review and that review rate (NULL without
+    orders). A NULL purchase time forms its own month.
+    """
+    m = marketplace(spark, tables)
+    reviewed = clean_reviews(m).select("order_id").distinct().withColumn("reviewed", F.lit(True))
+    delivered = (m.order_headers
+                 .where(F.col("order_delivered_customer_date").isNotNull()
+                        & F.col("order_estimated_delivery_date").isNotNull())
+                 .select("order_id", year_month().alias("year_month"),
+                         (F.col("order_delivered_customer_date")
+                          > F.col("order_estimated_delivery_date")).alias("late")))
+    flagged = delivered.join(reviewed, "order_id", "left")
+
+    def side(late: bool, name: str) -> list:
+        pick = F.col("late") == F.lit(late)
+        return [F.count_if(pick).alias(f"{name}_orders"),
+                F.count_if(pick & F.col("reviewed").isNotNull()).alias(f"{name}_reviewed")]
+
+    return (flagged.groupBy("year_month").agg(*side(False, "on_time"), *side(True, "late"))
+            .select("year_month", "on_time_orders", "on_time_reviewed",
+                    ratio("on_time_reviewed", "on_time_orders").alias("on_time_review_rate"),
+                    "late_orders", "late_reviewed",
+                    ratio("late_reviewed", "late_orders").alias("late_review_rate"))
+            .orderBy(F.col("year_month").asc_nulls_last()))

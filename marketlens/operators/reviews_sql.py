@@ -110,3 +110,23 @@ pairs AS (
 SELECT seller_id, review_score, count(*) AS reviews, avg(hours) AS avg_hours_to_review,
        count(*) FILTER (WHERE early) AS before_delivery
 FROM pairs GROUP BY 1, 2"""
+
+REVIEW_RATE_BY_LATENESS = f"""
+WITH {CLEAN_REVIEWS},
+rv AS (SELECT DISTINCT order_id FROM r),
+d AS (SELECT {MONTH} AS year_month,
+             o.order_delivered_customer_date > o.order_estimated_delivery_date AS late,
+             rv.order_id IS NOT NULL AS reviewed
+      FROM order_headers o LEFT JOIN rv ON rv.order_id = o.order_id
+      WHERE o.order_delivered_customer_date IS NOT NULL
+        AND o.order_estimated_delivery_date IS NOT NULL)
+SELECT year_month,
+       count(*) FILTER (WHERE NOT late) AS on_time_orders,
+       count(*) FILTER (WHERE NOT late AND reviewed) AS on_time_reviewed,
+       CAST(count(*) FILTER (WHERE NOT late AND reviewed) AS DOUBLE)
+         / nullif(count(*) FILTER (WHERE NOT late), 0) AS on_time_review_rate,
+       count(*) FILTER (WHERE late) AS late_orders,
+       count(*) FILTER (WHERE late AND reviewed) AS late_reviewed,
+       CAST(count(*) FILTER (WHERE late AND reviewed) AS DOUBLE)
+         / nullif(count(*) FILTER (WHERE late), 0) AS late_review_rate
+FROM d GROUP BY 1"""

@@ -64,6 +64,7 @@ ALL_REPORTS = {
     "seller_lateness_review_gap": reviews.seller_lateness_review_gap,
     "review_text_presence": reviews.review_text_presence,
     "seller_review_reply_speed": reviews.seller_review_reply_speed,
+    "review_rate_by_lateness": reviews.review_rate_by_lateness,
     "repeat_purchase_interval": customers.repeat_purchase_interval,
     "seller_activity_churn": sellers.seller_activity_churn,
     "category_price_bands": sellers.category_price_bands,

@@ -253,3 +253,19 @@ def test_top_categories_by_state_ranks_within_each_state(spark, m):
     assert rows(sellers.top_categories_by_state(spark, bundle, k=1)) == [
         ("MG", "books", Decimal("40.00"), 1, 1), ("RJ", "books", Decimal("150.00"), 1, 1),
         ("SP", "books", Decimal("220.00"), 1, 1)]
+
+
+def test_review_rate_splits_late_and_on_time_orders(spark, m):
+    extra = spark.createDataFrame(table_rows("order_headers", [
+        "order_id", "customer_id", "order_purchase_timestamp", "order_delivered_customer_date",
+        "order_estimated_delivery_date"], [
+        ("o6", "c5", ts("2018-04-20 00:00:00"), ts("2018-04-25 00:00:00"),
+         ts("2018-04-24 00:00:00")),
+        ("o7", "c5", ts("2018-04-21 00:00:00"), ts("2018-04-25 00:00:00"), None)]),
+        SCHEMAS["order_headers"])
+    bundle = with_table(m, "order_headers", m.order_headers.unionByName(extra))
+    # January: o1 on time and reviewed. April: o4 on time (delivered at the
+    # estimate) and reviewed; o2 late and reviewed; o6 late without a review;
+    # o7 has no estimate. o3 and o5 were never delivered.
+    assert rows(reviews.review_rate_by_lateness(spark, bundle)) == [
+        ("2018-01", 1, 1, 1.0, 0, 0, None), ("2018-04", 1, 1, 1.0, 2, 1, 0.5)]
