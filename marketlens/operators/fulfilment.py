@@ -190,6 +190,27 @@ def state_pair_delivery_trend(spark: SparkSession, tables: "str | Marketplace")
                      F.col("customer_state").asc_nulls_last(), "year_month"))
 
 
+def _picked_up_lines(m: Marketplace, *order_columns: str) -> DataFrame:
+    """Distinct lines with a shipping limit whose order has a carrier pickup
+    time, with that time and the named order columns."""
+    picked_up = (m.order_headers.where(F.col("order_delivered_carrier_date").isNotNull())
+                 .select("order_id", "order_delivered_carrier_date", *order_columns))
+    return (distinct_lines(m, "seller_id", "shipping_limit_date")
+            .where(F.col("shipping_limit_date").isNotNull())
+            .join(picked_up, "order_id"))
+
+
+def _handoff_measures() -> list:
+    """Lines, lines picked up after their limit and mean hours past the limit."""
+    micros = elapsed_micros("shipping_limit_date", "order_delivered_carrier_date").cast(
+        "decimal(20,0)")
+    return [F.count(F.lit(1)).alias("lines"),
+            F.count_if(F.col("order_delivered_carrier_date")
+                       > F.col("shipping_limit_date")).alias("late_handoffs"),
+            (F.sum(micros).cast("double") / F.count(F.lit(1)) / MICROS_PER_HOUR)
+            .alias("avg_hours_past_limit")]
+
+
 def seller_shipping_limit_compliance(spark: SparkSession,
                                      tables: "str | Marketplace") -> DataFrame:
     """How often sellers hand lines to the carrier after their shipping limit.
@@ -202,19 +223,7 @@ def seller_shipping_limit_compliance(spark: SparkSession,
     Late handoffs eat into the delivery estimate before the carrier starts.
     """
     m = marketplace(spark, tables)
-    picked_up = (m.order_headers.where(F.col("order_delivered_carrier_date").isNotNull())
-                 .select("order_id", "order_delivered_carrier_date"))
-    lines = (distinct_lines(m, "seller_id", "shipping_limit_date")
-             .where(F.col("shipping_limit_date").isNotNull())
-             .join(picked_up, "order_id"))
-    micros = elapsed_micros("shipping_limit_date", "order_delivered_carrier_date").cast(
-        "decimal(20,0)")
-    return (lines.groupBy("seller_id")
-            .agg(F.count(F.lit(1)).alias("lines"),
-                 F.count_if(F.col("order_delivered_carrier_date")
-                            > F.col("shipping_limit_date")).alias("late_handoffs"),
-                 (F.sum(micros).cast("double") / F.count(F.lit(1)) / MICROS_PER_HOUR)
-                 .alias("avg_hours_past_limit"))
+    return (_picked_up_lines(m).groupBy("seller_id").agg(*_handoff_measures())
             .withColumn("late_handoff_share", ratio("late_handoffs", "lines"))
             .select("seller_id", "lines", "late_handoffs", "late_handoff_share",
                     "avg_hours_past_limit")
@@ -279,3 +288,23 @@ def delivery_stage_breakdown(spark: SparkSession, tables: "str | Marketplace") -
                  F.count_if(F.col(DELIVERED) < F.col("order_delivered_carrier_date"))
                  .alias("delivered_before_pickup"))
             .orderBy(F.col("avg_total_days").desc(), F.col("customer_state").asc_nulls_last()))
+
+
+def seller_handoff_trend(spark: SparkSession, tables: "str | Marketplace") -> DataFrame:
+    """Carrier handoff against shipping limits per seller state and month.
+
+    The lines of :func:`seller_shipping_limit_compliance`, grouped by the
+    seller's state and the order's purchase month: lines, lines picked up
+    after their limit, that share and the mean hours past the limit. Lines
+    of unknown sellers drop out; a NULL state or purchase time forms its own
+    group. Shows whether a region's sellers hand over faster month by month.
+    """
+    m = marketplace(spark, tables)
+    states = m.sellers.select("seller_id", "seller_state")
+    return (_picked_up_lines(m, PURCHASED).join(states, "seller_id")
+            .groupBy("seller_state", year_month(PURCHASED).alias("year_month"))
+            .agg(*_handoff_measures())
+            .withColumn("late_handoff_share", ratio("late_handoffs", "lines"))
+            .select("seller_state", "year_month", "lines", "late_handoffs", "late_handoff_share",
+                    "avg_hours_past_limit")
+            .orderBy(F.col("seller_state").asc_nulls_last(), F.col("year_month").asc_nulls_last()))

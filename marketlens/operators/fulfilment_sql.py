@@ -114,3 +114,19 @@ FROM {ORDERS_CUSTOMERS}
 WHERE {PURCHASED} IS NOT NULL AND o.order_approved_at IS NOT NULL
   AND o.order_delivered_carrier_date IS NOT NULL AND {DELIVERED} IS NOT NULL
 GROUP BY 1"""
+
+SELLER_HANDOFF_TREND = f"""
+WITH {DISTINCT_LINES},
+pairs AS (
+  SELECT s.seller_state, strftime({PURCHASED}, '%Y-%m') AS year_month,
+         o.order_delivered_carrier_date > l.shipping_limit_date AS late,
+         (epoch_us(o.order_delivered_carrier_date) - epoch_us(l.shipping_limit_date))
+           / 3600000000.0 AS hours
+  FROM lines l JOIN order_headers o ON o.order_id = l.order_id
+  JOIN sellers s ON s.seller_id = l.seller_id
+  WHERE o.order_delivered_carrier_date IS NOT NULL AND l.shipping_limit_date IS NOT NULL)
+SELECT seller_state, year_month, count(*) AS lines,
+       count(*) FILTER (WHERE late) AS late_handoffs,
+       CAST(count(*) FILTER (WHERE late) AS DOUBLE) / count(*) AS late_handoff_share,
+       avg(hours) AS avg_hours_past_limit
+FROM pairs GROUP BY 1, 2"""

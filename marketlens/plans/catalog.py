@@ -71,6 +71,7 @@ ALL_REPORTS = {
     "freight_by_product_size": fulfilment.freight_by_product_size,
     "state_pair_delivery_trend": fulfilment.state_pair_delivery_trend,
     "seller_shipping_limit_compliance": fulfilment.seller_shipping_limit_compliance,
+    "seller_handoff_trend": fulfilment.seller_handoff_trend,
     "approval_delay_by_payment_type": fulfilment.approval_delay_by_payment_type,
     "delivery_stage_breakdown": fulfilment.delivery_stage_breakdown,
     "top_categories_by_state": sellers.top_categories_by_state,

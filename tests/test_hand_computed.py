@@ -269,3 +269,26 @@ def test_review_rate_splits_late_and_on_time_orders(spark, m):
     # o7 has no estimate. o3 and o5 were never delivered.
     assert rows(reviews.review_rate_by_lateness(spark, bundle)) == [
         ("2018-01", 1, 1, 1.0, 0, 0, None), ("2018-04", 1, 1, 1.0, 2, 1, 0.5)]
+
+
+def test_handoff_trend_groups_by_seller_state_and_month(spark, m):
+    headers = spark.createDataFrame(table_rows("order_headers", [
+        "order_id", "customer_id", "order_purchase_timestamp", "order_delivered_carrier_date"], [
+        ("o1", "c1", ts("2018-01-07 10:00:00"), ts("2018-01-08 12:00:00")),
+        ("o2", "c2", ts("2018-04-07 10:00:00"), ts("2018-04-10 00:00:00"))]),
+        SCHEMAS["order_headers"])
+    items = spark.createDataFrame(table_rows("order_items", [
+        "order_id", "order_item_id", "seller_id", "shipping_limit_date"], [
+        ("o1", 1, "s1", ts("2018-01-09 00:00:00")), ("o1", 1, "s1", ts("2018-01-09 00:00:00")),
+        ("o1", 2, "s2", ts("2018-01-08 00:00:00")),
+        ("o2", 1, "s1", ts("2018-04-08 00:00:00")),
+        ("o2", 2, "s9", ts("2018-04-08 00:00:00"))]), SCHEMAS["order_items"])
+    states = spark.createDataFrame(table_rows("sellers", ["seller_id", "seller_state"], [
+        ("s1", "SP"), ("s2", "RJ")]), SCHEMAS["sellers"])
+    bundle = with_table(with_table(with_table(m, "order_headers", headers), "order_items",
+                                   items), "sellers", states)
+    # RJ's s2 hands o1 over 12 h late; SP's s1 hands o1 over 12 h early in
+    # January and o2 48 h late in April; s9 is not a known seller.
+    assert rows(fulfilment.seller_handoff_trend(spark, bundle)) == [
+        ("RJ", "2018-01", 1, 1, 1.0, 12.0), ("SP", "2018-01", 1, 0, 0.0, -12.0),
+        ("SP", "2018-04", 1, 1, 1.0, 48.0)]
