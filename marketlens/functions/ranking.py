@@ -8,10 +8,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.columns import nulls_last_key
+from marketlens.session import work_path
 
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row position in the low 33 bits
 
 
+def _written(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared folder and opened again.
+
+    Row numbers depend on range boundaries, which Spark samples anew whenever
+    it plans an exchange; steps that must agree on them read one table.
+    """
+    path = work_path(df.sparkSession, "row-numbers", unique=True)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def top_k(df: DataFrame, k: int, *order: Column) -> DataFrame:
     """The first ``k`` rows by ``order``; planned as a partial top-k per task."""
     return df.orderBy(*order).limit(k)
@@ -59,14 +71,13 @@ def dense_rank_desc(df: DataFrame, value: str, rank_col: str,
     keys = list(keys)
     order = [F.col(k).asc_nulls_last() for k in keys] + [F.col(value).desc_nulls_first()]
     distinct_values = df.select(*keys, value).distinct()
-    # A fixed partition count keeps adaptive execution from coalescing the
-    # range partitions differently in the two branches that read them.
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     numbered = (distinct_values.repartitionByRange(parts, *order)
                 .sortWithinPartitions(*order)
                 .withColumn("_id", F.monotonically_increasing_id())
                 .withColumn("_part", F.shiftright("_id", _POSITION_BITS))
                 .withColumn("_pos", F.col("_id").bitwiseAND((1 << _POSITION_BITS) - 1)))
+    numbered = _written(numbered)
     spans = numbered.groupBy("_part", *keys).agg(F.min("_pos").alias("_first"),
                                                   F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(
@@ -106,6 +117,7 @@ def previous_in_group(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                 .withColumn("_id", F.monotonically_increasing_id())
                 .withColumn("_part", F.shiftright("_id", _POSITION_BITS))
                 .withColumn("_pos", F.col("_id").bitwiseAND((1 << _POSITION_BITS) - 1)))
+    numbered = _written(numbered)
     # Last row id of each non-empty partition, and that of the one before it.
     lasts = numbered.groupBy("_part").agg(F.max("_id").alias("_last"))
     lasts = lasts.withColumn("_prev_last", F.lag("_last").over(Window.orderBy("_part")))
