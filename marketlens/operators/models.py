@@ -26,6 +26,35 @@ PURCHASE_FEATURES = ["estimated_days", "purchase_month", "purchase_weekday", "pu
 CATEGORICAL = ["customer_state"]
 
 
+#: What the order's own lines tell, without looking up products or sellers.
+BASKET_FEATURES = ["estimated_days", "purchase_month", "purchase_weekday", "purchase_hour",
+                   "n_lines", "n_sellers", "n_products", "price", "freight", "freight_share"]
+
+
+def basket_features(m: Marketplace) -> DataFrame:
+    """Per order: promised delivery time, calendar position, basket size and
+    value, from orders, their lines and the customer record only."""
+    baskets = (distinct_lines(m, "seller_id", "product_id", "price", "freight_value")
+               .groupBy("order_id")
+               .agg(F.count(F.lit(1)).alias("n_lines"),
+                    F.count_distinct("seller_id").alias("n_sellers"),
+                    F.count_distinct("product_id").alias("n_products"),
+                    F.sum("price").cast("double").alias("price"),
+                    F.sum("freight_value").cast("double").alias("freight")))
+    orders = (m.order_headers.select("order_id", "customer_id", PURCHASED, ESTIMATED)
+              .join(m.customers.select("customer_id", "customer_state"), "customer_id", "left"))
+    ts = F.col(PURCHASED)
+    return (orders.join(baskets, "order_id", "left")
+            .select("order_id", PURCHASED, "customer_state",
+                    elapsed_days(PURCHASED, ESTIMATED).alias("estimated_days"),
+                    F.month(ts).alias("purchase_month"), F.dayofweek(ts).alias("purchase_weekday"),
+                    F.hour(ts).alias("purchase_hour"),
+                    *[F.coalesce(F.col(c), F.lit(0)).cast("double").alias(c)
+                      for c in ["n_lines", "n_sellers", "n_products", "price", "freight"]],
+                    F.coalesce(F.try_divide(F.col("freight"), F.col("price") + F.col("freight")),
+                               F.lit(0.0)).alias("freight_share")))
+
+
 def purchase_features(m: Marketplace) -> DataFrame:
     """Per order: what is known when it is placed.
 
@@ -75,31 +104,6 @@ def _assembler(features: list[str]) -> list:
     return [index, assemble]
 
 
-def seller_track_record(m: Marketplace, labelled: DataFrame, train: "F.Column",
-                        smoothing: float = 20.0) -> DataFrame:
-    """Per order: the smoothed past late rate of its sellers (mean and max).
-
-    Rates come from the training orders only, shrunk towards the overall
-    rate with ``smoothing`` pseudo-orders. A training order leaves its own
-    label out of its sellers' rates, so the feature never sees the answer.
-    For a scored order it summarises the training period's outcomes, the same
-    information the model is fitted on, and never the order's own carrier or
-    delivery times.
-    """
-    pairs = (distinct_lines(m, "seller_id").select("order_id", "seller_id").distinct()
-             .join(labelled.select("order_id", "label", train.alias("is_train")), "order_id"))
-    own = F.when(F.col("is_train"), F.col("label")).otherwise(F.lit(0.0))
-    seen = F.col("is_train").cast("double")
-    stats = (pairs.where("is_train").groupBy("seller_id")
-             .agg(F.sum("label").alias("late_sum"), F.count(F.lit(1)).alias("orders_seen")))
-    prior = labelled.where(train).select(F.avg("label")).scalar()
-    rate = ((F.coalesce(F.col("late_sum"), F.lit(0.0)) - own + F.lit(smoothing) * prior)
-            / (F.coalesce(F.col("orders_seen"), F.lit(0)) - seen + F.lit(smoothing)))
-    return (pairs.join(stats, "seller_id", "left").withColumn("rate", rate)
-            .groupBy("order_id").agg(F.avg("rate").alias("seller_late_rate"),
-                                     F.max("rate").alias("seller_late_rate_max")))
-
-
 def late_delivery_risk_model(spark: SparkSession, tables: "str | Marketplace",
                              cutoff: str = "2018-04-01", seed: int = 7) -> DataFrame:
     """Chance that an order arrives after its estimate, scored at purchase time.
@@ -114,15 +118,11 @@ def late_delivery_risk_model(spark: SparkSession, tables: "str | Marketplace",
         "order_id", (F.col(DELIVERED) > F.col(ESTIMATED)).cast("double").alias("label"))
     is_train = F.col(PURCHASED) < cutoff
     rows = purchase_features(m).join(labels, "order_id")
-    track = seller_track_record(m, rows, is_train)
-    rows = rows.join(track, "order_id", "left").fillna(
-        {"seller_late_rate": -1.0, "seller_late_rate_max": -1.0})
     train = rows.where(is_train)
     score = rows.where(~is_train)
-    features = PURCHASE_FEATURES + ["seller_late_rate", "seller_late_rate_max"]
     # A random forest ranks late orders better than boosted trees on small
     # histories and trains its trees in parallel.
-    model = Pipeline(stages=_assembler(features) + [
+    model = Pipeline(stages=_assembler(PURCHASE_FEATURES) + [
         RandomForestClassifier(numTrees=100, maxDepth=6, seed=seed, maxBins=64)]).fit(train)
     return model.transform(score).select(
         "order_id", vector_to_array("probability")[1].alias("late_probability"))
@@ -147,8 +147,8 @@ def review_score_model(spark: SparkSession, tables: "str | Marketplace",
         .alias("late"))
     reviews = clean_reviews(m).where(F.col("review_score").isNotNull()).select(
         "review_id", "order_id", F.col("review_score").cast("double").alias("label"))
-    rows = (reviews.join(purchase_features(m), "order_id").join(delivery, "order_id"))
-    features = PURCHASE_FEATURES + ["delivered", "delivery_days", "days_late", "late"]
+    rows = (reviews.join(basket_features(m), "order_id").join(delivery, "order_id"))
+    features = BASKET_FEATURES + ["delivered", "delivery_days", "days_late", "late"]
     status = StringIndexer(inputCol="order_status", outputCol="order_status_ix",
                            handleInvalid="keep")
     stages = [status] + _assembler(features + ["order_status_ix"]) + [
