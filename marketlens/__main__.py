@@ -51,7 +51,7 @@ def main(argv=None) -> None:
     parser.add_argument("--master", default=None, help="Spark master (default: from spark-submit)")
     args = parser.parse_args(argv)
 
-    spark = build_session(args.master, None if args.master is None else 8)
+    spark = build_session(args.master, shuffle_partitions=None)
     if args.command == "report":
         df = ALL_REPORTS[args.name](spark, args.tables)
         if args.output:

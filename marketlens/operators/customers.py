@@ -141,6 +141,15 @@ def customer_retention(spark: SparkSession, tables: "str | Marketplace",
         .alias("retention_rate_percentage"))
 
 
+#: Fewest orders for each loyalty tier, highest tier first.
+LOYALTY_TIERS = {"Platinum": 5, "Gold": 3, "Silver": 2, "Bronze": 1}
+
+
+def loyalty_tier(orders: "F.Column") -> "F.Column":
+    """The highest tier that a person's number of orders reaches."""
+    return F.coalesce(*[F.when(orders >= least, tier) for tier, least in LOYALTY_TIERS.items()])
+
+
 def loyalty_tiers(spark: SparkSession, tables: "str | Marketplace") -> DataFrame:
     """Tier per ordering person: 1 order Bronze, 2 Silver, 3-4 Gold, 5+ Platinum."""
     m = marketplace(spark, tables)
@@ -148,10 +157,7 @@ def loyalty_tiers(spark: SparkSession, tables: "str | Marketplace") -> DataFrame
     # so each joined row is a distinct order and a plain count suffices.
     counts = (order_persons(m).groupBy("customer_unique_id")
               .agg(F.count("order_id").alias("total_orders")))
-    n = F.col("total_orders")
-    tier = (F.when(n == 1, "Bronze").when(n == 2, "Silver").when(n.isin(3, 4), "Gold")
-            .when(n >= 5, "Platinum").otherwise("Unknown"))
-    return counts.withColumn("loyalty_tier", tier)
+    return counts.withColumn("loyalty_tier", loyalty_tier(F.col("total_orders")))
 
 
 def repeat_purchase_interval(spark: SparkSession, tables: "str | Marketplace",

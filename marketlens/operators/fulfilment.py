@@ -73,7 +73,7 @@ def delivery_vs_estimate_by_state(spark: SparkSession, tables: "str | Marketplac
             .agg(F.sum(delivery_micros(ESTIMATED, DELIVERED)).alias("s"),
                  F.count(F.lit(1)).alias("n")))
     # Exact half-up rounding of s / (n * micros per day) to hundredths.
-    d = "(n * 86400000000)"
+    d = "(cast(n as decimal(20,0)) * 86400000000)"
     hundredths = F.expr(f"sign(s) * ((200 * abs(s) + {d}) div (2 * {d}))")
     return (gaps.select("customer_state",
                         (hundredths.cast("decimal(20,0)") / F.lit(100)).cast("decimal(10,2)")
