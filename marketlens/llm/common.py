@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,7 +27,22 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def slices(texts: Sequence[str], chars: int = 2_000_000) -> Iterator[tuple[int, int]]:
+def small_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Let Python workers receive texts by ``rows`` at a time, unless the session
+    says otherwise: Spark's default of 10,000 long texts fills their memory."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if spark.conf.get(key, None) in (None, "10000"):
+        spark.conf.set(key, str(rows))
+
+
+def shared(value) -> Broadcast:
+    """A model, whose size its fitting bounds, for use in tasks over texts."""
+    spark = SparkSession.active()
+    small_batches(spark)
+    return spark.sparkContext.broadcast(value)
+
+
+def slices(texts: Sequence[str], chars: int = 1_000_000) -> Iterator[tuple[int, int]]:
     """Ranges (start, end) of ``texts`` with about ``chars`` characters each,
     so that a batch of very long texts is not worked on all at once."""
     start = total = 0

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm.common import read, slices
+from marketlens.llm.common import read, shared, slices, small_batches
 
 ORDER = 5
 BITS = 12
@@ -35,7 +35,7 @@ def _symbols() -> np.ndarray:
     unique below U+0FFD."""
     points = np.arange(sys.maxunicode + 1)
     letter = np.fromiter((chr(p).isalpha() for p in points), bool, len(points))
-    return np.where(letter, points % ((1 << BITS) - 3) + 1, 0).astype(np.uint64)
+    return np.where(letter, points % ((1 << BITS) - 3) + 1, 0).astype(np.uint16)
 
 
 def ngrams(text: str | None) -> np.ndarray:
@@ -47,7 +47,7 @@ def ngrams(text: str | None) -> np.ndarray:
     if not keep.any():
         return np.empty(0, np.uint64)
     keep[1:] |= keep[:-1].copy()
-    padded = np.concatenate([np.zeros(ORDER - 1, np.uint64), symbols[keep]])
+    padded = np.concatenate([np.zeros(ORDER - 1, np.uint64), symbols[keep].astype(np.uint64)])
     n = len(padded) - ORDER + 1
     grams = np.zeros(n, np.uint64)
     for i in range(ORDER):
@@ -161,6 +161,7 @@ def fit(labelled: DataFrame, key: str = "doc_id", text: str = "text", language:
     per language, chosen by the hash of ``key``; this bounds their size. A
     quarter of these calibrates the rejection and is not counted.
     """
+    small_batches(labelled.sparkSession)
     rows = labelled.select(F.col(key).alias("key"), F.col(text).alias("text"),
                            F.col(language).alias("lang")).where("text is not null and lang is not null")
     sizes = {r["lang"]: r["n"] for r in
@@ -205,12 +206,12 @@ def identify(models: LanguageModels, text: Column) -> Column:
     A text that is NULL or has no letter gets ``und`` with score 0 and is
     rejected. Ties go to the language first in code point order.
     """
-    shared = SparkSession.active().sparkContext.broadcast(models)
+    held = shared(models)
 
     @F.pandas_udf(RESULT)
     def languages(texts: pd.Series) -> pd.DataFrame:
         known = [t if isinstance(t, str) else None for t in texts]
-        parts = [shared.value.predict(known[a:b]) for a, b in slices(known)]
+        parts = [held.value.predict(known[a:b]) for a, b in slices(known)]
         return pd.concat(parts, ignore_index=True) if parts else pd.DataFrame(
             {c.split()[0]: [] for c in RESULT.split(", ")})
 

@@ -15,12 +15,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm.common import read, sampled
+from marketlens.llm.common import read, sampled, shared
 from marketlens.session import work_path
 
 CANDIDATE = re.compile(r"[A-Za-z0-9_+/\-]{12,}={0,2}")
@@ -113,6 +111,9 @@ class Forest:
     def trained(cls, findings: DataFrame, trees: int = 40, depth: int = 6) -> Forest:
         """``findings``: ``features`` and a ``label`` of 0 or 1. With one kind of
         label only, every candidate gets that label; without any, 0."""
+        # Imported here, as workers that only scan have no use for these modules.
+        from pyspark.ml.classification import RandomForestClassifier
+        from pyspark.ml.functions import array_to_vector
         kinds = {r["label"] for r in findings.select("label").distinct().collect()}
         if len(kinds) < 2:
             return cls(np.array([0]), np.array([-1]), *np.zeros((3, 1), int), np.array([float(1 in kinds)]))
@@ -190,23 +191,23 @@ def train(documents: DataFrame, findings: DataFrame | None = None, doc_id: str =
 def scan(scanner: SecretScanner, text: Column, path: Column) -> Column:
     """The secrets of each text as an array of (start, end, probability), in
     order. NULL and empty texts have none; a NULL path counts as empty."""
-    shared = SparkSession.active().sparkContext.broadcast(scanner)
+    held = shared(scanner)
 
     @F.pandas_udf("array<struct<start: int, end: int, probability: double>>")
     def find(texts: pd.Series, paths: pd.Series) -> pd.Series:
-        return pd.Series([shared.value.find(t, p) for t, p in zip(texts, paths)], dtype=object)
+        return pd.Series([held.value.find(t, p) for t, p in zip(texts, paths)], dtype=object)
 
     return find(text, path.cast("string"))
 
 
 def redact(scanner: SecretScanner, text: Column, path: Column) -> Column:
     """Each text with its secrets replaced by ``[secret]``; NULL stays NULL."""
-    shared = SparkSession.active().sparkContext.broadcast(scanner)
+    held = shared(scanner)
 
     @F.pandas_udf("string")
     def clean(texts: pd.Series, paths: pd.Series) -> pd.Series:
         def cleaned(value, where):
-            for f in reversed(shared.value.find(value, where)):
+            for f in reversed(held.value.find(value, where)):
                 value = value[:f["start"]] + PLACEHOLDER + value[f["end"]:]
             return value
         return pd.Series([cleaned(t, p) for t, p in zip(texts, paths)], dtype=object)

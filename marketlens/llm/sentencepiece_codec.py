@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.llm.common import read, slices
+from marketlens.llm.common import read, slices, small_batches
 
 MARK = "▁"  # how pieces write a space
 
@@ -132,6 +132,7 @@ def encode_documents(documents: DataFrame, model: str, doc_id: str = "doc_id", t
                     pa.array([codec.decode(i) == (t or "") for i, t in zip(ids, texts[a:b])], pa.bool_())],
                     ["doc_id", "ids", "exact"])
 
+    small_batches(documents.sparkSession)
     return documents.select(doc_id, text).mapInArrow(encoded, f"doc_id {kind}, ids array<int>, exact boolean")
 
 

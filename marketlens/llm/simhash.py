@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm.common import read, stored
+from marketlens.llm.common import read, small_batches, stored
 from marketlens.llm.components import components, merge
 
 SEED = 42
@@ -44,6 +44,7 @@ def fingerprint(text: str | None, shingle: int = 3) -> int:
 
 def fingerprints(text: Column, shingle: int = 3) -> Column:
     """The fingerprint of each text as a signed long."""
+    small_batches(SparkSession.active())
 
     @F.pandas_udf("long")
     def of(texts: pd.Series) -> pd.Series:

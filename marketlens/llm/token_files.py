@@ -9,17 +9,20 @@ one table.
 
 from __future__ import annotations
 
+import functools
 import os
 import re
+import struct
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlens.llm.common import read, slices
+from marketlens.llm.common import read, slices, small_batches
 from marketlens.session import work_path
 
 BLOCKS = ("part int, start long, n_ids long, doc_ids array<long>, lengths array<long>, "
@@ -46,49 +49,62 @@ def unpack(control: bytes, data: bytes, n: int) -> np.ndarray:
     return values.view("<u4").ravel()
 
 
-class Encoder:
+#: How byte-level vocabularies split a text before merging.
+SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+
+
+class Encoder(dict):
     """Token ids of texts with a byte-level vocabulary of the tokenizers library.
 
     Such a vocabulary never joins what stands before a single space with what
-    stands after it, so texts are encoded word by word and known words are
-    looked up. Up to ``remembered`` words are held. Names of special tokens in
-    a text are ordinary text.
+    stands after it, so texts are encoded word by word. This dictionary holds
+    the ids of words (with a space before them) met so far, up to
+    ``remembered``. Names of special tokens in a text are ordinary text.
     """
 
-    def __init__(self, path: str, remembered: int = 400_000):
+    def __init__(self, path: str, remembered: int = 800_000):
+        super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.remembered = remembered
-        self.words: dict[str, bytes] = {}
         self.irregular = re.compile(r" (?!\S)")
-
-    def whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def spaced(self, word: str) -> bytes:
-        """Ids of a word with a space before it."""
-        ids = [token.id for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(" " + word)
-               for token in self.tokenizer.model.tokenize(piece)]
-        return np.array(ids, "<u4").tobytes()
+        # Bytes are written as themselves or, in order, as the further letters of the alphabet.
+        alphabet = sorted(pre_tokenizers.ByteLevel.alphabet())
+        others = iter(c for c in alphabet if ord(c) > 255)
+        self.letters = {b: chr(b) if chr(b) in alphabet else next(others) for b in range(256)}
+
+        self.other = functools.lru_cache(50_000)(self.merged)  # numbers, punctuation, line starts
+
+    def merged(self, piece: str) -> bytes:
+        """Ids of one piece of the split."""
+        letters = piece.encode().decode("latin-1").translate(self.letters)
+        ids = [token.id for token in self.tokenizer.model.tokenize(letters)]
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def __missing__(self, word: str) -> bytes:
+        if word.isalpha():
+            found = self.merged(" " + word)
+        else:
+            found = b"".join([self[p[1:]] if p[0] == " " and p[1:].isalpha() else self.other(p)
+                              for p in SPLIT.findall(" " + word)])
+        self[word] = found
+        return found
 
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""
-        if not text or self.irregular.search(text):
-            return self.whole(text)
-        first, *rest = text.split(" ")
-        known = self.words
-        try:
-            ids = [known[word] for word in rest]
-        except KeyError:
-            if len(known) > self.remembered:
-                known.clear()
-            for word in set(rest):
-                if word not in known:
-                    known[word] = self.spaced(word)
-            ids = [known[word] for word in rest]
-        return self.whole(first) + b"".join(ids)
+        first, *rest = [text] if self.irregular.search(text) else text.split(" ")
+        if len(self) > self.remembered:
+            self.clear()
+        ids = self.tokenizer.encode(first, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids) + b"".join(map(self.__getitem__, rest))
+
+
+@functools.cache
+def encoder(path: str) -> Encoder:
+    """One encoder for all tasks of a worker process, which so share known words."""
+    return Encoder(path)
 
 
 def write_tokens(documents: DataFrame, path: str, vocabulary: str, end_id: int,
@@ -100,12 +116,12 @@ def write_tokens(documents: DataFrame, path: str, vocabulary: str, end_id: int,
     """
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, start = Encoder(vocabulary), 0
+        encode, start = encoder(vocabulary).encode, 0
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             texts = batch.column(1).to_pylist()
             for a, b in slices(texts):
-                encoded = [encoder.encode(t or "") + end for t in texts[a:b]]
+                encoded = [encode(t or "") + end for t in texts[a:b]]
                 ids = np.frombuffer(b"".join(encoded), "<u4")
                 counts = np.bincount(ids)
                 ranked = np.argsort(-counts, kind="stable")[:np.count_nonzero(counts)].astype("<u4")
@@ -120,6 +136,7 @@ def write_tokens(documents: DataFrame, path: str, vocabulary: str, end_id: int,
                     "ranked": [ranked.tobytes()], "control": [control], "data": [data]})
                 start += len(ids)
 
+    small_batches(documents.sparkSession)
     parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
      .repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id")

@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm.common import read, sampled, slices
+from marketlens.llm.common import read, sampled, shared, slices
 
 WORD = re.compile(r"[^\W\d_]+")
 FEATURES = 1 << 18
@@ -203,12 +203,12 @@ def assess(model: ToxicityModel, text: Column) -> Column:
     """A struct of :data:`RESULT` for each text: its score from 0 to 1, the
     number of toxic words and where they stand. NULL and empty texts have no
     toxic word and get the lowest score."""
-    shared = SparkSession.active().sparkContext.broadcast(model)
+    held = shared(model)
 
     @F.pandas_udf(RESULT)
     def toxicity(texts: pd.Series) -> pd.DataFrame:
         known = [t if isinstance(t, str) else None for t in texts]
-        parts = [shared.value.predict(known[a:b]) for a, b in slices(known)]
+        parts = [held.value.predict(known[a:b]) for a, b in slices(known)]
         return pd.concat(parts, ignore_index=True) if parts else pd.DataFrame(
             {"score": [], "toxic_words": [], "spans": []})
 
