@@ -55,11 +55,12 @@ def marginals(scores: np.ndarray, lengths: np.ndarray, follow: np.ndarray
     ahead = np.empty(len(scores))  # probability of tag 1 given the words so far
     back = np.empty(len(scores))   # share of tag 1 in what the later words say
     active = np.searchsorted(-pieces, -np.arange(pieces[0] if len(pieces) else 0), "left")
-    prior = np.full(len(pieces), 0.5)
     for t, n in enumerate(active):
         at = starts[:n] + t
-        one = (prior[:n] * step[1, 1] + (1 - prior[:n]) * step[0, 1]) * up[at]
-        zero = prior[:n] * step[1, 0] + (1 - prior[:n]) * step[0, 0]
+        one, zero = up[at], np.ones(n)
+        if t:
+            one = one * (prior[:n] * step[1, 1] + (1 - prior[:n]) * step[0, 1])
+            zero = prior[:n] * step[1, 0] + (1 - prior[:n]) * step[0, 0]
         prior = one / (one + zero)
         ahead[at] = prior
     later = np.full(len(pieces), 0.5)
