@@ -8,8 +8,10 @@ final and its ids are given out.
 
 from __future__ import annotations
 
+import functools
 import os
 import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,6 +22,10 @@ from marketlens.llm.common import read, slices, small_batches
 
 MARK = "▁"  # how pieces write a space
 
+#: Parts of a text: letters or other characters, with the spaces before them.
+PART = re.compile(r" *[^\W\d_¹²³]+| *(?:(?! )[\W\d_¹²³])+| +")
+LONG_PART = 40  # characters; longer parts are not remembered
+
 
 class Codec:
     """Ids for texts and texts for ids, by a SentencePiece model file.
@@ -30,7 +36,7 @@ class Codec:
     space is put before the text and taken off again.
     """
 
-    def __init__(self, path: str, remembered: int = 400_000):
+    def __init__(self, path: str, remembered: int = 250_000):
         from sentencepiece import SentencePieceProcessor
         model = SentencePieceProcessor(model_file=path)
         ids = range(model.get_piece_size())
@@ -42,7 +48,13 @@ class Codec:
             share = 1 / (2.7 - scores)
             scores = np.log(share / share.sum())
         self.pieces = {text: (i, score) for (i, text), score in zip(plain.items(), scores.tolist())}
-        self.starts = {text[:k] for text in self.pieces for k in range(1, len(text) + 1)}
+        # The pieces as a tree of characters: (following characters, piece or None).
+        self.root: dict = {}
+        for text, (i, score) in sorted(self.pieces.items()):
+            following = self.root
+            for char in text[:-1]:
+                following = following.setdefault(char, ({}, None))[0]
+            following[text[-1]] = {}, ((i,), score)
         self.longest = max(map(len, self.pieces))
         self.byte_score = min(scores.tolist()) - 5
         self.texts = [b""] * len(ids)
@@ -50,30 +62,32 @@ class Codec:
             self.texts[i] = text.encode()
         for byte, i in self.bytes.items():
             self.texts[i] = bytes([byte])
-        # If spaces only begin pieces, all paths meet before each run of spaces.
-        self.words = None if any(" " in t.lstrip(" ") for t in self.pieces) else re.compile(r" *[^ ]+| +")
-        self.remembered, self.known = remembered, {}
+        # If every piece lies within one part, all paths meet between parts.
+        self.apart = all(PART.fullmatch(t) for t in self.pieces)
+        self.known = functools.lru_cache(remembered)(self.ids)
 
     def stream(self, text: str) -> Iterator[int]:
         """Ids of ``text``, each given out once no later character can change it."""
-        pieces, starts = self.pieces, self.starts
+        root, pieces, longest = self.root, self.pieces, self.longest
+        # Best score up to each place, the place before it on that path, and the ids between them.
         best: dict[int, tuple[float, int, tuple[int, ...]]] = {0: (0.0, 0, ())}
         final, size = 0, len(text)
         for i in range(size):
-            score = best[i][0]
-            for j in range(i + 1, min(size, i + self.longest) + 1):
-                part = text[i:j]
-                if part not in starts:
+            score, following = best[i][0], root
+            for j, char in enumerate(text[i:i + longest], i + 1):
+                if char not in following:
                     break
-                if part in pieces:
-                    piece, own = pieces[part]
-                    if j not in best or score + own > best[j][0]:
-                        best[j] = score + own, i, (piece,)
-            if i + 1 not in best or text[i] not in pieces:
+                following, piece = following[char]
+                if piece:
+                    total = score + piece[1]
+                    if j not in best or total > best[j][0]:
+                        best[j] = total, i, piece[0]
+            if text[i] not in pieces:
                 raw = text[i].encode("utf-8", "surrogatepass")
-                if i + 1 not in best or score + self.byte_score * len(raw) > best[i + 1][0]:
-                    best[i + 1] = score + self.byte_score * len(raw), i, tuple(self.bytes[b] for b in raw)
-            if (i + 1) % self.longest == 0 or i + 1 == size:
+                total = score + self.byte_score * len(raw)
+                if i + 1 not in best or total > best[i + 1][0]:
+                    best[i + 1] = total, i, tuple(self.bytes[b] for b in raw)
+            if (i + 1) % longest == 0 or i + 1 == size:
                 # The places that can still be continued, traced back until they meet.
                 open_ = {size} if i + 1 == size else {j for j in best if j > i}
                 while len(open_) > 1:
@@ -91,27 +105,29 @@ class Codec:
                     best = {j: step for j, step in best.items() if j >= met}
                     final = met
 
+    def ids(self, text: str) -> bytes:
+        return array("i", self.stream(text)).tobytes()
+
     def encode(self, text: str) -> bytes:
         """The ids as little-endian 32-bit integers; none for an empty text."""
         if not text:
             return b""
         text = " " + text
-        if not self.words:
-            return np.fromiter(self.stream(text), "<i4").tobytes()
-        if len(self.known) > self.remembered:
-            self.known.clear()
-        known, found = self.known, []
-        for word in self.words.findall(text):
-            ids = known.get(word)
-            if ids is None:
-                ids = known[word] = np.fromiter(self.stream(word), "<i4").tobytes()
-            found.append(ids)
-        return b"".join(found)
+        if not self.apart:
+            return self.ids(text)
+        known, ids = self.known, self.ids
+        return b"".join([known(part) if len(part) < LONG_PART else ids(part) for part in PART.findall(text)])
 
     def decode(self, ids: np.ndarray) -> str:
         return b"".join(map(self.texts.__getitem__, ids.tolist())).decode("utf-8", "surrogatepass")[1:]
 
 
+@functools.cache
+def codec(path: str) -> Codec:
+    """One codec for all tasks of a worker process, which so share known words."""
+    return Codec(path)
+
+
 def encode_documents(documents: DataFrame, model: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id``, ``ids`` and ``exact``: whether the ids decode to the same text.
 
@@ -121,15 +137,15 @@ def encode_documents(documents: DataFrame, model: str, doc_id: str = "doc_id", t
     kind = documents.schema[doc_id].dataType.simpleString()
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = Codec(model)
+        own = codec(model)
         for batch in batches:
             texts = batch.column(1).to_pylist()
             for a, b in slices(texts):
-                ids = [np.frombuffer(codec.encode(t or ""), "<i4") for t in texts[a:b]]
+                ids = [np.frombuffer(own.encode(t or ""), "<i4") for t in texts[a:b]]
                 ends = np.cumsum([0] + [len(i) for i in ids]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0)[a:b], pa.ListArray.from_arrays(ends, np.concatenate(ids)),
-                    pa.array([codec.decode(i) == (t or "") for i, t in zip(ids, texts[a:b])], pa.bool_())],
+                    pa.array([own.decode(i) == (t or "") for i, t in zip(ids, texts[a:b])], pa.bool_())],
                     ["doc_id", "ids", "exact"])
 
     small_batches(documents.sparkSession)
