@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketlens.sources import store
@@ -38,6 +39,30 @@ def versioned_sink(spark: SparkSession, stored: str,
     return write
 
 
+def looked_up(stored: DataFrame | None, arrived: DataFrame | None, lookup: DataFrame,
+              total: Column) -> DataFrame:
+    """Totals per group, where ``lookup`` (key, group) may get a key's row after
+    the key has arrived.
+
+    ``arrived`` has (key, value), and ``total`` combines values. The result has
+    (key, group, value): one row per group with a NULL key, and one row per key
+    that is still not in ``lookup``. Given back as ``stored``, those keys are
+    looked up again. Rows without a key belong to no group and are left out.
+    """
+    key, group = lookup.columns
+    waiting = arrived.where(F.col(key).isNotNull()) if arrived is not None else None
+    if stored is not None:
+        value = stored.columns[2]
+        again = stored.where(F.col(key).isNotNull()).select(key, value)
+        waiting = again if waiting is None else waiting.unionByName(again)
+    value = waiting.columns[1]
+    rows = (waiting.join(lookup.withColumn("_known", F.lit(True)), key, "left")
+            .select(F.when(F.col("_known").isNull(), F.col(key)).alias(key), group, value))
+    if stored is not None:
+        rows = rows.unionByName(stored.where(F.col(key).isNull()))
+    return rows.groupBy(key, group).agg(total.alias(value))
+
+
 def run(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     """Start a configured stream writer with its checkpoint folder."""
     writer = writer.option("checkpointLocation", checkpoint)

@@ -3,19 +3,15 @@ new customers by month."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from marketlens.functions.columns import line_revenue, revenue_sum, year_month
 from marketlens.plans.facts import deduplicated_reviews, upsert_reviews
+from marketlens.sources import store
 from marketlens.sources.tables import read_table_file
-from marketlens.streaming.common import read_stream, run, versioned_sink
+from marketlens.streaming.common import looked_up, read_stream, run, versioned_sink
 
 
 def stream_review_dedup(spark: SparkSession, source: str, stored: str, checkpoint: str,
@@ -44,23 +40,33 @@ def stream_monthly_revenue(spark: SparkSession, source: str, tables: str, stored
     """Revenue per purchase month while item lines arrive.
 
     Copies of one (order_id, order_item_id) count once even when they arrive
-    apart: the seen keys live in the state store. Lines look up their order's
-    month in the order_headers table, so late lines update old months.
+    apart: the seen keys live in the state store. Late lines update old months,
+    and lines that arrive before their order wait for it in the stored table.
+    Read the result with :func:`streamed_monthly_revenue`.
     """
-    orders = read_table_file(spark, f"{tables.rstrip('/')}/order_headers.parquet",
-                             "order_headers").select("order_id", year_month().alias("year_month"))
     lines = (read_stream(spark, source, "order_items", max_files_per_trigger)
              .dropDuplicates(["order_id", "order_item_id"]))
-    monthly = (lines.join(orders, "order_id")
-               .groupBy("year_month")
-               .agg(revenue_sum(line_revenue()).alias("total_revenue_per_month")))
 
-    def replace(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
-        return batch
+    def add(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
+        arrived = batch.groupBy("order_id").agg(revenue_sum(line_revenue()).alias("revenue"))
+        return looked_up(previous, arrived, _order_months(spark, tables), revenue_sum("revenue"))
 
-    writer = (monthly.writeStream.outputMode("complete")
-              .foreachBatch(versioned_sink(spark, stored, replace)))
-    return run(writer, checkpoint, available_now)
+    return run(lines.writeStream.foreachBatch(versioned_sink(spark, stored, add)),
+               checkpoint, available_now)
+
+
+def _order_months(spark: SparkSession, tables: str) -> DataFrame:
+    return read_table_file(spark, f"{tables.rstrip('/')}/order_headers.parquet",
+                           "order_headers").select("order_id", year_month().alias("year_month"))
+
+
+def streamed_monthly_revenue(spark: SparkSession, tables: str, stored: str) -> DataFrame:
+    """Revenue per month of all lines that the stream has stored, with the
+    orders known by now."""
+    return (looked_up(store.read_table(spark, stored), None, _order_months(spark, tables),
+                      revenue_sum("revenue"))
+            .where(F.col("order_id").isNull())
+            .select("year_month", F.col("revenue").alias("total_revenue_per_month")))
 
 
 def stream_orders_by_status(spark: SparkSession, source: str, stored: str, checkpoint: str,
@@ -78,74 +84,38 @@ def stream_orders_by_status(spark: SparkSession, source: str, stored: str, check
     return run(writer, checkpoint, available_now)
 
 
-_FIRST_CHANGE = StructType([StructField("customer_unique_id", StringType()),
-                            StructField("old_month", LongType()),
-                            StructField("new_month", LongType())])
-_FIRST_STATE = StructType([StructField("first_us", LongType()),
-                           StructField("first_month", LongType())])
-
-
-def _month_text(index: str):
-    return F.format_string("%04d-%02d", F.floor(F.col(index) / 12), F.col(index) % 12 + 1)
-
-
 def stream_new_customers_by_month(spark: SparkSession, source: str, tables: str,
                                   stored: str, checkpoint: str,
                                   max_files_per_trigger: int | None = None,
                                   available_now: bool = True) -> StreamingQuery:
-    """Persons by month of first order while orders arrive.
+    """Each person's earliest order while orders arrive.
 
-    Each person's earliest order so far is kept as state. When a late, earlier
-    order arrives the person moves: the stored count of the old month goes
-    down by one and that of the new month up by one.
+    A late, earlier order moves the person to its month. Orders that arrive
+    before their customer record wait for it in the stored table, which has one
+    narrow row per person and is written anew with each batch. Read the counts
+    with :func:`streamed_new_customers_by_month`.
     """
-    people = read_table_file(spark, f"{tables.rstrip('/')}/customers.parquet",
-                             "customers").select("customer_id", "customer_unique_id")
-    ts = F.col("order_purchase_timestamp")
-    orders = (read_stream(spark, source, "order_headers", max_files_per_trigger)
-              .join(people, "customer_id")
-              .select("customer_unique_id",
-                      F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00")
-                                       .cast("timestamp_ntz"), ts).alias("ts_us"),
-                      (F.year(ts) * 12 + F.month(ts) - 1).cast("long").alias("month_index")))
-    def track_first_order(key: tuple, batches: Iterator[pd.DataFrame],
-                          state: GroupState) -> Iterator[pd.DataFrame]:
-        """Keep a person's earliest order; emit (old month, new month) on change.
-
-        Defined inside the job so it travels to the Python workers by value
-        and needs no installed copy of this package there.
-        """
-        known_us, known_month = state.get if state.exists else (None, None)
-        best_us, best_month = known_us, known_month
-        for pdf in batches:
-            i = pdf["ts_us"].idxmin()
-            us, month = int(pdf.at[i, "ts_us"]), int(pdf.at[i, "month_index"])
-            if best_us is None or us < best_us:
-                best_us, best_month = us, month
-        if best_us is not None and best_us != known_us:
-            state.update((best_us, best_month))
-            if best_month != known_month:
-                yield pd.DataFrame({"customer_unique_id": [key[0]], "old_month": [known_month],
-                                    "new_month": [best_month]})
-
-    changes = orders.groupBy("customer_unique_id").applyInPandasWithState(
-        track_first_order, _FIRST_CHANGE, _FIRST_STATE, "append",
-        GroupStateTimeout.NoTimeout)
-
-    def apply(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
-        # One pass over the changes: +1 for the new month, -1 for the old one.
-        moves = (batch.select(F.inline(F.array(
-                    F.struct(F.col("new_month").alias("m"), F.lit(1).cast("long").alias("delta")),
-                    F.struct(F.col("old_month").alias("m"), F.lit(-1).cast("long").alias("delta")))))
-                 .where(F.col("m").isNotNull())
-                 .select(_month_text("m").alias("year_month"), "delta"))
-        if previous is not None:
-            moves = moves.unionByName(previous.select(
-                "year_month", F.col("new_customers_count").alias("delta")))
-        return (moves.groupBy("year_month").agg(F.sum("delta").alias("new_customers_count"))
-                .where(F.col("new_customers_count") > 0)
-                .select("year_month", F.col("new_customers_count").cast("bigint")))
-
-    writer = changes.writeStream.outputMode("append").foreachBatch(
-        versioned_sink(spark, stored, apply))
-    return run(writer, checkpoint, available_now)
+    orders = read_stream(spark, source, "order_headers", max_files_per_trigger)
+
+    def add(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
+        arrived = batch.groupBy("customer_id").agg(
+            F.min("order_purchase_timestamp").alias("first_order_date"))
+        return looked_up(previous, arrived, _persons(spark, tables), F.min("first_order_date"))
+
+    return run(orders.writeStream.foreachBatch(versioned_sink(spark, stored, add)),
+               checkpoint, available_now)
+
+
+def _persons(spark: SparkSession, tables: str) -> DataFrame:
+    return read_table_file(spark, f"{tables.rstrip('/')}/customers.parquet",
+                           "customers").select("customer_id", "customer_unique_id")
+
+
+def streamed_new_customers_by_month(spark: SparkSession, tables: str, stored: str) -> DataFrame:
+    """Persons by month of their first order among all orders that the stream
+    has stored, with the customer records known by now."""
+    return (looked_up(store.read_table(spark, stored), None, _persons(spark, tables),
+                      F.min("first_order_date"))
+            .where(F.col("customer_id").isNull())
+            .groupBy(year_month("first_order_date").alias("year_month"))
+            .agg(F.count(F.lit(1)).alias("new_customers_count")))

@@ -1,6 +1,7 @@
 """Streaming jobs end equal to their batch reports, across restarts."""
 
 import pyspark.sql.functions as F
+import pytest
 
 from marketlens.operators import customers_sql, quality_sql, sales_sql
 from marketlens.sources import store
@@ -35,7 +36,8 @@ def test_monthly_revenue_stream_counts_late_copies_once(spark, scratch):
     folder, stored = data_dir("odd"), f"{scratch}/stored"
     feed(spark, folder, "order_items", scratch,
          lambda s, c: jobs.stream_monthly_revenue(spark, s, folder, stored, c))
-    assert_same_rows(store.read_table(spark, stored), sales_sql.MONTHLY_REVENUE, folder)
+    assert_same_rows(jobs.streamed_monthly_revenue(spark, folder, stored),
+                     sales_sql.MONTHLY_REVENUE, folder)
 
 
 def test_orders_by_status_stream(spark, scratch):
@@ -49,8 +51,32 @@ def test_new_customers_stream_moves_persons_back(spark, scratch):
     folder, stored = data_dir("odd"), f"{scratch}/stored"
     feed(spark, folder, "order_headers", scratch,
          lambda s, c: jobs.stream_new_customers_by_month(spark, s, folder, stored, c))
-    assert_same_rows(store.read_table(spark, stored), customers_sql.NEW_CUSTOMERS_BY_MONTH,
-                     folder)
+    assert_same_rows(jobs.streamed_new_customers_by_month(spark, folder, stored),
+                     customers_sql.NEW_CUSTOMERS_BY_MONTH, folder)
+
+
+@pytest.mark.parametrize("job, result, arriving, lookup, sql", [
+    (jobs.stream_monthly_revenue, jobs.streamed_monthly_revenue, "order_items", "order_headers",
+     sales_sql.MONTHLY_REVENUE),
+    (jobs.stream_new_customers_by_month, jobs.streamed_new_customers_by_month, "order_headers",
+     "customers", customers_sql.NEW_CUSTOMERS_BY_MONTH)])
+def test_rows_wait_for_a_lookup_that_arrives_later(spark, scratch, job, result, arriving, lookup, sql):
+    """The lookup table grows from a third to all of its rows between restarts;
+    the last rows come only after the stream has read everything."""
+    folder, tables, stored = data_dir("odd"), f"{scratch}/tables", f"{scratch}/stored"
+    full = read_table_file(spark, table_path(folder, lookup), lookup)
+    part = F.pmod(F.xxhash64(full.columns[0]), F.lit(3))
+    arrivals = iter(range(3))
+
+    def start(source, checkpoint):
+        i = next(arrivals)
+        if i < 2:
+            full.where(part == i).write.mode("append").parquet(f"{tables}/{lookup}.parquet")
+        return job(spark, source, tables, stored, checkpoint)
+
+    feed(spark, folder, arriving, scratch, start)
+    full.where(part == 2).write.mode("append").parquet(f"{tables}/{lookup}.parquet")
+    assert_same_rows(result(spark, tables, stored), sql, folder)
 
 
 def test_replayed_batch_rewrites_the_same_version(spark, scratch):
