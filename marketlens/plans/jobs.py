@@ -38,29 +38,41 @@ def _count(df: DataFrame):
     return df.select(F.count(F.lit(1))).scalar()
 
 
+def bucket_count(table_bytes: int, bucket_bytes: int) -> int:
+    """Buckets for a table of ``table_bytes``; Spark allows 100,000 at most."""
+    return min(100_000, max(1, -(-table_bytes // bucket_bytes)))
+
+
 def load_marketplace_tables(spark: SparkSession, tables: str, output: str | None = None,
                             fmt: str = "parquet", parallel_jobs: int = 4, bucketed: bool = True,
-                            buckets: int | None = None) -> DataFrame:
+                            buckets: int | None = None,
+                            bucket_bytes: int = 128 << 20) -> DataFrame:
     """Read the nine raw tables under their declared schemas and store each as
     a typed table below ``output``; report rows read and rows written.
 
     Rows are written unchanged: repeats and NULLs are kept and nothing is
     deduplicated. rows_written counts the stored table read back. With
-    ``bucketed`` the large tables are stored in ``buckets`` hash buckets
-    (default: the shuffle partition count) of the key most reports join or
-    group on (see :data:`BUCKET_KEYS`), so reports over the stored tables skip
-    those shuffles.
+    ``bucketed`` the large tables are stored in hash buckets of the key most
+    reports join or group on (see :data:`BUCKET_KEYS`), so reports over the
+    stored tables skip those shuffles. Tables with the same key get the same
+    number of ``buckets``; by default, as many as keep the buckets of the
+    largest of them near ``bucket_bytes`` of input.
     """
     output = output or work_path(spark, "typed_tables", unique=True)
     suffix = "parquet" if fmt == "parquet" else fmt
 
-    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    def path(t: str) -> str:
+        return f"{tables.rstrip('/')}/{t}.{suffix}"
+
+    counts = {key: buckets or bucket_count(
+        max(store.stored_bytes(spark, path(t)) for t, k in BUCKET_KEYS.items() if k == key), bucket_bytes)
+        for key in (set(BUCKET_KEYS.values()) if bucketed else ())}
 
     def load(t: str) -> DataFrame:
-        source = read_table_file(spark, f"{tables.rstrip('/')}/{t}.{suffix}", t, fmt)
+        source = read_table_file(spark, path(t), t, fmt)
         key = BUCKET_KEYS.get(t) if bucketed else None
         written = store.replace_table(spark, source, f"{output}/{t}", bucket_by=key,
-                                      buckets=buckets if key else None)
+                                      buckets=counts.get(key))
         return (source.agg(F.count(F.lit(1)).alias("rows_read"))
                 .select(F.lit(t).alias("table_name"), "rows_read",
                         _count(written).alias("rows_written")))

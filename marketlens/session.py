@@ -19,8 +19,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.filterPushdown": "true",
-    # Streaming state (seen item keys) outgrows memory at scale; RocksDB keeps it on local disk with checkpointed
-    # snapshots.
+    # Streaming state (seen item keys) outgrows memory at scale; RocksDB keeps
+    # it on local disk with checkpointed snapshots.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }

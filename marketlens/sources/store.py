@@ -32,6 +32,12 @@ def _fs(spark: SparkSession, root: str):
     return jvm, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Bytes of all files at or below ``path``."""
+    _, fs, place = _fs(spark, path)
+    return fs.getContentSummary(place).getLength()
+
+
 def _folders(spark: SparkSession, root: str, committed_only: bool) -> list[tuple[int, str]]:
     """(version, folder name) pairs below ``root``, in ascending order."""
     jvm, fs, path = _fs(spark, root)

@@ -88,6 +88,15 @@ def test_bucketed_tables_skip_order_shuffles(spark, scratch):
     assert "Exchange hashpartitioning(order_id" not in text
 
 
+def test_buckets_follow_the_size_of_the_tables(spark, scratch):
+    folder = data_dir("sf0.01")
+    largest = max(store.stored_bytes(spark, f"{folder}/{t}.parquet")
+                  for t in ("order_items", "order_headers", "order_payments"))
+    jobs.load_marketplace_tables(spark, folder, scratch, bucket_bytes=largest // 5 + 1).collect()
+    assert {store.bucketing(spark, f"{scratch}/{t}") for t in ("order_items", "order_headers")} == {("order_id", 5)}
+    assert jobs.bucket_count(0, 1 << 27) == 1 and jobs.bucket_count(20 << 40, 128 << 20) == 100_000
+
+
 def test_review_cleanup_fails_when_ids_repeat(spark, scratch, monkeypatch):
     import pytest
     m = load_marketplace(spark, data_dir("odd"))
