@@ -6,7 +6,7 @@
     python -m marketlens stream review_dedup --source /landing/order_reviews \\
         --stored /tables/clean_reviews --checkpoint /checkpoints/review_dedup
 
-Without ``--output`` a report is printed (first rows only).
+Without ``--output`` the first ``--rows`` rows of a report are printed.
 """
 
 from __future__ import annotations
@@ -36,6 +36,7 @@ def main(argv=None) -> None:
     report.add_argument("name", choices=sorted(ALL_REPORTS))
     report.add_argument("--tables", required=True, help="folder with <table>.parquet datasets")
     report.add_argument("--output", help="stored table folder for the result")
+    report.add_argument("--rows", type=int, default=50, help="rows to print without --output")
     publish = sub.add_parser("publish", help="load, clean and publish every report")
     publish.add_argument("--tables", required=True)
     publish.add_argument("--output", required=True)
@@ -57,7 +58,7 @@ def main(argv=None) -> None:
         if args.output:
             print(f"{store.replace_table(spark, df, args.output).count()} rows -> {args.output}")
         else:
-            df.show(50, truncate=False)
+            df.show(args.rows, truncate=False)
     elif args.command == "publish":
         publish_marketplace_reports(spark, args.tables, args.output).show(100, truncate=False)
     else:
