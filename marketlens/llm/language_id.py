@@ -187,9 +187,12 @@ def fit(labelled: DataFrame, key: str = "doc_id", text: str = "text", language:
     counts[of, np.searchsorted(languages, grams["lang"].to_numpy(str))] = grams["n"]
     models = LanguageModels(languages, kneser_ney(codes, counts), np.zeros((len(languages), 2)))
     bits, n = F.col("r.bits"), F.col("r.letters")
+    # A filter on the result would make Spark score each text twice, so texts
+    # without a letter, which have no bits, are left out by the sums.
     moments = (sample.where(calibrates).select(identify(models, F.col("text")).alias("r"))
-               .where("r.letters > 0").groupBy("r.lang_pred")
-               .agg(F.sum(n), F.sum(n * bits), F.sum(n * bits * bits), F.count(F.lit(1))).collect())
+               .groupBy("r.lang_pred")
+               .agg(F.sum(n), F.sum(n * bits), F.sum(n * bits * bits), F.count(bits)).collect())
+    moments = [m for m in moments if m[0] in languages and m[1]]
     for name, total, once, squared, documents in moments:
         mean = once / total
         models.limits[languages.index(name)] = mean, np.sqrt(
