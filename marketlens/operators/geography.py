@@ -32,7 +32,8 @@ def haversine_km(lat1: Column, lng1: Column, lat2: Column, lng2: Column) -> Colu
     p1, p2 = F.radians(lat1), F.radians(lat2)
     dp, dl = p2 - p1, F.radians(lng2) - F.radians(lng1)
     a = F.pow(F.sin(dp / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dl / 2), 2)
-    return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
+    # Rounding can lift a above 1. F.least would turn an unknown place into 1.
+    return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.when(a > 1, 1.0).otherwise(F.sqrt(a)))
 
 
 def order_shipping_distance(spark: SparkSession, tables: "str | Marketplace") -> DataFrame:

@@ -24,9 +24,10 @@ pts AS (
   LEFT JOIN sellers s ON s.seller_id = pairs.seller_id
   LEFT JOIN z sz ON sz.geolocation_zip_code_prefix = s.seller_zip_code_prefix)
 SELECT order_id, seller_id,
-       2 * 6371.0 * asin(least(1.0, sqrt(pow(sin((p2 - p1) / 2), 2)
-                                        + cos(p1) * cos(p2) * pow(sin((l2 - l1) / 2), 2))))
-         AS distance_km,
+       CASE WHEN p1 + p2 + l1 + l2 IS NOT NULL THEN
+         2 * 6371.0 * asin(least(1.0, sqrt(pow(sin((p2 - p1) / 2), 2)
+                                          + cos(p1) * cos(p2) * pow(sin((l2 - l1) / 2), 2))))
+         END AS distance_km,
        freight
 FROM pts"""
 
