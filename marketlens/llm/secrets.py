@@ -10,15 +10,17 @@ text is, so that texts are never shuffled.
 from __future__ import annotations
 
 import dataclasses
+import random
 import re
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm.common import read, sampled, shared
+from marketlens.llm.common import read, sampled, shared, stored
 from marketlens.session import work_path
 
 CANDIDATE = re.compile(r"[A-Za-z0-9_+/\-]{12,}={0,2}")
@@ -34,7 +36,6 @@ ISSUED = ("AKIA", "ASIA", "AIza", "ghp_", "gho_", "ghs_", "github_pat_", "glpat-
 UUID = re.compile(r"[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}", re.I)
 TRIAL_PATH = re.compile(r"test|example|sample|fixture|docs?\b|mock", re.I)
 SETTINGS_PATH = re.compile(r"config|settings|\.env|deploy|prod|secret|credential", re.I)
-FINDING = "start int, end int, features array<double>, label int"
 PLACEHOLDER = "[secret]"
 
 
@@ -67,33 +68,36 @@ def letters(text: str) -> np.ndarray:
     return np.where((codes > 0) & (codes < 27), codes, 0)
 
 
-def candidates(text: str, path: str, statistics: WordStatistics) -> Iterator[dict]:
-    """Candidates with their features, and a label where the context settles it:
+def candidates(text: str) -> Iterator[tuple[int, int, int | None]]:
+    """Start and end of each candidate, and a label where the context settles it:
     1 for values assigned to a credential's name or with an issuer's prefix, 0
     for plain numbers and UUIDs."""
     for match in CANDIDATE.finditer(text):
-        value = match.group()
+        value, start = match.group(), match.start()
         if not value.startswith(ISSUED) and not any(c.isdigit() for c in value):
             continue
-        start, end = match.span()
-        before, after = text[max(0, start - BEFORE):start], text[end:end + BEFORE]
-        near = " ".join(before.split()[-3:]), " ".join(after.split()[:3])
-        kind = np.array([0 if c.isdigit() else 1 if c.islower() else 2 if c.isupper() else 3 for c in value])
-        codes = letters(value)
-        _, counts = np.unique(list(value), return_counts=True)
-        share = counts / len(value)
         label = None
         if value.isdigit() or UUID.fullmatch(value):
             label = 0
-        elif value.startswith(ISSUED) or TO_CREDENTIAL.search(before):
+        elif value.startswith(ISSUED) or TO_CREDENTIAL.search(text[max(0, start - BEFORE):start]):
             label = 1
-        yield {"start": start, "end": end, "label": label, "features": [
-            float(len(value)), *(float((kind == k).mean()) for k in range(4)),
+        yield start, match.end(), label
+
+
+def features(text: str, path: str, start: int, end: int, statistics: WordStatistics) -> list[float]:
+    """What the forest knows of the candidate from ``start`` to ``end``."""
+    value, before, after = text[start:end], text[max(0, start - BEFORE):start], text[end:end + BEFORE]
+    near = " ".join(before.split()[-3:]), " ".join(after.split()[:3])
+    kind = np.array([0 if c.isdigit() else 1 if c.islower() else 2 if c.isupper() else 3 for c in value])
+    codes = letters(value)
+    _, counts = np.unique(list(value), return_counts=True)
+    share = counts / len(value)
+    return [float(len(value)), *(float((kind == k).mean()) for k in range(4)),
             float((kind[1:] != kind[:-1]).mean()), float(statistics.follow[codes[:-1], codes[1:]].mean()),
             statistics.coverage(value), float(-(share * np.log2(share)).sum()),
             float(bool(TRIAL_PATH.search(path))), float(bool(SETTINGS_PATH.search(path))),
             float(bool(CREDENTIAL.search(near[0]))), float(bool(CREDENTIAL.search(near[1]))),
-            float(bool(HARMLESS.search(near[0]))), float(bool(ASSIGNED.search(before)))]}
+            float(bool(HARMLESS.search(near[0]))), float(bool(ASSIGNED.search(before)))]
 
 
 @dataclasses.dataclass
@@ -108,17 +112,22 @@ class Forest:
     share: np.ndarray
 
     @classmethod
-    def trained(cls, findings: DataFrame, trees: int = 40, depth: int = 6) -> Forest:
-        """``findings``: ``features`` and a ``label`` of 0 or 1. With one kind of
-        label only, every candidate gets that label; without any, 0."""
+    def trained(cls, findings: DataFrame, trees: int = 40, depth: int = 6) -> Forest | None:
+        """``findings``: ``features`` and a ``label`` of 0 or 1. Both labels weigh
+        the same, however rare one is. Without secrets no candidate is one; with
+        secrets only, there is nothing to tell them from, and no forest."""
         # Imported here, as workers that only scan have no use for these modules.
         from pyspark.ml.classification import RandomForestClassifier
         from pyspark.ml.functions import array_to_vector
-        kinds = {r["label"] for r in findings.select("label").distinct().collect()}
-        if len(kinds) < 2:
-            return cls(np.array([0]), np.array([-1]), *np.zeros((3, 1), int), np.array([float(1 in kinds)]))
-        model = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=5).fit(
-            findings.select(array_to_vector("features").alias("features"), F.col("label").cast("double").alias("label")))
+        kinds = {r["label"]: r["count"] for r in findings.groupBy("label").count().collect()}
+        if 1 not in kinds:
+            return cls(np.array([0]), np.array([-1]), *np.zeros((3, 1), int), np.array([0.0]))
+        if 0 not in kinds:
+            return None
+        weight = F.when(F.col("label") == 1, max(1.0, kinds[0] / kinds[1])).otherwise(max(1.0, kinds[1] / kinds[0]))
+        model = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=5, weightCol="weight").fit(
+            findings.select(array_to_vector("features").alias("features"), F.col("label").cast("double").alias("label"),
+                            weight.alias("weight")))
         path = work_path(findings.sparkSession, "llm", "forest", unique=True)
         model.save(path)
         # The saved model lists each tree's nodes; their number is bounded by trees x 2^depth.
@@ -146,16 +155,17 @@ class Forest:
 @dataclasses.dataclass
 class SecretScanner:
     statistics: WordStatistics
-    forest: Forest
+    forest: Forest | None  # None: a candidate is a secret where its context settles that
     threshold: float = 0.5
 
     def find(self, text: str | None, path: str | None) -> list[dict]:
-        found = list(candidates(text or "", path or "", self.statistics))
+        found = list(candidates(text or ""))
         if not found:
             return []
-        p = self.forest.probability(np.array([f["features"] for f in found]))
-        return [{"start": f["start"], "end": f["end"], "probability": float(q)}
-                for f, q in zip(found, p) if q >= self.threshold]
+        p = ([float(label == 1) for *_, label in found] if self.forest is None else self.forest.probability(
+            np.array([features(text, path or "", start, end, self.statistics) for start, end, _ in found])))
+        return [{"start": start, "end": end, "probability": float(q)}
+                for (start, end, _), q in zip(found, p) if q >= self.threshold]
 
 
 def word_statistics(texts: DataFrame, text: str = "text", most: int = 5000) -> WordStatistics:
@@ -166,26 +176,40 @@ def word_statistics(texts: DataFrame, text: str = "text", most: int = 5000) -> W
 
 
 def labelled_findings(documents: DataFrame, statistics: WordStatistics, text: str = "text",
-                      path: str = "source") -> DataFrame:
-    """The candidates of ``documents`` whose context settles what they are."""
-
-    @F.pandas_udf(f"array<struct<{FINDING.replace(' ', ': ')}>>".replace(",: ", ", "))
-    def scan(texts: pd.Series, paths: pd.Series) -> pd.Series:
-        return pd.Series([list(candidates(t or "", p or "", statistics)) for t, p in zip(texts, paths)], dtype=object)
-
-    return (documents.select(F.explode(scan(F.col(text), F.col(path).cast("string"))).alias("f"))
-            .select("f.*").where("label is not null"))
+                      path: str = "source", most: int = 10_000) -> DataFrame:
+    """Candidates whose context settles what they are, from all ``documents``:
+    of each label all, or a random draw of about ``most`` if there are more."""
+    known = shared(statistics)
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A task keeps at most ``most`` of each label, each with the same chance.
+        rng, seen, held = random.Random(5), [0, 0], ([], [])
+        for batch in batches:
+            for value, where in zip(*(batch.column(i).to_pylist() for i in range(2))):
+                for start, end, label in candidates(value or ""):
+                    if label is None:
+                        continue
+                    at = seen[label] if seen[label] < most else rng.randrange(seen[label] + 1)
+                    seen[label] += 1
+                    if at < most:
+                        held[label][at:at + 1] = [features(value, where or "", start, end, known.value)]
+        yield pa.RecordBatch.from_pydict({
+            "features": pa.array(held[0] + held[1], pa.list_(pa.float64())),
+            "label": pa.array([0] * len(held[0]) + [1] * len(held[1]), pa.int32())})
+
+    found = stored(documents.select(F.col(text), F.col(path).cast("string"))
+                   .mapInArrow(scan, "features array<double>, label int"), "findings")
+    shares = {r["label"]: min(1.0, most / r["count"]) for r in found.groupBy("label").count().collect()}
+    return found.where(F.rand(5) < F.when(F.col("label") == 1, shares.get(1, 1.0)).otherwise(shares.get(0, 1.0)))
 
 
 def train(documents: DataFrame, findings: DataFrame | None = None, doc_id: str = "doc_id",
-          text: str = "text", path: str = "source", sample_documents: int = 20_000) -> SecretScanner:
+          text: str = "text", path: str = "source", word_documents: int = 4000) -> SecretScanner:
     """A scanner trained on labelled findings: those given, or those that
-    :func:`labelled_findings` draws from about ``sample_documents`` documents.
-    A fifth of that sample gives the common words."""
-    total = documents.count()
-    statistics = word_statistics(sampled(documents, doc_id, sample_documents / 5, total), text)
-    labelled = findings or labelled_findings(sampled(documents, doc_id, sample_documents, total), statistics, text, path)
-    return SecretScanner(statistics, Forest.trained(labelled))
+    :func:`labelled_findings` draws from ``documents``. About ``word_documents``
+    of these give the common words."""
+    statistics = word_statistics(sampled(documents, doc_id, word_documents, documents.count()), text)
+    return SecretScanner(statistics, Forest.trained(findings or labelled_findings(documents, statistics, text, path)))
 
 
 def scan(scanner: SecretScanner, text: Column, path: Column) -> Column:

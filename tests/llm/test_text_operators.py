@@ -165,6 +165,25 @@ def test_secrets_are_redacted_and_numbers_stay(spark, nothing):
     assert secrets.train(nothing).find("password=0123456789abcdef", None) == []
 
 
+def test_rare_secrets_are_learned_from_all_documents(spark):
+    """One credential in 60,000 documents; it is made up for the test."""
+    key = "ghp_0a1B2c3D4e5F6g7H8i9J0k1L2m3N4o5P6q7R"
+    text = F.when(F.col("id") == 31, f"some words {key} and more").otherwise(
+        F.concat(F.lit("order "), (F.col("id") + 10**14).cast("string"), F.lit(" was sent")))
+    data = spark.range(60_000).select(F.col("id").alias("doc_id"), text.alias("text"), F.lit("src").alias("source"))
+    scanner = secrets.train(data)
+    assert [(f["start"], f["end"]) for f in scanner.find(f"some words {key} and more", "src")] == [(11, 11 + len(key))]
+    assert scanner.find("order 100000000000777 was sent", "src") == []
+
+
+def test_secrets_alone_do_not_condemn_every_candidate(spark):
+    """The credentials are made up for the test."""
+    rows = [(i, f"password=k3y{i:013x}", "src") for i in range(20)]
+    scanner = secrets.train(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert len(scanner.find(rows[3][1], "src")) == 1
+    assert scanner.find("see chapter-12-of-the-book", "src") == []
+
+
 TEXTS = ["", " ", "a  b", "x \n\n y", "It's 12,345 óñ 汉字 😀!", "▁ mark", "end ", "<|endoftext|> a", "tab\t z"]
 
 
