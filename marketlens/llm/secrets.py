@@ -1,15 +1,18 @@
 """Finding credentials in text, with a random forest against false alarms.
 
-Candidates are long runs of key-like characters with a digit or an issuer's prefix. The forest judges
-each by its length, how its characters follow each other, how much of it
-ordinary words cover, the document's path and the words around it. It is
-trained by Spark on labelled findings; its trees are then evaluated where the
-text is, so that texts are never shuffled.
+Candidates are long runs of key-like characters, and whatever is assigned to a
+credential's name. The forest judges each by its length, how its characters
+follow each other, how much of it ordinary words cover, the document's path and
+the words around it. It is trained by Spark on labelled findings; its trees are
+then evaluated where the text is, so that texts are never shuffled.
 """
 
 from __future__ import annotations
 
 import dataclasses
+import functools
+import math
+import operator
 import random
 import re
 from collections.abc import Iterator
@@ -30,6 +33,18 @@ HARMLESS = re.compile(r"commit|sha\d*|md5|checksum|hash|uuid|guid|version|order|
 ASSIGNED = re.compile(r"""[=:]\s*["'`]?$""")
 TO_CREDENTIAL = re.compile(
     r"""(pass(word|wd|phrase)?|pwd|secret|token|api[_-]?key|access[_-]?key|auth)\w*["']?\s*[=:]\s*["'`]?$""", re.I)
+#: A credential's name right before its value is assigned. Names such as
+#: token_count or secretary hold no credential.
+NAME = re.compile(
+    r"""(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|(?:api|access|private)[_-]?key|auth)(?:[_-]?key)?(?![a-z])"""
+    r"""(?!\w*(?:count|length|limit|size|type|name|url|path|file|expir))\w*["']?\s*$""", re.I)
+#: The whole value: in quotes, or up to white space or the next assignment.
+VALUE = re.compile(r"""\s*(?:"([^"\n]+)"|'([^'\n]+)'|`([^`\n]+)`|((?:(?![;&,]\w+=)[^\s])+))""")
+CLOSING = ".,;:)]}>\"'`"  # after a value without quotes these belong to the text
+#: Values that only say where the credential comes from, or stand for one.
+REFERENCE = re.compile(r"""\$\{.*|\$\(.*|\$[A-Z_]+|<.*|\{\{.*|[*.xX]+|[A-Za-z_][\w.]*[(\[].*""")
+#: Runs written as words are: one case but for first letters, no digits.
+WORDED = re.compile(r"[/_\-]*([A-Z]?[a-z]+|[A-Z]+)([/_\-]+([A-Z]?[a-z]+|[A-Z]+))*[/_\-]*|[/_+=\-]+")
 #: First characters of keys that well-known services issue.
 ISSUED = ("AKIA", "ASIA", "AIza", "ghp_", "gho_", "ghs_", "github_pat_", "glpat-", "xoxb-", "xoxp-",
           "sk_live_", "rk_live_", "eyJ")
@@ -53,9 +68,15 @@ class WordStatistics:
             np.add.at(pairs, (codes[:-1], codes[1:]), n)
         return cls(frozenset(counts), np.log(pairs / pairs.sum(axis=1, keepdims=True)))
 
+    @functools.cached_property
+    def follow_rows(self) -> list[list[float]]:
+        return self.follow.tolist()
+
     def coverage(self, value: str) -> float:
         """Share of the characters that lie in a common word of four letters or more."""
         low, at, covered = value.lower(), 0, 0
+        if low in self.words:
+            return 1.0
         while at < len(low):
             size = next((k for k in range(12, 3, -1) if low[at:at + k] in self.words and at + k <= len(low)), 0)
             covered += size
@@ -63,24 +84,50 @@ class WordStatistics:
         return covered / len(low)
 
 
+#: From the byte of a lower-case letter to its number from 1 to 26, else 0.
+CODES = bytes(b - 96 if 96 < b < 123 else 0 for b in range(256))
+
+
 def letters(text: str) -> np.ndarray:
-    codes = np.frombuffer(text.lower().encode("ascii", "replace"), np.uint8).astype(int) - 96
-    return np.where((codes > 0) & (codes < 27), codes, 0)
+    return np.frombuffer(text.lower().encode("ascii", "replace").translate(CODES), np.uint8)
 
 
-def candidates(text: str) -> Iterator[tuple[int, int, int | None]]:
+def candidates(text: str, words: frozenset[str]) -> Iterator[tuple[int, int, int | None]]:
     """Start and end of each candidate, and a label where the context settles it:
     1 for values assigned to a credential's name or with an issuer's prefix, 0
-    for plain numbers and UUIDs."""
+    for plain numbers, UUIDs, runs written as words, and assigned values that are
+    one of the common ``words`` or refer to a value elsewhere.
+
+    A key-like run may lie inside an assigned value; both are candidates then."""
+    assigned = set()
+    last = 0
+    for sign in re.finditer("[=:]", text):
+        at = sign.start()
+        match = at >= last and NAME.search(text, max(0, at - BEFORE), at) and VALUE.match(text, at + 1)
+        if not match:
+            continue
+        start, last = match.span(match.lastindex)
+        end = last
+        if match.lastindex == 4:
+            end = start + len(text[start:end].rstrip(CLOSING))
+        if end > start:
+            value = text[start:end]
+            assigned.add((start, end))
+            yield start, end, int(value.lower() not in words and not REFERENCE.fullmatch(value)
+                                  and not UUID.fullmatch(value))
     for match in CANDIDATE.finditer(text):
-        value, start = match.group(), match.start()
-        if not value.startswith(ISSUED) and not any(c.isdigit() for c in value):
+        if match.span() in assigned:
             continue
+        value, start = match.group(), match.start()
         label = None
-        if value.isdigit() or UUID.fullmatch(value):
-            label = 0
-        elif value.startswith(ISSUED) or TO_CREDENTIAL.search(text[max(0, start - BEFORE):start]):
+        if value.startswith(ISSUED):
             label = 1
+        elif value.isdigit() or UUID.fullmatch(value):
+            label = 0
+        elif TO_CREDENTIAL.search(text[max(0, start - BEFORE):start]):
+            label = None if WORDED.fullmatch(value) else 1
+        elif WORDED.fullmatch(value):
+            label = 0
         yield start, match.end(), label
 
 
@@ -88,16 +135,19 @@ def features(text: str, path: str, start: int, end: int, statistics: WordStatist
     """What the forest knows of the candidate from ``start`` to ``end``."""
     value, before, after = text[start:end], text[max(0, start - BEFORE):start], text[end:end + BEFORE]
     near = " ".join(before.split()[-3:]), " ".join(after.split()[:3])
-    kind = np.array([0 if c.isdigit() else 1 if c.islower() else 2 if c.isupper() else 3 for c in value])
-    codes = letters(value)
-    _, counts = np.unique(list(value), return_counts=True)
-    share = counts / len(value)
-    return [float(len(value)), *(float((kind == k).mean()) for k in range(4)),
-            float((kind[1:] != kind[:-1]).mean()), float(statistics.follow[codes[:-1], codes[1:]].mean()),
-            statistics.coverage(value), float(-(share * np.log2(share)).sum()),
+    # Plain Python, as arrays cost more than they save on so few characters.
+    kind = [0 if c.isdigit() else 1 if c.islower() else 2 if c.isupper() else 3 for c in value]
+    size, follow = len(value), statistics.follow_rows
+    codes = value.lower().encode("ascii", "replace").translate(CODES)
+    pairs = max(1, size - 1)
+    return [float(size), *(kind.count(k) / size for k in range(4)),
+            sum(map(operator.ne, kind, kind[1:])) / pairs,
+            sum([follow[a][b] for a, b in zip(codes, codes[1:])]) / pairs, statistics.coverage(value),
+            -sum([n / size * math.log2(n / size) for n in map(value.count, set(value))]),
             float(bool(TRIAL_PATH.search(path))), float(bool(SETTINGS_PATH.search(path))),
             float(bool(CREDENTIAL.search(near[0]))), float(bool(CREDENTIAL.search(near[1]))),
-            float(bool(HARMLESS.search(near[0]))), float(bool(ASSIGNED.search(before)))]
+            float(bool(HARMLESS.search(near[0]))), float(bool(ASSIGNED.search(before))),
+            float(bool(TO_CREDENTIAL.search(before))), float(bool(REFERENCE.fullmatch(value)))]
 
 
 @dataclasses.dataclass
@@ -159,13 +209,21 @@ class SecretScanner:
     threshold: float = 0.5
 
     def find(self, text: str | None, path: str | None) -> list[dict]:
-        found = list(candidates(text or ""))
+        found = sorted(candidates(text or "", self.statistics.words), key=lambda f: f[:2])
         if not found:
             return []
         p = ([float(label == 1) for *_, label in found] if self.forest is None else self.forest.probability(
             np.array([features(text, path or "", start, end, self.statistics) for start, end, _ in found])))
-        return [{"start": start, "end": end, "probability": float(q)}
-                for (start, end, _), q in zip(found, p) if q >= self.threshold]
+        secrets: list[dict] = []
+        for (start, end, _), q in zip(found, p):
+            if q < self.threshold:
+                continue
+            if secrets and start < secrets[-1]["end"]:  # one inside or across the other
+                secrets[-1]["end"] = max(end, secrets[-1]["end"])
+                secrets[-1]["probability"] = max(float(q), secrets[-1]["probability"])
+            else:
+                secrets.append({"start": start, "end": end, "probability": float(q)})
+        return secrets
 
 
 def word_statistics(texts: DataFrame, text: str = "text", most: int = 5000) -> WordStatistics:
@@ -186,7 +244,7 @@ def labelled_findings(documents: DataFrame, statistics: WordStatistics, text: st
         rng, seen, held = random.Random(5), [0, 0], ([], [])
         for batch in batches:
             for value, where in zip(*(batch.column(i).to_pylist() for i in range(2))):
-                for start, end, label in candidates(value or ""):
+                for start, end, label in candidates(value or "", known.value.words):
                     if label is None:
                         continue
                     at = seen[label] if seen[label] < most else rng.randrange(seen[label] + 1)

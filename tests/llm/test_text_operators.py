@@ -184,6 +184,28 @@ def test_secrets_alone_do_not_condemn_every_candidate(spark):
     assert scanner.find("see chapter-12-of-the-book", "src") == []
 
 
+def test_assigned_values_of_any_form_are_secrets(spark):
+    """All credentials are made up for the test."""
+    rng = random.Random(4)
+    signs = "abcdefghijkmnpqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ23456789!@#$%^*"
+    rows = []
+    for i in range(400):
+        value = "".join(rng.choices(signs if i % 4 else signs[:48], k=rng.randint(6, 20)))
+        given = (f"password={value}" if i % 2 else f"password=${{{prose(rng, 'aa', 1).upper()}}}" if i % 4
+                 else "the password: required for")
+        rows.append((i, f"{prose(rng, 'aa', 12)} {given} {prose(rng, 'aa', 12)}", "src"))
+    scanner = secrets.train(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+
+    def found(text):
+        return [text[f["start"]:f["end"]] for f in scanner.find(text, "src")]
+
+    for value in ("QwhRtbKpLmZxVnSd", "hU7!kq", "aB3$xY9@kL#mN2!pQ", "zK#9,wv;T!q&8rB"):
+        assert found(f"thohat password={value} wering") == [value]
+        assert found(f'thohat "password": "{value}", wering') == [value]
+    assert found("the password: required for thohatwering") == found("tokens: 128, secretary: Ann") == []
+    assert found("inghatwertho-thohatwering") == found("token=${TOKEN}") == []
+
+
 TEXTS = ["", " ", "a  b", "x \n\n y", "It's 12,345 óñ 汉字 😀!", "▁ mark", "end ", "<|endoftext|> a", "tab\t z"]
 
 
