@@ -111,6 +111,14 @@ def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
     Shards of more than ``shard_rows`` distinct fingerprints are cut into tiles
     that meet in pairs, so that no tree grows with the corpus.
     """
+    return (_groups(documents, doc_id, text, shingle, radius, shard_rows, task_rows)
+            .select("doc_id", "fingerprint", "component_id"))
+
+
+def _groups(documents: DataFrame, doc_id: str, text: str, shingle: int, radius: int,
+            shard_rows: int = 8192, task_rows: int = 100_000) -> DataFrame:
+    """The columns of :func:`near_duplicates`, and ``first``: whether the row has
+    its group's smallest id and, of the fingerprints with this id, the smallest."""
     parts = radius + 1
     width = -(-64 // parts)
     rows = stored(documents.select(F.col(doc_id).alias("doc_id"),
@@ -143,9 +151,11 @@ def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
     stars = components(found)
     grouped = (prints.join(stars, prints["print"] == stars["node"], "left")
                .select("print", "first_id", F.coalesce("component", "print").alias("component")))
-    smallest = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    return (rows.join(grouped.join(smallest, "component").select("print", "component_id"), "print")
-            .select("doc_id", F.col("print").alias("fingerprint"), "component_id"))
+    smallest = grouped.groupBy("component").agg(
+        F.min(F.when(F.col("first_id").isNotNull(), F.struct("first_id", "print"))).alias("least"))
+    return (rows.join(grouped.join(smallest, "component").select("print", "least"), "print")
+            .select("doc_id", F.col("print").alias("fingerprint"), F.col("least.first_id").alias("component_id"),
+                    ((F.col("doc_id") == F.col("least.first_id")) & (F.col("print") == F.col("least.print"))).alias("first")))
 
 
 def keep_one(documents: DataFrame, shingle: int = 3, radius: int = 3, doc_id: str = "doc_id",
@@ -153,18 +163,22 @@ def keep_one(documents: DataFrame, shingle: int = 3, radius: int = 3, doc_id: st
     """The documents without near duplicates: of each group the smallest id stays.
 
     Rows with the same id and fingerprint are one document, of which one row
-    stays. Rows without an id cannot be told apart and all stay.
+    stays; other texts with the same id are documents of their own. Rows without
+    an id cannot be told apart and all stay.
     """
-    found = stored(near_duplicates(documents, doc_id, text, shingle, radius)
+    found = stored(_groups(documents, doc_id, text, shingle, radius)
                    .where("doc_id is not null"), "simhash-groups")
-    ids = found.groupBy("doc_id").agg(F.min("component_id").alias("least"), F.count(F.lit(1)).alias("rows"))
+    ids = found.groupBy("doc_id").agg(F.max("first").alias("stays"), F.count(F.lit(1)).alias("rows"))
     # Few documents go and fewer ids repeat, so that mostly no text is shuffled.
-    gone = stored(ids.where("least <> doc_id").select(F.col("doc_id").alias(doc_id)), "simhash-dropped")
-    again = stored(ids.where("least = doc_id and rows > 1").select(F.col("doc_id").alias(doc_id)), "simhash-repeated")
+    gone = stored(ids.where("not stays").select(F.col("doc_id").alias(doc_id)), "simhash-dropped")
+    again = stored(ids.where("stays and rows > 1").select(F.col("doc_id").alias(doc_id)), "simhash-repeated")
     kept = documents.join(gone, doc_id, "left_anti").select(*documents.columns)
     if again.isEmpty():
         return kept
-    once = kept.join(again, doc_id, "left_semi").dropDuplicates([doc_id])
+    chosen = found.where("first").select(F.col("doc_id").alias(doc_id), F.col("fingerprint").alias("_print"))
+    once = (kept.join(again, doc_id, "left_semi").withColumn("_print", fingerprints(F.col(text), shingle))
+            .join(chosen.join(again, doc_id, "left_semi"), [doc_id, "_print"], "left_semi")
+            .dropDuplicates([doc_id, "_print"]).select(*documents.columns))
     return kept.join(again, doc_id, "left_anti").unionByName(once).select(*documents.columns)
 
 

@@ -118,6 +118,14 @@ def test_near_duplicates_match_all_pairs(documents, nothing):
     assert simhash.keep_one(nothing).count() == 0
 
 
+def test_texts_that_share_an_id_are_judged_on_their_own(spark):
+    rng = random.Random(8)
+    a, b, c = (prose(rng, "aa", 40) for _ in range(3))
+    rows = [(1, a), (2, a), (2, b), (2, b), (3, c), (3, b), (4, c), (None, a)]
+    kept = simhash.keep_one(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, a), (2, b), (3, c), (None, a)], key=str)
+
+
 def test_fingerprint_of_short_texts():
     assert simhash.fingerprint(None) == simhash.fingerprint(" \n") == 0
     assert simhash.fingerprint("Two Words") == simhash.xxhash.xxh64_intdigest(b"two words", 42)
