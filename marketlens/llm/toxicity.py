@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm.common import read, sampled, shared, slices
+from marketlens.llm.common import read, shared, slices
 
 WORD = re.compile(r"[^\W\d_]+")
 FEATURES = 1 << 18
@@ -148,15 +148,28 @@ def telling_forms(words: list[set[str]], toxic: np.ndarray) -> set[str]:
     return found
 
 
+def drawn(labelled: DataFrame, toxic: str, key: str, most: int) -> DataFrame:
+    """All rows if they are at most ``most``. Else about an eighth of ``most`` are
+    toxic ones and the rest others, or all of a label that has fewer. The hash of
+    ``key`` chooses, so that drawing again changes nothing."""
+    sizes = {int(r[toxic]): r["count"] for r in labelled.groupBy(toxic).count().collect()}
+    if sum(sizes.values()) <= most:
+        return labelled
+    # Words must stand out against many other documents, so toxic ones get the smaller part.
+    shares = [min(1.0, most * part / sizes.get(label, 1)) for label, part in ((0, 7 / 8), (1, 1 / 8))]
+    at = F.pmod(F.xxhash64(key, F.lit(7)), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    return labelled.where(at < F.when(F.col(toxic) == 1, shares[1]).otherwise(shares[0]))
+
+
 def fit(labelled: DataFrame, text: str = "text", toxic: str = "toxic", key: str = "doc_id",
         sample_documents: int = 8000, steps: int = 60) -> ToxicityModel | None:
     """A model from documents labelled 0 or 1; None without labels of both kinds.
 
-    Fitted on about ``sample_documents`` documents chosen by the hash of
-    ``key``, which is all that the driver holds.
+    Fitted on the about ``sample_documents`` documents that :func:`drawn`
+    chooses, which is all that the driver holds.
     """
     rows = labelled.where(F.col(toxic).isNotNull() & F.col(text).isNotNull())
-    sample = rows.select(text, toxic).toArrow().to_pydict()
+    sample = drawn(rows, toxic, key, sample_documents).select(text, toxic).toArrow().to_pydict()
     texts, labels = sample[text], np.array(sample[toxic], float)
     if len(set(labels)) < 2:
         return None
@@ -222,8 +235,8 @@ def document_toxicity(spark: SparkSession, tables: str, sample_documents: int =
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
     labels = read(spark, tables, "labels").select("doc_id", "toxic").where(~held_out & F.col("toxic").isNotNull())
     # The sampled labels have a bounded number, so that the texts need no shuffle.
-    few = sampled(labels, "doc_id", sample_documents, labels.count())
-    model = fit(documents.join(F.broadcast(few), "doc_id"))
+    few = drawn(labels, "toxic", "doc_id", sample_documents)
+    model = fit(documents.join(F.broadcast(few), "doc_id"), sample_documents=sample_documents)
     scored = (documents.select("doc_id", held_out.alias("held_out"), assess(model, F.col("text")).alias("r"))
               if model else documents.select("doc_id", held_out.alias("held_out"), F.struct(
                   F.lit(0.0).alias("score"), F.lit(0).cast("long").alias("toxic_words")).alias("r")))

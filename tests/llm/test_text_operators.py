@@ -149,6 +149,19 @@ def test_toxic_words_are_found_in_held_out_texts(spark):
     assert toxicity.fit(data.where("toxic = 0")) is None
 
 
+def test_rare_toxic_labels_are_all_used(spark, scratch):
+    """The insult is made up for the test."""
+    rng = random.Random(6)
+    rows = [(i, prose(rng, "aa", 12) + (" grumblord " if i % 200 == 0 else " ") + prose(rng, "aa", 12),
+             int(i % 200 == 0)) for i in range(12_000)]
+    data = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    data.select("doc_id", "text").write.parquet(f"{scratch}/documents.parquet")
+    data.select("doc_id", "toxic").write.parquet(f"{scratch}/labels.parquet")
+    found = toxicity.document_toxicity(spark, scratch, sample_documents=480).where("predicted = 1").collect()
+    assert sorted(r["doc_id"] for r in found) == list(range(0, 12_000, 200))
+    assert toxicity.drawn(data, "toxic", "doc_id", 480).count() < 600
+
+
 def test_marginals_match_enumeration():
     scores, follow = np.array([0.3, -1.0, 2.0]), np.array([[0.5, -0.2], [0.1, 0.7]])
     weight = {}
