@@ -159,26 +159,25 @@ def fit(labelled: DataFrame, key: str = "doc_id", text: str = "text", language:
 
     The models are fitted on documents with about ``sample_chars`` characters
     per language, chosen by the hash of ``key``; this bounds their size. A
-    quarter of these calibrates the rejection and is not counted.
+    quarter of these calibrates the rejection and is not counted. The first
+    document by that hash always counts, so that no language is left out.
     """
     small_batches(labelled.sparkSession)
     rows = labelled.select(F.col(key).alias("key"), F.col(text).alias("text"),
                            F.col(language).alias("lang")).where("text is not null and lang is not null")
-    sizes = {r["lang"]: r["n"] for r in
-             rows.groupBy("lang").agg(F.sum(F.length("text")).alias("n")).collect() if r["n"]}
+    draw = F.pmod(F.xxhash64("key", F.lit(7)), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    sizes = [r for r in rows.groupBy("lang").agg(
+        F.sum(F.length("text")).alias("n"),
+        F.min(F.when(F.col("text").rlike(r"\p{L}"), draw)).alias("first")).collect() if r["first"] is not None]
     if not sizes:
         return None
-    rates = F.create_map(*[F.lit(x) for name, n in sizes.items()
-                           for x in (name, min(1.0, sample_chars / n))])
-    draw = F.pmod(F.xxhash64("key", F.lit(7)), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    sample = rows.where(draw < rates[F.col("lang")])
-    calibrates = F.pmod(F.xxhash64("key", F.lit(11)), F.lit(4)) == 0
+    rates = F.create_map(*[F.lit(x) for r in sizes for x in (r["lang"], min(1.0, sample_chars / r["n"]))])
+    first = draw <= F.create_map(*[F.lit(x) for r in sizes for x in (r["lang"], r["first"])])[F.col("lang")]
+    sample = rows.where((draw < rates[F.col("lang")]) | first)
+    calibrates = (F.pmod(F.xxhash64("key", F.lit(11)), F.lit(4)) == 0) & ~first
     grams = (sample.where(~calibrates).select("text", "lang")
              .mapInArrow(_counted, "lang string, gram long, n long")
              .groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow().to_pandas())
-    if grams.empty:  # too few documents to set any aside
-        grams = (sample.select("text", "lang").mapInArrow(_counted, "lang string, gram long, n long")
-                 .groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow().to_pandas())
     if grams.empty:
         return None
     languages = sorted(grams["lang"].unique())

@@ -49,6 +49,13 @@ def test_languages_of_held_out_texts(documents, nothing):
     assert language_id.fit(nothing) is None
 
 
+def test_languages_of_one_document_have_a_model(spark):
+    rows = [(i, prose(random.Random(i), "aa", 30), f"l{i}") for i in range(12)]
+    data = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert language_id.fit(data).languages == sorted(lang for *_, lang in rows)
+    assert len(language_id.fit(data, sample_chars=1).languages) == 12
+
+
 def test_kneser_ney_probabilities_sum_to_one():
     grams = np.concatenate([language_id.ngrams(t) for t in ("abab abba", "baba ab")])
     codes, counts = np.unique(grams, return_counts=True)
