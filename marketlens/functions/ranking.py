@@ -133,3 +133,38 @@ def previous_in_group(df: DataFrame, keys: Sequence[str], order: Sequence[str],
         rows[k].eqNullSafe(before[f"_b_{i}"]) for i, k in enumerate(keys)]
     return (rows.join(before, same_group, "left")
             .select(*[rows[c] for c in df.columns], before[out]))
+
+
+def quantile_cuts(df: DataFrame, value: str, parts: int) -> list:
+    """For k = 1 to ``parts`` - 1 the smallest ``value`` with at least k / ``parts`` of all
+    rows strictly below it, None if there is none. NULL is below every value.
+
+    Rows are counted per distinct value first. The values are range partitioned
+    and counted up inside each partition, and the rows of the partitions before
+    are added, so that no task sees more than its range.
+    """
+    counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
+    ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = _written(counts.repartitionByRange(ranges, F.col(value).asc_nulls_first())
+                      .withColumn("_part", F.spark_partition_id()))
+
+    def before(window):
+        return F.coalesce(F.sum("_n").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    # One row per range partition.
+    earlier = (ranged.groupBy("_part").agg(F.sum("_n").alias("_n"))
+               .select("_part", before(Window.orderBy("_part")).alias("_earlier")))
+    inside = Window.partitionBy("_part").orderBy(F.col(value).asc_nulls_first())
+    below = ranged.join(F.broadcast(earlier), "_part").withColumn("_below", F.col("_earlier") + before(inside))
+    total = ranged.agg(F.coalesce(F.sum("_n"), F.lit(0))).first()[0]
+    return list(below.agg(*[F.min(F.when(F.col("_below") * parts >= k * total, F.col(value)))
+                            for k in range(1, parts)]).first())
+
+
+def quantile_score(df: DataFrame, value: str, parts: int = 5) -> Column:
+    """1 plus the whole part of ``parts`` * b / n, where b of the n rows of ``df`` have a
+    strictly smaller ``value``: from 1 to ``parts``, equal values alike, NULL lowest."""
+    kind = df.schema[value].dataType
+    reached = [F.coalesce((F.col(value) >= F.lit(str(cut)).cast(kind)).cast("int"), F.lit(0))
+               for cut in quantile_cuts(df, value, parts) if cut is not None]
+    return sum(reached, F.lit(1))

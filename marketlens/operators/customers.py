@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from marketlens.functions.columns import (MICROS_PER_DAY, elapsed_micros, revenue_sum,
                                           year_month)
 from marketlens.functions.ranking import (dense_rank_desc, first_per_group, previous_in_group,
-                                          top_k)
+                                          quantile_score, top_k)
 from marketlens.plans.facts import (distinct_lines, first_order_times, order_persons,
                                     person_revenue, translated_products)
+from marketlens.session import work_path
+from marketlens.sources import store
 from marketlens.sources.tables import Marketplace, marketplace
 
 
@@ -195,3 +197,22 @@ def repeat_purchase_interval(spark: SparkSession, tables: "str | Marketplace",
             .select("acquisition_month", "repeat_orders", "repeat_persons", "mean_days",
                     F.col("q")[0].alias("p50_days"), F.col("q")[1].alias("p90_days"))
             .orderBy("acquisition_month"))
+
+
+def customer_rfm_scores(spark: SparkSession, tables: "str | Marketplace", output: str | None = None) -> DataFrame:
+    """How recently, how often and for how much every person bought.
+
+    ``recency_score`` rates the latest purchase and ``spending_score`` the revenue
+    of all orders from 1 to 5 against all persons: 5 means that at least four
+    fifths have a strictly smaller value. Equal values share a score, and unknown
+    spending is below any other. The values behind the scores are stored at
+    ``output``, one row per person.
+    """
+    m = marketplace(spark, tables)
+    bought = order_persons(m).groupBy("customer_unique_id").agg(
+        F.max("order_purchase_timestamp").alias("latest_purchase"), F.count("order_id").alias("total_orders"))
+    persons = store.replace_table(spark, bought.join(person_revenue(m), "customer_unique_id", "left"),
+                                  output or work_path(spark, "rfm_values", unique=True))
+    return persons.select("customer_unique_id", quantile_score(persons, "latest_purchase").alias("recency_score"),
+                          loyalty_tier(F.col("total_orders")).alias("loyalty_tier"),
+                          quantile_score(persons, "revenue").alias("spending_score"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.columns import elapsed_micros, ratio, year_month, MICROS_PER_HOUR
 from marketlens.functions.ranking import dense_rank_desc, top_k
+from marketlens.functions.text import words
 from marketlens.plans.facts import (clean_reviews, deduplicated_reviews, distinct_lines,
                                     line_review_sums, translated_products)
 from marketlens.sources.tables import Marketplace, marketplace
@@ -260,3 +261,19 @@ def review_rate_by_lateness(spark: SparkSession, tables: "str | Marketplace") ->
                     "late_orders", "late_reviewed",
                     ratio("late_reviewed", "late_orders").alias("late_review_rate"))
             .orderBy(F.col("year_month").asc_nulls_last()))
+
+
+def review_word_scores(spark: SparkSession, tables: "str | Marketplace") -> DataFrame:
+    """Every word of review titles and messages, the cleaned reviews that use it and
+    their mean score.
+
+    A word is a run of letters; case and accents are ignored, so 'Não' and 'nao'
+    are one. A review counts once per word, and no word is left out. The counts
+    are combined before the shuffle, which so carries each task's vocabulary.
+    """
+    m = marketplace(spark, tables)
+    reviews = m.clean_reviews if m.clean_reviews is not None else deduplicated_reviews(m.order_reviews)
+    used = F.array_distinct(F.concat(*[F.coalesce(words(c), F.array().cast("array<string>"))
+                                       for c in ("review_comment_title", "review_comment_message")]))
+    return (reviews.select(F.explode(used).alias("word"), "review_score").groupBy("word")
+            .agg(F.count(F.lit(1)).alias("reviews"), F.avg("review_score").alias("avg_review_score")))

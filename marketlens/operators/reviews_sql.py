@@ -130,3 +130,9 @@ SELECT year_month,
        CAST(count(*) FILTER (WHERE late AND reviewed) AS DOUBLE)
          / nullif(count(*) FILTER (WHERE late), 0) AS late_review_rate
 FROM d GROUP BY 1"""
+
+REVIEW_WORD_SCORES = f"""
+WITH {CLEAN_REVIEWS},
+used AS (SELECT review_score, unnest(list_distinct(regexp_extract_all(
+           strip_accents(lower(concat_ws(' ', review_comment_title, review_comment_message))), '\\pL+'))) AS word FROM r)
+SELECT word, count(*) AS reviews, avg(review_score) AS avg_review_score FROM used GROUP BY 1"""
