@@ -24,7 +24,7 @@ STREAMS = {
     "review_dedup": (streams.stream_review_dedup, False),
     "monthly_revenue": (streams.stream_monthly_revenue, True),
     "orders_by_status": (streams.stream_orders_by_status, False),
-    "new_customers_by_month": (streams.stream_new_customers_by_month, True),
+    "new_customers_by_month": (streams.stream_new_customers_by_month, False),
 }
 
 

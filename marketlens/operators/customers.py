@@ -6,13 +6,13 @@ so one person may own many ``customer_id`` values.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.columns import (MICROS_PER_DAY, elapsed_micros, revenue_sum,
                                           year_month)
 from marketlens.functions.ranking import (dense_rank_desc, first_per_group, previous_in_group,
-                                          quantile_score, top_k)
+                                          quantile_score, top_k, top_per_group)
 from marketlens.plans.facts import (distinct_lines, first_order_times, order_persons,
                                     person_revenue, translated_products)
 from marketlens.session import work_path
@@ -119,21 +119,18 @@ def customer_retention(spark: SparkSession, tables: "str | Marketplace",
     """Persons with an order, and the percentage whose second order came within
     ``days`` days of the first (inclusive), rounded half away from zero.
 
-    Only each person's first two orders are kept; the row-number filter lets
-    Spark limit every person to two rows per task before the shuffle, so a
-    very large buyer does not inflate it. Persons with one order stay in the
-    denominator.
+    A person's two earliest orders tell: they are enough, and Spark keeps no
+    more than two rows per person and task before the shuffle, so a very large
+    buyer does not inflate it. Persons with one order stay in the denominator.
     """
     m = marketplace(spark, tables)
-    w = Window.partitionBy("customer_unique_id").orderBy("order_purchase_timestamp")
-    firsts = (order_persons(m).select("customer_unique_id", "order_purchase_timestamp")
-              .withColumn("rn", F.row_number().over(w)).where(F.col("rn") <= 2)
-              .groupBy("customer_unique_id")
-              .agg(F.min(F.when(F.col("rn") == 1, F.col("order_purchase_timestamp"))).alias("first"),
-                   F.min(F.when(F.col("rn") == 2, F.col("order_purchase_timestamp"))).alias("second")))
-    window_end = F.col("first") + F.make_dt_interval(F.lit(days))
-    summary = firsts.agg(F.count(F.lit(1)).alias("total"),
-                         F.count_if(F.col("second") <= window_end).alias("retained"))
+    bought = F.col("order_purchase_timestamp")
+    earliest = top_per_group(order_persons(m).select("customer_unique_id", bought), ["customer_unique_id"], 2,
+                             [bought], "nth")
+    persons = earliest.groupBy("customer_unique_id").agg(
+        F.count(F.lit(1)).alias("orders"), (F.max(bought) - F.min(bought)).alias("apart"))
+    soon = (F.col("orders") == 2) & (F.col("apart") <= F.make_dt_interval(F.lit(days)))
+    summary = persons.agg(F.count(F.lit(1)).alias("total"), F.count_if(soon).alias("retained"))
     # Half-up rounding of 100 * retained / total to 2 places, in exact integers.
     hundredths = F.when(F.col("total") > 0,
                         F.expr("(20000 * retained + total) div (2 * total)"))

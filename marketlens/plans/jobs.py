@@ -20,7 +20,7 @@ from pyspark.sql.types import StringType
 from marketlens.plans.catalog import PUBLISHED_REPORTS
 from marketlens.plans.facts import REVIEW_COLUMNS, deduplicated_reviews, upsert_reviews
 from marketlens.session import work_path
-from marketlens.sources import store
+from marketlens.sources import segments, store
 from marketlens.sources.schemas import SCHEMAS, TABLES
 from marketlens.sources.staging import stage_raw_reviews
 from marketlens.sources.tables import Marketplace, read_table_file, table_path
@@ -124,15 +124,21 @@ def review_cleanup(spark: SparkSession, tables: "str | Marketplace",
 
 
 def merge_review_batch(spark: SparkSession, stored: str, batch: DataFrame) -> DataFrame:
-    """Upsert a batch of raw reviews into the stored clean review table.
+    """Merge a batch of raw reviews into the stored clean review table.
 
     An incoming row replaces a stored one only if it wins under the cleaning
     rule (earliest creation, then answer time, NULLs last, then the smallest
-    order_id, score, title, message). Merging a batch again, or after a stop,
-    changes nothing, because the rule picks the same winner from the same rows.
+    order_id, score, title, message). The batch is stored as a segment of its
+    own size; see :mod:`marketlens.sources.segments`. Merging a batch again, or
+    after a stop, changes nothing. Returns the merged table.
     """
-    current = store.read_table(spark, stored, SCHEMAS["order_reviews"])
-    return store.replace_table(spark, upsert_reviews(current, batch), stored)
+    segments.add_change(spark, stored, deduplicated_reviews(batch), upsert_reviews)
+    return merged_reviews(spark, stored)
+
+
+def merged_reviews(spark: SparkSession, stored: str) -> DataFrame:
+    """The clean review table with every batch merged so far."""
+    return segments.open_merged(spark, stored, SCHEMAS["order_reviews"], upsert_reviews)
 
 
 def publish_marketplace_reports(spark: SparkSession, tables: str, output: str | None = None,

@@ -6,10 +6,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from marketlens.functions.columns import line_revenue, revenue_sum, year_month
 from marketlens.plans.facts import deduplicated_reviews, upsert_reviews
-from marketlens.sources import store
+from marketlens.sources import segments, store
+from marketlens.sources.schemas import SCHEMAS
 from marketlens.sources.tables import read_table_file
 from marketlens.streaming.common import looked_up, read_stream, run, versioned_sink
 
@@ -19,19 +21,16 @@ def stream_review_dedup(spark: SparkSession, source: str, stored: str, checkpoin
                         available_now: bool = True) -> StreamingQuery:
     """Keep the stored clean review table equal to the earliest row per id.
 
-    Every micro-batch is merged with the stored table under the cleaning rule
-    (only stored rows sharing an id with the batch are re-ranked), so a late
-    row that wins replaces the stored one, whatever the arrival order or
-    batch sizes.
+    Every micro-batch is stored as a small segment and merged under the cleaning
+    rule, so a late row that wins replaces the stored one, whatever the arrival
+    order or batch sizes. Read the table with
+    :func:`marketlens.plans.jobs.merged_reviews`.
     """
-    def merge(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
-        if previous is None:
-            return deduplicated_reviews(batch)
-        return upsert_reviews(previous, batch)
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        segments.add_change(spark, stored, deduplicated_reviews(batch), upsert_reviews, batch_id + 1)
 
     stream = read_stream(spark, source, "order_reviews", max_files_per_trigger)
-    writer = stream.writeStream.foreachBatch(versioned_sink(spark, stored, merge))
-    return run(writer, checkpoint, available_now)
+    return run(stream.writeStream.foreachBatch(merge), checkpoint, available_now)
 
 
 def stream_monthly_revenue(spark: SparkSession, source: str, tables: str, stored: str,
@@ -84,26 +83,30 @@ def stream_orders_by_status(spark: SparkSession, source: str, stored: str, check
     return run(writer, checkpoint, available_now)
 
 
-def stream_new_customers_by_month(spark: SparkSession, source: str, tables: str,
-                                  stored: str, checkpoint: str,
+def stream_new_customers_by_month(spark: SparkSession, source: str, stored: str, checkpoint: str,
                                   max_files_per_trigger: int | None = None,
                                   available_now: bool = True) -> StreamingQuery:
     """Each person's earliest order while orders arrive.
 
-    A late, earlier order moves the person to its month. Orders that arrive
-    before their customer record wait for it in the stored table, which has one
-    narrow row per person and is written anew with each batch. Read the counts
-    with :func:`streamed_new_customers_by_month`.
+    The first order of each customer record is stored, a segment per batch; a
+    late, earlier order thus moves the person to its month, and orders may
+    arrive before their customer record. Read the counts with
+    :func:`streamed_new_customers_by_month`.
     """
     orders = read_stream(spark, source, "order_headers", max_files_per_trigger)
 
-    def add(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
-        arrived = batch.groupBy("customer_id").agg(
-            F.min("order_purchase_timestamp").alias("first_order_date"))
-        return looked_up(previous, arrived, _persons(spark, tables), F.min("first_order_date"))
+    def add(batch: DataFrame, batch_id: int) -> None:
+        segments.add_change(spark, stored, _first_orders(batch), _earliest, batch_id + 1)
 
-    return run(orders.writeStream.foreachBatch(versioned_sink(spark, stored, add)),
-               checkpoint, available_now)
+    return run(orders.writeStream.foreachBatch(add), checkpoint, available_now)
+
+
+def _first_orders(orders: DataFrame) -> DataFrame:
+    return orders.groupBy("customer_id").agg(F.min("order_purchase_timestamp").alias("order_purchase_timestamp"))
+
+
+def _earliest(table: DataFrame, changes: DataFrame) -> DataFrame:
+    return _first_orders(table.unionByName(changes))
 
 
 def _persons(spark: SparkSession, tables: str) -> DataFrame:
@@ -114,8 +117,8 @@ def _persons(spark: SparkSession, tables: str) -> DataFrame:
 def streamed_new_customers_by_month(spark: SparkSession, tables: str, stored: str) -> DataFrame:
     """Persons by month of their first order among all orders that the stream
     has stored, with the customer records known by now."""
-    return (looked_up(store.read_table(spark, stored), None, _persons(spark, tables),
-                      F.min("first_order_date"))
-            .where(F.col("customer_id").isNull())
+    columns = StructType([f for f in SCHEMAS["order_headers"] if f.name in ("customer_id", "order_purchase_timestamp")])
+    return (segments.open_merged(spark, stored, columns, _earliest).join(_persons(spark, tables), "customer_id")
+            .groupBy("customer_unique_id").agg(F.min("order_purchase_timestamp").alias("first_order_date"))
             .groupBy(year_month("first_order_date").alias("year_month"))
             .agg(F.count(F.lit(1)).alias("new_customers_count")))

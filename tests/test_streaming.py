@@ -4,6 +4,7 @@ import pyspark.sql.functions as F
 import pytest
 
 from marketlens.operators import customers_sql, quality_sql, sales_sql
+from marketlens.plans.jobs import merged_reviews
 from marketlens.sources import store
 from marketlens.sources.tables import read_table_file, table_path
 from marketlens.streaming import jobs
@@ -29,7 +30,7 @@ def test_review_dedup_stream(spark, scratch):
     folder, stored = data_dir("odd"), f"{scratch}/stored"
     feed(spark, folder, "order_reviews", scratch,
          lambda s, c: jobs.stream_review_dedup(spark, s, stored, c, max_files_per_trigger=1))
-    assert_same_rows(store.read_table(spark, stored), quality_sql.DEDUP_REVIEWS, folder)
+    assert_same_rows(merged_reviews(spark, stored), quality_sql.DEDUP_REVIEWS, folder)
 
 
 def test_monthly_revenue_stream_counts_late_copies_once(spark, scratch):
@@ -50,7 +51,7 @@ def test_orders_by_status_stream(spark, scratch):
 def test_new_customers_stream_moves_persons_back(spark, scratch):
     folder, stored = data_dir("odd"), f"{scratch}/stored"
     feed(spark, folder, "order_headers", scratch,
-         lambda s, c: jobs.stream_new_customers_by_month(spark, s, folder, stored, c))
+         lambda s, c: jobs.stream_new_customers_by_month(spark, s, stored, c))
     assert_same_rows(jobs.streamed_new_customers_by_month(spark, folder, stored),
                      customers_sql.NEW_CUSTOMERS_BY_MONTH, folder)
 
@@ -58,7 +59,8 @@ def test_new_customers_stream_moves_persons_back(spark, scratch):
 @pytest.mark.parametrize("job, result, arriving, lookup, sql", [
     (jobs.stream_monthly_revenue, jobs.streamed_monthly_revenue, "order_items", "order_headers",
      sales_sql.MONTHLY_REVENUE),
-    (jobs.stream_new_customers_by_month, jobs.streamed_new_customers_by_month, "order_headers",
+    (lambda spark, source, tables, stored, checkpoint: jobs.stream_new_customers_by_month(
+        spark, source, stored, checkpoint), jobs.streamed_new_customers_by_month, "order_headers",
      "customers", customers_sql.NEW_CUSTOMERS_BY_MONTH)])
 def test_rows_wait_for_a_lookup_that_arrives_later(spark, scratch, job, result, arriving, lookup, sql):
     """The lookup table grows from a third to all of its rows between restarts;
