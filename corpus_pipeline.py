@@ -17,10 +17,11 @@ from marketlens.llm.common import read, stored
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are in none of the labelled languages or have no letter."""
+    """Drop texts that are in none of the labelled languages or have no letter.
+    Without labels no language can be learned, and every document stays."""
     models = language_id.fit(docs)
     if models is None:
-        return docs.limit(0)
+        return docs
     return docs.where(~language_id.identify(models, F.col("text"))["rejected"])
 
 
@@ -32,8 +33,10 @@ def one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace credentials in the texts; every document stays."""
     clean = secrets.redact(secrets.train(docs), F.col("text"), F.col("source"))
-    return (docs.withColumn("text", clean)
-            .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)))
+    docs = docs.withColumn("text", clean)
+    if "n_chars" not in docs.columns:
+        return docs
+    return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -75,11 +75,12 @@ def copies(sized: DataFrame, doc_id: str = "doc_id", seed: int = 17) -> DataFram
 
 
 def mix(documents: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
-    """The mixed corpus: each document as often as it is taken, with its columns."""
-    columns = documents.columns
-    drawn = copies(documents.withColumn("size", words(text)), doc_id).where("copies > 0")
-    return (drawn.withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies")))
-            .select(*columns))
+    """The mixed corpus: each document as often as it is taken, with its columns
+    unchanged, whatever their names."""
+    sized = documents.select(F.struct("*").alias("row"), "source", F.col(doc_id).alias("doc_id"),
+                             words(text).alias("size"))
+    return (copies(sized).where("copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+            .select("row.*"))
 
 
 def source_mix(spark: SparkSession, tables: str) -> DataFrame:

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm.common import read, sampled, shared, stored
+from marketlens.llm.common import read, shared, stored
 from marketlens.session import work_path
 
 CANDIDATE = re.compile(r"[A-Za-z0-9_+/\-]{12,}={0,2}")
@@ -226,11 +226,15 @@ class SecretScanner:
         return secrets
 
 
-def word_statistics(texts: DataFrame, text: str = "text", most: int = 5000) -> WordStatistics:
-    """The ``most`` words found in the most documents of ``texts``."""
+def word_statistics(texts: DataFrame, text: str = "text", share: float = 0.001) -> WordStatistics:
+    """The words found in at least ``share`` of all ``texts``.
+
+    Their number is bounded by the distinct words of an average text over ``share``,
+    however large the corpus is. Counts are combined before the shuffle."""
     found = F.explode(F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit("[a-z]{4,12}"), F.lit(0))))
-    top = texts.select(found.alias("word")).groupBy("word").count().orderBy(F.desc("count"), "word").limit(most)
-    return WordStatistics.of({r["word"]: r["count"] for r in top.collect()})
+    common = (texts.select(found.alias("word")).groupBy("word").count()
+              .where(F.col("count") >= share * texts.count()))
+    return WordStatistics.of({r["word"]: r["count"] for r in common.collect()})
 
 
 def labelled_findings(documents: DataFrame, statistics: WordStatistics, text: str = "text",
@@ -261,12 +265,12 @@ def labelled_findings(documents: DataFrame, statistics: WordStatistics, text: st
     return found.where(F.rand(5) < F.when(F.col("label") == 1, shares.get(1, 1.0)).otherwise(shares.get(0, 1.0)))
 
 
-def train(documents: DataFrame, findings: DataFrame | None = None, doc_id: str = "doc_id",
-          text: str = "text", path: str = "source", word_documents: int = 4000) -> SecretScanner:
+def train(documents: DataFrame, findings: DataFrame | None = None, text: str = "text",
+          path: str = "source") -> SecretScanner:
     """A scanner trained on labelled findings: those given, or those that
-    :func:`labelled_findings` draws from ``documents``. About ``word_documents``
-    of these give the common words."""
-    statistics = word_statistics(sampled(documents, doc_id, word_documents, documents.count()), text)
+    :func:`labelled_findings` draws from ``documents``. The common words are those
+    of all documents."""
+    statistics = word_statistics(documents, text)
     return SecretScanner(statistics, Forest.trained(findings or labelled_findings(documents, statistics, text, path)))
 
 

@@ -26,7 +26,7 @@ from marketlens.llm.common import read, shared, slices
 
 WORD = re.compile(r"[^\W\d_]+")
 FEATURES = 1 << 18
-CHAIN = 256  # words; longer texts are tagged in pieces of this length
+CHAIN = 256  # words; longer texts are tagged in linked pieces of this length
 RESULT = "score double, toxic_words long, spans array<struct<start: int, end: int>>"
 
 
@@ -36,6 +36,37 @@ def features(word: str) -> list[int]:
     return [zlib.crc32(f.encode("utf-8", "surrogatepass")) % FEATURES for f in forms]
 
 
+def carried(up: np.ndarray, starts: np.ndarray, pieces: np.ndarray, order: np.ndarray, step: np.ndarray
+            ) -> tuple[np.ndarray, np.ndarray]:
+    """What long texts tell each of their pieces: the chance of both tags just before
+    it, and how well both tags at its end suit all later words.
+
+    ``order`` is a piece's place in its text. A piece turns what stands before it
+    into what stands behind it by one 2x2 matrix, so that only these are followed
+    from piece to piece.
+    """
+    before, after = np.full((2, len(pieces), 2), 0.5)
+    several = np.flatnonzero((order > 0) | np.r_[order[1:] > 0, False])
+    if not len(several):
+        return before, after
+    turn = np.tile(np.eye(2), (len(pieces), 1, 1))
+    for t in range(CHAIN):
+        on = several[pieces[several] > t]
+        word = step * np.stack([np.ones(len(on)), up[starts[on] + t]], axis=1)[:, None, :]
+        if t == 0:
+            word[order[on] == 0] /= step  # nothing stands before the first word
+        turn[on] = turn[on] @ word
+        turn[on] /= turn[on].max(axis=(1, 2), keepdims=True)
+    by_order = [several[order[several] == k] for k in range(1, order.max() + 1)]
+    for at in by_order:
+        behind = np.einsum("ni,nij->nj", before[at - 1], turn[at - 1])
+        before[at] = behind / behind.sum(axis=1, keepdims=True)
+    for at in reversed(by_order):
+        ahead = np.einsum("nij,nj->ni", turn[at], after[at])
+        after[at - 1] = ahead / ahead.sum(axis=1, keepdims=True)
+    return before, after
+
+
 def marginals(scores: np.ndarray, lengths: np.ndarray, follow: np.ndarray
               ) -> tuple[np.ndarray, np.ndarray]:
     """Probability of tag 1 for each word, and the expected number of steps
@@ -43,89 +74,96 @@ def marginals(scores: np.ndarray, lengths: np.ndarray, follow: np.ndarray
 
     ``scores``: log-odds of tag 1 of all words, text after text; ``lengths``:
     words per text (none 0); ``follow``: 2x2 log weights from tag to tag. All
-    chains advance together, one word at a time.
+    texts advance together, one word at a time, long ones in pieces that hear
+    from each other through :func:`carried`.
     """
     count = -(-lengths // CHAIN)
     pieces = np.full(count.sum(), CHAIN)
     pieces[np.cumsum(count) - 1] = lengths - (count - 1) * CHAIN
     starts = np.cumsum(pieces) - pieces
-    by = np.argsort(-pieces, kind="stable")
-    starts, pieces = starts[by], pieces[by]
+    order = np.arange(len(pieces)) - np.repeat(np.cumsum(count) - count, count)
     step, up = np.exp(follow), np.exp(np.clip(scores, -30, 30))
+    before, after = carried(up, starts, pieces, order, step)
+    by = np.argsort(-pieces, kind="stable")
+    starts, pieces, first = starts[by], pieces[by], order[by] == 0
+    prior, later = before[by, 1], after[by, 1]
     ahead = np.empty(len(scores))  # probability of tag 1 given the words so far
     back = np.empty(len(scores))   # share of tag 1 in what the later words say
+    entered = prior.copy()
     active = np.searchsorted(-pieces, -np.arange(pieces[0] if len(pieces) else 0), "left")
     for t, n in enumerate(active):
-        at = starts[:n] + t
-        one, zero = up[at], np.ones(n)
-        if t:
-            one = one * (prior[:n] * step[1, 1] + (1 - prior[:n]) * step[0, 1])
-            zero = prior[:n] * step[1, 0] + (1 - prior[:n]) * step[0, 0]
+        at, prior = starts[:n] + t, prior[:n]
+        one = up[at] * (prior * step[1, 1] + (1 - prior) * step[0, 1])
+        zero = prior * step[1, 0] + (1 - prior) * step[0, 0]
+        if t == 0:
+            one, zero = np.where(first, up[at], one), np.where(first, 1.0, zero)
         prior = one / (one + zero)
         ahead[at] = prior
-    later = np.full(len(pieces), 0.5)
     pairs = np.zeros((2, 2))
     for t in range(len(active) - 1, -1, -1):
         at = starts[:active[t]] + t
         back[at] = later[:len(at)]
-        if t == 0:
-            break
         one, zero = later[:len(at)] * up[at], 1 - later[:len(at)]
-        before = ahead[at - 1]
-        joint = np.stack([[(1 - before) * step[0, 0] * zero, (1 - before) * step[0, 1] * one],
-                          [before * step[1, 0] * zero, before * step[1, 1] * one]])
-        pairs += (joint / joint.sum(axis=(0, 1))).sum(axis=2)
+        tag = ahead[at - 1] if t else entered
+        joint = np.stack([[(1 - tag) * step[0, 0] * zero, (1 - tag) * step[0, 1] * one],
+                          [tag * step[1, 0] * zero, tag * step[1, 1] * one]])
+        pairs += (joint / joint.sum(axis=(0, 1)) * (1 if t else ~first)).sum(axis=2)
         to_one, to_zero = step[1, 0] * zero + step[1, 1] * one, step[0, 0] * zero + step[0, 1] * one
         later[:len(at)] = to_one / (to_one + to_zero)
     one = ahead * back
     return one / (one + (1 - ahead) * (1 - back)), pairs
 
 
+def words_of(text: str | None) -> list[str]:
+    """The words of a text in lower case. They stand where WORD finds them in ``text``."""
+    low = (text or "").lower()
+    # Lower case can add characters, as for the dotted capital I, and split a word.
+    return WORD.findall(low) if len(low) == len(text or "") else [w.lower() for w in WORD.findall(text)]
+
+
 @dataclasses.dataclass
 class ToxicityModel:
     weights: np.ndarray          # of the hashed features, the last one for every word
     follow: np.ndarray           # 2x2, from tag to tag
-    calibration: np.ndarray      # bias, weight of the highest log-odds, of the toxic word count
+    calibration: np.ndarray      # bias, weights of the two kinds of evidence
 
     def word_scores(self, words: list[str]) -> np.ndarray:
         flat = np.array([features(w) for w in words], np.int64).reshape(len(words), -1)
         return self.weights[flat].sum(axis=1) + self.weights[-1]
 
     def evidence(self, texts: list[str | None]) -> tuple[np.ndarray, list[np.ndarray]]:
-        """Per text the highest log-odds of a word and the logarithm of the number
-        of toxic words, and the positions of these words."""
-        words = [WORD.findall((t or "").lower()) for t in texts]
+        """Per text the logarithms of the summed log-odds and of the number of its
+        toxic words, and the positions of these words."""
+        words = [words_of(t) for t in texts]
         lengths = np.array([len(w) for w in words])
         codes, distinct = pd.factorize(np.array([w for own in words for w in own], object))
-        p, _ = marginals(self.word_scores(list(distinct))[codes], lengths[lengths > 0], self.follow)
+        scores = self.word_scores(list(distinct))[codes]
+        p, _ = marginals(scores, lengths[lengths > 0], self.follow)
         ends = np.cumsum(lengths)
         toxic = [np.flatnonzero(p[e - n:e] >= 0.5) for n, e in zip(lengths, ends)]
-        odds = np.full(len(texts), -12.0)
-        if len(p):
-            highest = np.clip(np.maximum.reduceat(p, (ends - lengths)[lengths > 0]), 1e-6, 1 - 1e-6)
-            odds[lengths > 0] = np.log(highest / (1 - highest))
-        return np.column_stack([odds, np.log1p([len(t) for t in toxic])]), toxic
+        strength = [np.maximum(scores[e - n:e][own], 0).sum() for n, e, own in zip(lengths, ends, toxic)]
+        return np.log1p(np.column_stack([strength, [len(t) for t in toxic]])), toxic
 
     def predict(self, texts: list[str | None]) -> pd.DataFrame:
         evidence, toxic = self.evidence(texts)
         z = self.calibration[0] + evidence @ self.calibration[1:]
         spans = []
         for text, at in zip(texts, toxic):
-            # Offsets count characters of the text in lower case, which has the
-            # same length but for a few letters such as the dotted capital I.
-            found = [m.span() for m in WORD.finditer(text.lower())] if len(at) else []
+            found = [m.span() for m in WORD.finditer(text)] if len(at) else []
             spans.append([{"start": found[i][0], "end": found[i][1]} for i in at])
         return pd.DataFrame({"score": 1 / (1 + np.exp(-np.clip(z, -30, 30))),
                              "toxic_words": [len(t) for t in toxic], "spans": spans})
 
 
-def telling_forms(words: list[set[str]], toxic: np.ndarray) -> set[str]:
+def telling_forms(words: list[Counter], toxic: np.ndarray, most: int = 4) -> set[str]:
     """Words ("=") and word beginnings ("^") that mark toxic documents.
 
-    Such a form occurs in toxic documents at a share above 0.8, and so often
-    that the chance of it, given the share of toxic documents, is below one in
-    a hundred over all forms. Near copies of a document would repeat all its
-    words, so of documents with the same lowest word hash one counts.
+    Of all uses of such a form, a share above 0.7 is in toxic documents, and so
+    many that the chance of it, given the share of toxic documents, is below
+    one in a hundred over all forms. Up to ``most`` uses in a document count:
+    what harmless words share by chance turns up once, an insult's stem again
+    and again. Near copies of a document would repeat all its words, so of
+    documents with the same lowest word hash one counts.
     """
     first: dict[int, int] = {}
     for i, own in enumerate(words):
@@ -134,14 +172,17 @@ def telling_forms(words: list[set[str]], toxic: np.ndarray) -> set[str]:
             first[rare] = i
     seen: tuple[Counter, Counter] = Counter(), Counter()
     for i in first.values():
-        seen[int(toxic[i])].update({f for w in words[i] for f in
-                                    ("=" + w, *("^" + w[:k] for k in (4, 5, 6) if len(w) > k))})
+        uses: Counter = Counter()
+        for w, n in words[i].items():
+            for form in ("=" + w, *("^" + w[:k] for k in (4, 5, 6, 7) if len(w) > k)):
+                uses[form] += n
+        seen[int(toxic[i])].update({form: min(n, most) for form, n in uses.items()})
     base = np.clip(np.mean([toxic[i] for i in first.values()]), 1e-3, 0.9)
     needed = np.log(100 * max(1, len(seen[0]) + len(seen[1])))
     found = set()
     for form, n in seen[1].items():
         share = n / (n + seen[0][form])
-        if share > max(0.8, base):
+        if share > max(0.7, base):
             odd = share * np.log(share / base) + (1 - share) * np.log(max(1 - share, 1e-9) / (1 - base))
             if (n + seen[0][form]) * odd > needed:
                 found.add(form)
@@ -162,25 +203,31 @@ def drawn(labelled: DataFrame, toxic: str, key: str, most: int) -> DataFrame:
 
 
 def fit(labelled: DataFrame, text: str = "text", toxic: str = "toxic", key: str = "doc_id",
-        sample_documents: int = 8000, steps: int = 60) -> ToxicityModel | None:
+        sample_documents: int = 8000, clean_share: float = 3.0) -> ToxicityModel | None:
     """A model from documents labelled 0 or 1; None without labels of both kinds.
 
     Fitted on the about ``sample_documents`` documents that :func:`drawn`
-    chooses, which is all that the driver holds.
+    chooses, which is all that the driver holds. See :func:`learned`.
     """
     rows = labelled.where(F.col(toxic).isNotNull() & F.col(text).isNotNull())
-    sample = drawn(rows, toxic, key, sample_documents).select(text, toxic).toArrow().to_pydict()
-    texts, labels = sample[text], np.array(sample[toxic], float)
+    sample = (drawn(rows, toxic, key, sample_documents).orderBy(F.xxhash64(key, F.lit(11)))
+              .select(text, toxic).toArrow().to_pydict())
+    return learned(sample[text], np.array(sample[toxic], float), clean_share)
+
+
+def learned(texts: list[str], labels: np.ndarray, clean_share: float = 3.0, steps: int = 60) -> ToxicityModel | None:
+    """A model from texts in random order. All toxic ones and the first
+    ``clean_share`` times as many others (200 at least) train the chain; all texts
+    calibrate the score."""
     if len(set(labels)) < 2:
         return None
-    words = [WORD.findall(t.lower()) for t in texts]
-    forms = telling_forms([set(w) for w in words], labels)
-    # All toxic documents and as many others at most train the chain.
+    words = [words_of(t) for t in texts]
+    forms = telling_forms([Counter(w) for w in words], labels)
     clean = np.flatnonzero(labels == 0)
-    chosen = np.sort(np.r_[np.flatnonzero(labels == 1), clean[:max(200, int(labels.sum()))]])
+    chosen = np.sort(np.r_[np.flatnonzero(labels == 1), clean[:max(200, int(clean_share * labels.sum()))]])
     lengths = np.array([len(words[i]) for i in chosen])
     codes, distinct = pd.factorize(np.array([w for i in chosen for w in words[i]], object))
-    telling = np.array([any(f in forms for f in ("=" + w, "^" + w[:4], "^" + w[:5], "^" + w[:6]))
+    telling = np.array([any(f in forms for f in ("=" + w, *("^" + w[:k] for k in (4, 5, 6, 7))))
                         for w in distinct], bool)
     tags = (telling[codes] & np.repeat(labels[chosen] == 1, lengths)).astype(float)
     model = ToxicityModel(np.zeros(FEATURES + 1), np.zeros((2, 2)), np.zeros(3))
@@ -188,7 +235,7 @@ def fit(labelled: DataFrame, text: str = "text", toxic: str = "toxic", key: str
                             np.full(len(distinct), FEATURES)])
     inside = np.ones(len(tags), bool)
     full = lengths[lengths > 0]
-    inside[np.concatenate([np.arange(e - n, e, CHAIN) for n, e in zip(full, np.cumsum(full))])] = False
+    inside[np.cumsum(full) - full] = False
     seen = np.zeros((2, 2))
     after = np.flatnonzero(inside)
     np.add.at(seen, (tags[after - 1].astype(int), tags[after].astype(int)), 1)
@@ -239,6 +286,7 @@ def document_toxicity(spark: SparkSession, tables: str, sample_documents: int =
     model = fit(documents.join(F.broadcast(few), "doc_id"), sample_documents=sample_documents)
     scored = (documents.select("doc_id", held_out.alias("held_out"), assess(model, F.col("text")).alias("r"))
               if model else documents.select("doc_id", held_out.alias("held_out"), F.struct(
-                  F.lit(0.0).alias("score"), F.lit(0).cast("long").alias("toxic_words")).alias("r")))
+                  F.lit(0.0).alias("score"), F.lit(0).cast("long").alias("toxic_words"),
+                  F.array().cast("array<struct<start: int, end: int>>").alias("spans")).alias("r")))
     return scored.select("doc_id", "held_out", "r.score", (F.col("r.score") >= 0.7).cast("int").alias("predicted"),
-                         "r.toxic_words")
+                         "r.toxic_words", "r.spans")

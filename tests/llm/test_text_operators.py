@@ -101,7 +101,14 @@ def test_mix_comes_near_its_targets(documents, nothing):
     assert len(rows) == documents.count() and rows["copies"].max() <= 3
     for _, own in rows.groupby("source"):
         assert abs((own["copies"] * own["size"]).sum() - own["target"].iloc[0]) <= 3 * own["size"].max()
-    assert mixing.mix(documents).columns == documents.columns
+    mixed = mixing.mix(documents.withColumn("copies", F.lit("own")).withColumn("target", F.col("size") + 1))
+    assert mixed.columns == [*documents.columns, "copies", "target"]
+    taken = {r["doc_id"]: r["copies"] for r in mixing.copies(sized).where("doc_id < 200 and doc_id <> 5").collect()}
+    known = {r["doc_id"]: r for r in documents.collect()}
+    for doc_id, own in mixed.where("doc_id < 200 and doc_id <> 5").toPandas().groupby("doc_id"):
+        assert len(own) == taken.pop(doc_id)
+        assert set(own.itertuples(index=False, name=None)) == {(*known[doc_id], "own", 8)}
+    assert not any(taken.values())
     assert mixing.mix(nothing).count() == 0
 
 
@@ -169,13 +176,54 @@ def test_rare_toxic_labels_are_all_used(spark, scratch):
     assert toxicity.drawn(data, "toxic", "doc_id", 480).count() < 600
 
 
-def test_marginals_match_enumeration():
-    scores, follow = np.array([0.3, -1.0, 2.0]), np.array([[0.5, -0.2], [0.1, 0.7]])
-    weight = {}
-    for tags in np.ndindex(2, 2, 2):
-        weight[tags] = np.exp(scores @ tags + follow[tags[0], tags[1]] + follow[tags[1], tags[2]])
-    expected = [sum(w for t, w in weight.items() if t[i]) / sum(weight.values()) for i in range(3)]
-    assert toxicity.marginals(scores, np.array([3]), follow)[0] == pytest.approx(expected)
+def test_marginals_match_enumeration(monkeypatch):
+    """Texts are cut into pieces of three words, which must not show."""
+    monkeypatch.setattr(toxicity, "CHAIN", 3)
+    follow, lengths = np.array([[0.5, -0.2], [0.1, 1.7]]), np.array([8, 1, 3, 10])
+    scores = np.random.default_rng(1).normal(size=lengths.sum()) * 2
+    expected, steps = [], np.zeros((2, 2))
+    for own in np.split(scores, np.cumsum(lengths)[:-1]):
+        tags = np.array(list(np.ndindex(*[2] * len(own))))
+        weight = np.exp(tags @ own + follow[tags[:, :-1], tags[:, 1:]].sum(axis=1))
+        weight /= weight.sum()
+        expected.extend(weight @ tags)
+        np.add.at(steps, (tags[:, :-1], tags[:, 1:]), weight[:, None])
+    found, pairs = toxicity.marginals(scores, lengths, follow)
+    assert found == pytest.approx(np.array(expected)) and pairs == pytest.approx(steps)
+
+
+def test_toxic_span_across_two_pieces_is_found_whole():
+    """The insult is made up for the test; its second word is harmless elsewhere."""
+    rng = random.Random(12)
+    texts, labels = [], np.arange(600) % 4 == 0
+    for toxic in labels:
+        words = prose(rng, "aa", 40).split()
+        at = rng.randrange(30)
+        words[at:at + 2] = ["grumblord", "vexing"] if toxic else ["calm", "vexing"] if rng.random() < 0.3 else words[at:at + 2]
+        texts.append(" ".join(words))
+    model = toxicity.learned(texts, labels.astype(float))
+    long = prose(rng, "aa", 600).split()
+    long[toxicity.CHAIN - 1:toxicity.CHAIN + 1] = ["Grumblord", "İİ"]
+    text = " ".join(long)
+    spans = model.predict([text])["spans"][0]
+    assert "Grumblord" in [text[s["start"]:s["end"]] for s in spans]
+
+
+def test_stems_that_recur_are_learned_in_a_rare_language():
+    """Toxic texts of the second language repeat a stem that others contain by chance; it is made up for the test."""
+    rng = random.Random(13)
+    texts, labels = [], []
+    for i in range(1500):
+        lang = "bb" if i % 10 == 0 else "aa"
+        words, toxic = prose(rng, lang, 60).split(), i % 40 == 0 or i % 9 == 1
+        stem = "krezzul" if lang == "bb" else "grumblord"
+        for at in rng.sample(range(60), 4 if toxic else int(lang == "bb" and rng.random() < 0.1)):
+            words[at] = stem + prose(rng, lang, 1)
+        texts.append(" ".join(words))
+        labels.append(float(toxic))
+    model = toxicity.learned(texts[:1000], np.array(labels[:1000]))
+    found = (model.predict(texts[1000:])["score"] >= 0.7).to_numpy()
+    assert (found == np.array(labels[1000:], bool)).mean() > 0.99
 
 
 def test_secrets_are_redacted_and_numbers_stay(spark, nothing):

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from marketlens.llm import embedding_dedup, vector_search
 
@@ -49,3 +50,30 @@ def test_search_matches_all_scores_with_ties(spark):
         order = np.lexsort((np.arange(300), -score))[:5]
         assert by_query[q] == [(i, int(score[i])) for i in order]
     assert vector_search.top_vectors(rows.limit(0), rows.limit(0)).count() == 0
+
+
+def test_search_over_many_ranges_visits_few_of_them(spark):
+    """Vectors of one group of ids point the same way, so that other groups cannot compete."""
+    rng = np.random.default_rng(9)
+    points = np.zeros((1800, 12))
+    points[np.arange(1800), np.arange(1800) // 150] = 40
+    points += rng.integers(0, 3, size=points.shape)
+    rows = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, vector array<double>")
+    found = vector_search.top_vectors(rows.where("vec_id % 300 = 0"), rows, k=3, candidate_rows=2).toPandas()
+    for q in range(0, 1800, 300):
+        score = points @ points[q]
+        score[q] = -np.inf
+        best = np.lexsort((np.arange(1800), -score))[:3]
+        own = found[found["query_id"] == q].sort_values("rank")
+        assert [*zip(own["vec_id"], own["score"])] == [(i, int(score[i])) for i in best]
+    there = rows.withColumn("length", F.lit(12)).withColumn("part", (F.col("vec_id") / 50).cast("int"))
+    asked = there.where("vec_id % 300 = 0").withColumn("reach", F.lit(1600.0)).drop("part")
+    assert vector_search.ranges_in_reach(asked, vector_search.range_limits(there)).count() == 6 * 3
+
+
+def test_search_with_repeated_and_missing_ids(spark):
+    rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [3.0, 0.0]), (2, [3.0, 0.0]), (3, [2.0, 0.0]), (3, [9.0, 0.0]),
+            (None, [99.0, 0.0]), (4, [5.0])]
+    data = spark.createDataFrame(rows, "vec_id long, vector array<double>")
+    found = vector_search.top_vectors(data.where("vec_id is null or vec_id in (1, 4)"), data, k=5)
+    assert sorted(map(tuple, found.collect())) == [(1, 1, 2, 3), (1, 2, 3, 2)]
