@@ -15,7 +15,6 @@ from __future__ import annotations
 import dataclasses
 import re
 import zlib
-from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -49,14 +48,17 @@ def carried(up: np.ndarray, starts: np.ndarray, pieces: np.ndarray, order: np.nd
     several = np.flatnonzero((order > 0) | np.r_[order[1:] > 0, False])
     if not len(several):
         return before, after
-    turn = np.tile(np.eye(2), (len(pieces), 1, 1))
-    for t in range(CHAIN):
+    turn = np.zeros((len(pieces), 2, 2))
+    turn[several] = np.where((order[several] == 0)[:, None, None], 1.0, step)  # nothing stands before a first word
+    turn[several, :, 1] *= up[starts[several]][:, None]
+    for t in range(1, CHAIN):
         on = several[pieces[several] > t]
-        word = step * np.stack([np.ones(len(on)), up[starts[on] + t]], axis=1)[:, None, :]
-        if t == 0:
-            word[order[on] == 0] /= step  # nothing stands before the first word
-        turn[on] = turn[on] @ word
-        turn[on] /= turn[on].max(axis=(1, 2), keepdims=True)
+        turned = (turn[on].reshape(-1, 2) @ step).reshape(-1, 2, 2)
+        turned[:, :, 1] *= up[starts[on] + t][:, None]
+        if t % 8 == 0:  # a word changes the values by up to e^30
+            turned /= turned.max(axis=(1, 2), keepdims=True)
+        turn[on] = turned
+    turn[several] /= turn[several].max(axis=(1, 2), keepdims=True)
     by_order = [several[order[several] == k] for k in range(1, order.max() + 1)]
     for at in by_order:
         behind = np.einsum("ni,nij->nj", before[at - 1], turn[at - 1])
@@ -131,13 +133,10 @@ class ToxicityModel:
         flat = np.array([features(w) for w in words], np.int64).reshape(len(words), -1)
         return self.weights[flat].sum(axis=1) + self.weights[-1]
 
-    def evidence(self, texts: list[str | None]) -> tuple[np.ndarray, list[np.ndarray]]:
+    def evidence(self, scores: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
         """Per text the logarithms of the summed log-odds and of the number of its
-        toxic words, and the positions of these words."""
-        words = [words_of(t) for t in texts]
-        lengths = np.array([len(w) for w in words])
-        codes, distinct = pd.factorize(np.array([w for own in words for w in own], object))
-        scores = self.word_scores(list(distinct))[codes]
+        toxic words, and the positions of these words. ``scores`` are those of all
+        words, text after text; ``lengths`` counts the words of each text."""
         p, _ = marginals(scores, lengths[lengths > 0], self.follow)
         ends = np.cumsum(lengths)
         toxic = [np.flatnonzero(p[e - n:e] >= 0.5) for n, e in zip(lengths, ends)]
@@ -145,7 +144,9 @@ class ToxicityModel:
         return np.log1p(np.column_stack([strength, [len(t) for t in toxic]])), toxic
 
     def predict(self, texts: list[str | None]) -> pd.DataFrame:
-        evidence, toxic = self.evidence(texts)
+        words = [words_of(t) for t in texts]
+        codes, distinct = pd.factorize(np.array([w for own in words for w in own], object))
+        evidence, toxic = self.evidence(self.word_scores(list(distinct))[codes], np.array([len(w) for w in words]))
         z = self.calibration[0] + evidence @ self.calibration[1:]
         spans = []
         for text, at in zip(texts, toxic):
@@ -155,8 +156,10 @@ class ToxicityModel:
                              "toxic_words": [len(t) for t in toxic], "spans": spans})
 
 
-def telling_forms(words: list[Counter], toxic: np.ndarray, most: int = 4) -> set[str]:
-    """Words ("=") and word beginnings ("^") that mark toxic documents.
+def telling_words(codes: np.ndarray, lengths: np.ndarray, distinct: np.ndarray, toxic: np.ndarray,
+                  most: int = 4) -> np.ndarray:
+    """Which of the ``distinct`` words mark toxic documents, by themselves or by their
+    beginning. ``codes`` are the places of all words in ``distinct``.
 
     Of all uses of such a form, a share above 0.7 is in toxic documents, and so
     many that the chance of it, given the share of toxic documents, is below
@@ -165,28 +168,31 @@ def telling_forms(words: list[Counter], toxic: np.ndarray, most: int = 4) -> set
     and again. Near copies of a document would repeat all its words, so of
     documents with the same lowest word hash one counts.
     """
+    number = {"": 0}  # stands for the beginnings that a short word lacks
+    forms = np.array([[number.setdefault(f, len(number)) for f in
+                       ("=" + w, *("^" + w[:k] if len(w) > k else "" for k in (4, 5, 6, 7)))] for w in distinct])
+    hashes = np.array([zlib.crc32(w.encode("utf-8", "surrogatepass")) if len(w) > 7 else 1 << 32 for w in distinct])
+    texts = np.split(codes, np.cumsum(lengths)[:-1])
     first: dict[int, int] = {}
-    for i, own in enumerate(words):
-        rare = min((zlib.crc32(w.encode("utf-8", "surrogatepass")) for w in own if len(w) > 7), default=-1 - i)
+    for i, own in enumerate(texts):
+        rare = int(hashes[own].min()) if len(own) else 1 << 32
+        rare = rare if rare < 1 << 32 else -1 - i
         if rare not in first or toxic[i] > toxic[first[rare]]:
             first[rare] = i
-    seen: tuple[Counter, Counter] = Counter(), Counter()
+    seen = np.zeros((2, len(number)))
     for i in first.values():
-        uses: Counter = Counter()
-        for w, n in words[i].items():
-            for form in ("=" + w, *("^" + w[:k] for k in (4, 5, 6, 7) if len(w) > k)):
-                uses[form] += n
-        seen[int(toxic[i])].update({form: min(n, most) for form, n in uses.items()})
+        own, uses = np.unique(texts[i], return_counts=True)
+        used, place = np.unique(forms[own], return_inverse=True)
+        seen[int(toxic[i]), used] += np.minimum(np.bincount(place.ravel(), np.repeat(uses, forms.shape[1])), most)
+    seen[:, 0] = 0
     base = np.clip(np.mean([toxic[i] for i in first.values()]), 1e-3, 0.9)
-    needed = np.log(100 * max(1, len(seen[0]) + len(seen[1])))
-    found = set()
-    for form, n in seen[1].items():
-        share = n / (n + seen[0][form])
-        if share > max(0.7, base):
-            odd = share * np.log(share / base) + (1 - share) * np.log(max(1 - share, 1e-9) / (1 - base))
-            if (n + seen[0][form]) * odd > needed:
-                found.add(form)
-    return found
+    total = seen.sum(axis=0)
+    share = seen[1] / np.maximum(total, 1)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        odd = np.where(share > 0, share * np.log(share / base), 0) + (1 - share) * np.log(
+            np.maximum(1 - share, 1e-9) / (1 - base))
+    telling = (share > max(0.7, base)) & (total * odd > np.log(100 * max(1, len(number))))
+    return telling[forms].any(axis=1)
 
 
 def drawn(labelled: DataFrame, toxic: str, key: str, most: int) -> DataFrame:
@@ -221,20 +227,29 @@ def learned(texts: list[str], labels: np.ndarray, clean_share: float = 3.0, step
     calibrate the score."""
     if len(set(labels)) < 2:
         return None
-    words = [words_of(t) for t in texts]
-    forms = telling_forms([Counter(w) for w in words], labels)
+    lengths, all_words = [], []
+    for text in texts:
+        own = words_of(text)
+        lengths.append(len(own))
+        all_words.append(pd.factorize(np.array(own, object)))
+    lengths = np.array(lengths)
+    own_codes, distinct = pd.factorize(np.concatenate([w for _, w in all_words]))
+    offsets = np.cumsum([0] + [len(w) for _, w in all_words])
+    codes = np.concatenate([own_codes[o + c] for o, (c, _) in zip(offsets, all_words)])
+    del all_words
+    telling = telling_words(codes, lengths, distinct, labels)
+    hashed = np.column_stack([np.array([features(w) for w in distinct], np.int64).reshape(len(distinct), -1),
+                              np.full(len(distinct), FEATURES)])
     clean = np.flatnonzero(labels == 0)
-    chosen = np.sort(np.r_[np.flatnonzero(labels == 1), clean[:max(200, int(clean_share * labels.sum()))]])
-    lengths = np.array([len(words[i]) for i in chosen])
-    codes, distinct = pd.factorize(np.array([w for i in chosen for w in words[i]], object))
-    telling = np.array([any(f in forms for f in ("=" + w, *("^" + w[:k] for k in (4, 5, 6, 7))))
-                        for w in distinct], bool)
-    tags = (telling[codes] & np.repeat(labels[chosen] == 1, lengths)).astype(float)
+    chosen = np.zeros(len(texts), bool)
+    chosen[labels == 1] = chosen[clean[:max(200, int(clean_share * labels.sum()))]] = True
+    trained = np.repeat(chosen, lengths)
+    known, used = np.unique(codes[trained], return_inverse=True)
+    flat = hashed[known]
+    tags = (telling[codes] & np.repeat(labels == 1, lengths))[trained].astype(float)
     model = ToxicityModel(np.zeros(FEATURES + 1), np.zeros((2, 2)), np.zeros(3))
-    flat = np.column_stack([np.array([features(w) for w in distinct], np.int64),
-                            np.full(len(distinct), FEATURES)])
+    full = lengths[chosen & (lengths > 0)]
     inside = np.ones(len(tags), bool)
-    full = lengths[lengths > 0]
     inside[np.cumsum(full) - full] = False
     seen = np.zeros((2, 2))
     after = np.flatnonzero(inside)
@@ -242,15 +257,17 @@ def learned(texts: list[str], labels: np.ndarray, clean_share: float = 3.0, step
     mean, square = [np.zeros(FEATURES + 1), np.zeros((2, 2))], [np.zeros(FEATURES + 1), np.zeros((2, 2))]
     for step in range(1, steps + 1):  # Adam on the log-likelihood
         scores = model.weights[flat].sum(axis=1)
-        p, pairs = marginals(scores[codes], full, model.follow)
-        per_word = np.bincount(codes, tags - p, len(distinct))
+        p, pairs = marginals(scores[used], full, model.follow)
+        per_word = np.bincount(used, tags - p, len(known))
         slope = np.bincount(flat.ravel(), np.repeat(per_word, flat.shape[1]), FEATURES + 1)
         for k, (value, g) in enumerate(((model.weights, slope - 0.01 * model.weights),
                                         (model.follow, seen - pairs - 0.01 * model.follow))):
             mean[k] = 0.9 * mean[k] + 0.1 * g
             square[k] = 0.99 * square[k] + 0.01 * g * g
             value += 0.2 * (mean[k] / (1 - 0.9 ** step)) / (np.sqrt(square[k] / (1 - 0.99 ** step)) + 1e-8)
-    evidence = np.concatenate([model.evidence(texts[a:b])[0] for a, b in slices(texts)])
+    scores, ends = model.weights[hashed].sum(axis=1), np.cumsum(lengths)
+    evidence = np.concatenate([model.evidence(scores[codes[ends[a] - lengths[a]:ends[b - 1]]], lengths[a:b])[0]
+                               for a, b in slices(texts)])
     x = np.column_stack([np.ones(len(texts)), evidence])
     for _ in range(25):  # Newton's method with a small ridge
         p = 1 / (1 + np.exp(-np.clip(x @ model.calibration, -30, 30)))
