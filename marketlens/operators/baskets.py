@@ -1,10 +1,12 @@
-"""What is bought together."""
+"""What is bought together, and what to recommend for it."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.functions.ranking import top_per_group
+from marketlens.plans.facts import order_persons
 from marketlens.sources.tables import Marketplace, marketplace
 
 
@@ -45,3 +47,47 @@ def products_bought_together(spark: SparkSession, tables: "str | Marketplace") -
             .select(F.col("a").alias("product_a"), F.col("b").alias("product_b"), "orders_together",
                     "orders_a", "orders_b",
                     (F.col("orders_together").cast("double") * orders / chance).alias("lift")))
+
+
+def recommended_items(owned: DataFrame, pairs: DataFrame, owner: str, item: str, k: int = 10) -> DataFrame:
+    """``owner``, ``rank``, ``item`` and ``score``: the ``k`` items that go best with what an owner has.
+
+    ``owned`` has distinct (owner, item) rows; ``pairs`` has ``a``, ``b`` and the
+    weight ``n`` of every two items, once. An item's score is the sum of its
+    weights with all items owned; ties go to the smaller item.
+
+    Most owners have one or two popular items, so owners of the same items are
+    served together: each set of items is scored once, however many have it.
+    A set is known by its size and two independent 64-bit sums of hashes, which
+    aggregate before the shuffle and need no list of its items.
+    """
+    hashed = F.xxhash64(item)
+    sets = owned.groupBy(owner).agg(F.count(F.lit(1)).alias("_n"), F.bit_xor(hashed).alias("_x"),
+                                    F.sum(F.xxhash64(F.lit(1), item).cast("decimal(38,0)")).alias("_s"))
+    key = ["_n", "_x", "_s"]
+    one_owner = sets.groupBy(*key).agg(F.min(owner).alias(owner))
+    members = owned.join(one_owner, owner).select(*key, F.col(item).alias("a"))
+    both_ways = pairs.select(F.inline(F.array(F.struct(F.col("a"), F.col("b"), F.col("n")),
+                                              F.struct(F.col("b").alias("a"), F.col("a").alias("b"), F.col("n")))))
+    candidates = members.join(both_ways, "a").select(*key, F.col("b").alias(item), "n")
+    # Members join the sum without a weight, which marks what the owner has already.
+    scored = (candidates.union(members.select(*key, "a", F.lit(None).cast("long")))
+              .groupBy(*key, item).agg(F.sum("n").alias("score"), F.bool_or(F.col("n").isNull()).alias("_has"))
+              .where("not _has"))
+    best = top_per_group(scored, key, k, [F.col("score").desc(), F.col(item)], "rank")
+    return sets.join(best, key).select(owner, F.col("rank").cast("int").alias("rank"), item, "score")
+
+
+def customer_product_recommendations(spark: SparkSession, tables: "str | Marketplace", k: int = 10) -> DataFrame:
+    """Up to ``k`` products for every buyer that others ordered together with what the buyer has.
+
+    A product scores the number of orders it shares with each product the
+    person has bought, in orders of any status, summed over these products.
+    What the person has bought is never recommended.
+    """
+    m = marketplace(spark, tables)
+    baskets = m.order_items.select("order_id", "product_id").distinct()
+    bought = (baskets.join(order_persons(m).select("order_id", "customer_unique_id"), "order_id")
+              .select("customer_unique_id", "product_id").distinct())
+    pairs = basket_pairs(baskets, "order_id", "product_id").groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"))
+    return recommended_items(bought, pairs, "customer_unique_id", "product_id", k)

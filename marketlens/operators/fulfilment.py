@@ -8,7 +8,7 @@ noon on the estimated day is late against a midnight estimate.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.columns import (MICROS_PER_DAY, MICROS_PER_HOUR, elapsed_micros, ratio,
@@ -308,3 +308,40 @@ def seller_handoff_trend(spark: SparkSession, tables: "str | Marketplace") -> Da
             .select("seller_state", "year_month", "lines", "late_handoffs", "late_handoff_share",
                     "avg_hours_past_limit")
             .orderBy(F.col("seller_state").asc_nulls_last(), F.col("year_month").asc_nulls_last()))
+
+
+def daily_open_orders(spark: SparkSession, tables: "str | Marketplace") -> DataFrame:
+    """Orders waiting for approval, for pickup or on their way at the end of each day.
+
+    One row per day from the first to the last purchase. An open order counts
+    once, by the furthest step it has reached; ``overdue`` counts those past
+    their estimate. Canceled and unavailable orders, and delivered ones without
+    a delivery time, never count, as nothing tells when their waiting ended.
+
+    An order adds 1 on the day it enters a state and takes it back on the day
+    it leaves, so the work grows with the orders and not with the days they
+    wait. Only the sums per day are counted up in order.
+    """
+    m = marketplace(spark, tables)
+    bought, approved, shipped, delivered, estimated = (F.to_date(c) for c in (
+        "order_purchase_timestamp", "order_approved_at", "order_delivered_carrier_date",
+        "order_delivered_customer_date", "order_estimated_delivery_date"))
+    status = F.coalesce("order_status", F.lit(""))
+    ended = status.isin("canceled", "unavailable") | ((status == "delivered") & delivered.isNull())
+    # State -> (first day in it, first day no longer in it); F.least and F.greatest skip unknown days.
+    spans = {"awaiting_approval": (bought, F.least(approved, shipped, delivered)),
+             "awaiting_pickup": (F.when(approved.isNotNull(), F.greatest(bought, approved)), F.least(shipped, delivered)),
+             "in_transit": (F.when(shipped.isNotNull(), F.greatest(bought, shipped)), delivered),
+             "overdue": (F.when(estimated.isNotNull(), F.greatest(bought, estimated)), delivered)}
+    changes = []
+    for state, (start, end) in spans.items():
+        entered = start.isNotNull() & (end.isNull() | (start < end))
+        changes += [F.struct(F.when(entered, day).alias("day"), F.lit(state).alias("state"), F.lit(n).alias("n"))
+                    for day, n in ((start, 1), (end, -1))]
+    moved = (m.order_headers.where(~ended).select(F.inline(F.array(*changes))).where("day is not null")
+             .groupBy("day").agg(*[F.sum(F.when(F.col("state") == s, F.col("n"))).alias(s) for s in spans]))
+    days = (m.order_headers.agg(F.min(bought).alias("first"), F.max(bought).alias("last")).where("first is not null")
+            .select(F.explode(F.sequence("first", "last")).alias("day")))
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return days.join(moved, "day", "left").select(
+        "day", *[F.coalesce(F.sum(s).over(so_far), F.lit(0)).alias(s) for s in spans])

@@ -130,3 +130,23 @@ SELECT seller_state, year_month, count(*) AS lines,
        CAST(count(*) FILTER (WHERE late) AS DOUBLE) / count(*) AS late_handoff_share,
        avg(hours) AS avg_hours_past_limit
 FROM pairs GROUP BY 1, 2"""
+
+DAILY_OPEN_ORDERS = """
+WITH days AS (
+  SELECT unnest(generate_series(min(order_purchase_timestamp)::DATE::TIMESTAMP,
+                                max(order_purchase_timestamp)::DATE::TIMESTAMP, INTERVAL 1 DAY)) AS day
+  FROM order_headers),
+waiting AS (
+  SELECT * FROM order_headers
+  WHERE coalesce(order_status, '') NOT IN ('canceled', 'unavailable')
+    AND NOT (coalesce(order_status, '') = 'delivered' AND order_delivered_customer_date IS NULL)),
+open_orders AS (
+  SELECT d.day, coalesce(o.order_delivered_carrier_date < d.day + INTERVAL 1 DAY, FALSE) AS shipped,
+         coalesce(o.order_approved_at < d.day + INTERVAL 1 DAY, FALSE) AS approved,
+         coalesce(o.order_estimated_delivery_date < d.day + INTERVAL 1 DAY, FALSE) AS overdue
+  FROM days d JOIN waiting o ON o.order_purchase_timestamp < d.day + INTERVAL 1 DAY
+   AND (o.order_delivered_customer_date IS NULL OR o.order_delivered_customer_date >= d.day + INTERVAL 1 DAY))
+SELECT d.day::DATE AS day, count(*) FILTER (NOT shipped AND NOT approved) AS awaiting_approval,
+       count(*) FILTER (NOT shipped AND approved) AS awaiting_pickup,
+       count(*) FILTER (shipped) AS in_transit, count(*) FILTER (overdue) AS overdue
+FROM days d LEFT JOIN open_orders o ON o.day = d.day GROUP BY 1"""

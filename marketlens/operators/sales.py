@@ -172,3 +172,36 @@ def category_monthly_revenue(spark: SparkSession, tables: "str | Marketplace") -
             .agg(revenue_sum("revenue").alias("revenue"), F.sum("n").alias("lines"),
                  F.count_distinct("order_id").alias("orders"))
             .orderBy("product_category_name_english", "year_month"))
+
+
+def sales_cube(spark: SparkSession, tables: "str | Marketplace") -> DataFrame:
+    """Sales for every subset of month, customer state and English category.
+
+    ``by_month``, ``by_state`` and ``by_category`` name the subset; a property
+    outside it is NULL, as is an unknown value inside it. Orders and persons
+    count once in every row, so they do not add up over categories or months.
+
+    An order has one month and one state, so it is counted per category and
+    once over all of them; its persons are then made distinct per cell. Both
+    steps are plain sums that aggregate before their shuffle, where distinct
+    counts over a cube would copy every line for every subset and count.
+    """
+    m = marketplace(spark, tables)
+    category = "product_category_name_english"
+    lines = (distinct_lines(m, "product_id", "price", "freight_value")
+             .join(translated_products(m).select("product_id", category), "product_id", "left"))
+    both = F.array(F.lit(True), F.lit(False))
+    orders = (lines.select("order_id", category, line_revenue().alias("revenue"), F.explode(both).alias("by_category"))
+              .groupBy("order_id", "by_category", F.when(F.col("by_category"), F.col(category)).alias(category))
+              .agg(F.count(F.lit(1)).alias("lines"), F.sum("revenue").alias("revenue")))
+    placed = orders.join(order_persons(m).select(
+        "order_id", "customer_unique_id", "customer_state", year_month().alias("year_month")), "order_id")
+    cell = ["by_month", "by_state", "by_category", "year_month", "customer_state", category]
+    cells = (placed.withColumn("by_month", F.explode(both)).withColumn("by_state", F.explode(both))
+             .withColumn("year_month", F.when(F.col("by_month"), F.col("year_month")))
+             .withColumn("customer_state", F.when(F.col("by_state"), F.col("customer_state"))))
+    persons = cells.groupBy("customer_unique_id", *cell).agg(
+        F.sum("lines").alias("lines"), F.count(F.lit(1)).alias("orders"), F.sum("revenue").alias("revenue"))
+    return persons.groupBy(*cell).agg(
+        F.sum("lines").alias("lines"), F.sum("orders").alias("orders"),
+        F.count("customer_unique_id").alias("persons"), revenue_sum("revenue").alias("revenue"))

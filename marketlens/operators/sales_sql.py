@@ -80,3 +80,19 @@ SELECT t.product_category_name_english, {MONTH} AS year_month,
        count(DISTINCT l.order_id) AS orders
 FROM {LINES_CATEGORIES} JOIN order_headers o ON o.order_id = l.order_id
 GROUP BY 1, 2"""
+
+SALES_CUBE = """
+WITH lines AS (
+  SELECT DISTINCT order_id, order_item_id, product_id, price + freight_value AS revenue FROM order_items),
+facts AS (
+  SELECT l.order_id, l.revenue, c.customer_unique_id, c.customer_state,
+         strftime(o.order_purchase_timestamp, '%Y-%m') AS year_month, t.product_category_name_english
+  FROM lines l JOIN order_headers o USING (order_id) JOIN customers c USING (customer_id)
+  LEFT JOIN products p ON p.product_id = l.product_id
+  LEFT JOIN category_translation t ON t.product_category_name = p.product_category_name)
+SELECT grouping(year_month) = 0 AS by_month, grouping(customer_state) = 0 AS by_state,
+       grouping(product_category_name_english) = 0 AS by_category,
+       year_month, customer_state, product_category_name_english, count(*) AS lines,
+       count(DISTINCT order_id) AS orders, count(DISTINCT customer_unique_id) AS persons, sum(revenue) AS revenue
+FROM facts GROUP BY CUBE (year_month, customer_state, product_category_name_english)
+HAVING count(*) > 0"""
