@@ -1,5 +1,9 @@
 """Near-duplicate vectors by tiled comparison in PCA order.
 
+A label's vectors are tiled by the nearest of some centres. A vector meets only
+the tiles that it can reach: if its angle to a tile's centre exceeds the tile's
+own radius by more than the threshold allows, no member of the tile is near.
+
 Unit vectors are turned so that their leading components vary most. Tiles of
 vectors with the same label are compared component block by component block:
 the products so far plus the lengths of what remains bound the cosine, and rows
@@ -11,10 +15,10 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm.common import read, sampled, stored
+from marketlens.llm.common import read, sampled, shared, stored
 from marketlens.llm.components import components, merge
 from marketlens.llm.vectors import finite, matrix
 
@@ -53,32 +57,87 @@ def links(a: np.ndarray, b: np.ndarray, axes: np.ndarray, threshold: float
     return rows[i], columns[j]
 
 
+def angles(labels: pd.Series, vectors: pd.Series, centres: dict):
+    """Yield (label, length), the rows of a batch that have both, and their angles
+    to the centres of this kind; kinds without centres are left out."""
+    for kind, rows in labels.groupby([labels, vectors.map(len)]).indices.items():
+        if kind in centres:
+            yield kind, rows, np.arccos(np.clip(unit(matrix(vectors.iloc[rows])) @ centres[kind].T, -1, 1))
+
+
+def tiles_in_reach(usable: DataFrame, centres: dict, threshold: float, tile_rows: int) -> DataFrame:
+    """Each vector once for every pair (``low``, ``high``) of its own ``tile`` and one
+    that it can reach, itself included.
+
+    ``centres`` holds unit vectors per (label, length); other kinds are one cell.
+    Cells with more than ``tile_rows`` vectors are cut into tiles by hash.
+    """
+    model = shared(centres)
+
+    @F.pandas_udf("cell long, angle double")
+    def nearest(labels: pd.Series, vectors: pd.Series) -> pd.DataFrame:
+        found = pd.DataFrame({"cell": np.zeros(len(labels), np.int64), "angle": -1.0})
+        for _, rows, away in angles(labels, vectors, model.value):
+            found.iloc[rows, 0], found.iloc[rows, 1] = away.argmin(axis=1), away.min(axis=1)
+        return found
+
+    kind = ["label", "length"]
+    celled = stored(usable.withColumn("_at", nearest("label", "vector")).select(*usable.columns, "_at.*"), "vector-cells")
+    cells = stored(celled.groupBy(*kind, "cell").agg(F.ceil(F.count(F.lit(1)) / tile_rows).alias("tiles"),
+                                                     F.max("angle").alias("radius")), "vector-cell-sizes")
+    # Kinds without centres have no angles, so that no more rows come back than there are centres.
+    radius = {k: np.full(len(c), -np.inf) for k, c in centres.items()}
+    for row in cells.where("radius >= 0").collect():
+        radius[row["label"], row["length"]][row["cell"]] = row["radius"]
+    reach = np.arccos(min(1.0, max(-1.0, threshold))) + 1e-6
+
+    @F.pandas_udf("array<long>")
+    def reached(labels: pd.Series, vectors: pd.Series) -> pd.Series:
+        found = pd.Series([[0]] * len(labels))
+        for kind, rows, away in angles(labels, vectors, model.value):
+            for row, near in zip(rows, away <= radius[kind] + reach):
+                found.iat[row] = np.flatnonzero(near).tolist()
+        return found
+
+    def tile(cell: str, part: Column) -> Column:
+        return F.shiftleft(F.col(cell), 32) + part
+
+    own = (celled.join(cells.drop("radius"), [*kind, "cell"])
+           .withColumn("tile", tile("cell", F.pmod(F.xxhash64("vec_id"), F.col("tiles")))).drop("tiles", "cell", "angle"))
+    others = (own.withColumn("cell", F.explode(reached("label", "vector"))).join(cells.drop("radius"), [*kind, "cell"])
+              .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+              .withColumn("other", tile("cell", F.col("part"))))
+    return others.select("vec_id", "vector", *kind, "tile", F.least("tile", "other").alias("low"),
+                         F.greatest("tile", "other").alias("high"))
+
+
 def near_vectors(embeddings: DataFrame, threshold: float = 0.93, vec_id: str = "vec_id",
                  vector: str = "embedding", label: str = "label", tile_rows: int = 2048,
-                 sample_rows: int = 20_000) -> DataFrame:
+                 sample_rows: int = 20_000, max_centres: int = 2048) -> DataFrame:
     """``vec_id``, ``n_links`` and ``component_id`` (the smallest id reachable).
 
     Only vectors with the same label and length are compared. Vectors without a
     label, zero vectors and those with a NULL or non-finite component link with
-    nothing. Ids must be unique and not NULL. The axes are fitted on about ``sample_rows`` vectors; they
-    decide how early pairs drop out, not which are linked. A label's tiles meet
-    in pairs, one task's group each, so that no label has to fit into a task.
+    nothing. Ids must be unique and not NULL. The axes and at most about
+    ``max_centres`` centres come from about ``sample_rows`` vectors; they decide
+    how early pairs drop out, not which are linked. A label's tiles meet in
+    pairs, one task's group each, so that no label has to fit into a task.
     """
     rows = stored(embeddings.select(F.col(vec_id).alias("vec_id"), F.col(vector).cast("array<double>").alias("vector"),
                                     F.col(label).alias("label")), "vectors")
     usable = rows.where(F.col("label").isNotNull() & finite("vector") & F.exists("vector", lambda x: x != 0)
                         ).withColumn("length", F.size("vector"))
-    counts = usable.groupBy("label", "length").agg(F.count(F.lit(1)).alias("n"))
-    axes = {}
-    sample = sampled(usable, "vec_id", sample_rows, rows.count()).select("vector").toArrow().column(0).to_pylist()
-    for size in {len(v) for v in sample}:
-        axes[size] = principal_axes(unit(np.array([v for v in sample if len(v) == size])))
-    tiled = (usable.join(counts, ["label", "length"])
-             .withColumn("tiles", F.ceil(F.col("n") / tile_rows))
-             .withColumn("tile", F.pmod(F.xxhash64("vec_id"), F.col("tiles")))
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-             .select("vec_id", "vector", "label", "length", "tile", F.least("tile", "other").alias("low"),
-                     F.greatest("tile", "other").alias("high")))
+    total = rows.count()
+    sample = sampled(usable, "vec_id", sample_rows, total).select("label", "length", "vector").toPandas()
+    axes, centres = {}, {}
+    for size, some in sample.groupby("length"):
+        axes[size] = principal_axes(unit(matrix(some["vector"])))
+    cell_rows = max(tile_rows, total / max_centres)
+    for kind, some in sample.groupby(["label", "length"]):
+        wanted = min(len(some), round(len(some) * total / len(sample) / cell_rows))
+        if wanted > 1:
+            centres[kind] = unit(matrix(some["vector"].sample(wanted, random_state=7)))
+    tiled = tiles_in_reach(usable, centres, threshold, tile_rows)
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values(["tile", "vec_id"], ignore_index=True)

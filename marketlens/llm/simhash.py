@@ -1,14 +1,17 @@
 """Near-duplicate documents by SimHash fingerprints and BK-trees.
 
 A fingerprint has 64 bits; documents with few differing bits are linked. If
-two fingerprints differ in at most r bits, then at least one of r + 1 equal
-parts of them is the same, so each fingerprint joins one shard per part and
-every link lies inside some shard. Each shard's tree is built where its rows
-meet: all trees together grow with the corpus and cannot be broadcast.
+two fingerprints differ in at most r bits, then at least b - r of b equal parts
+of them are the same, so each fingerprint joins one shard per choice of b - r
+parts and every link lies inside some shard. Each shard's tree is built where
+its rows meet: all trees together grow with the corpus and cannot be broadcast.
 """
 
 from __future__ import annotations
 
+from itertools import combinations
+from math import comb
+
 import numpy as np
 import pandas as pd
 import xxhash
@@ -100,6 +103,21 @@ def near_pairs(shard: np.ndarray, prints: np.ndarray, radius: int, chunk: int =
             node = by[np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(low, n)]
 
 
+def shard_masks(radius: int, prints: int, shard_rows: int) -> list[int]:
+    """The bits by which fingerprints are sharded, one mask per copy of each.
+
+    More parts make shards smaller but copies more numerous. The number of parts
+    is the one with the fewest copies for this many fingerprints, counting those
+    that cutting too large shards into tiles would add.
+    """
+    def copies(parts: int) -> float:
+        return comb(parts, radius) * max(1.0, prints / 2.0 ** (64 * (parts - radius) // parts) / shard_rows)
+
+    parts = min(range(radius + 1, 2 * radius + 2), key=copies)
+    edge = [1 << (64 * i // parts) for i in range(parts + 1)]
+    return [sum(edge[i + 1] - edge[i] for i in same) for same in combinations(range(parts), parts - radius)]
+
+
 def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "text",
                     shingle: int = 3, radius: int = 3, shard_rows: int = 8192,
                     task_rows: int = 100_000) -> DataFrame:
@@ -119,15 +137,14 @@ def _groups(documents: DataFrame, doc_id: str, text: str, shingle: int, radius:
             shard_rows: int = 8192, task_rows: int = 100_000) -> DataFrame:
     """The columns of :func:`near_duplicates`, and ``first``: whether the row has
     its group's smallest id and, of the fingerprints with this id, the smallest."""
-    parts = radius + 1
-    width = -(-64 // parts)
     rows = stored(documents.select(F.col(doc_id).alias("doc_id"),
                                    fingerprints(F.col(text), shingle).alias("print")), "fingerprints")
     prints = rows.groupBy("print").agg(F.min("doc_id").alias("first_id"))
+    total = rows.count()
+    masks = np.array(shard_masks(radius, total, shard_rows), np.uint64).view(np.int64).tolist()
     banded = prints.select("print", F.explode(F.array(*[
-        F.struct(F.lit(i).alias("part"),
-                 F.shiftrightunsigned("print", i * width).bitwiseAND((1 << width) - 1).alias("value"))
-        for i in range(parts)])).alias("shard"))
+        F.struct(F.lit(i).alias("part"), F.col("print").bitwiseAND(F.lit(mask).cast("long")).alias("value"))
+        for i, mask in enumerate(masks)])).alias("shard"))
     large = (banded.groupBy("shard").agg(F.ceil(F.count(F.lit(1)) / shard_rows).alias("tiles"))
              .where("tiles > 1"))
     tile = F.pmod(F.xxhash64("print"), F.col("tiles"))
@@ -136,7 +153,7 @@ def _groups(documents: DataFrame, doc_id: str, text: str, shingle: int, radius:
               .select("print", "shard", tile.alias("tile"), other)
               .select("print", F.xxhash64("shard", F.least("tile", "other"),
                                           F.greatest("tile", "other")).alias("shard")))
-    tasks = max(1, rows.count() * parts // task_rows)
+    tasks = max(1, total * len(masks) // task_rows)
 
     def links(group: pd.DataFrame) -> pd.DataFrame:
         own = group["print"].to_numpy()

@@ -132,6 +132,16 @@ def test_near_duplicates_match_all_pairs(documents, nothing):
     assert simhash.keep_one(nothing).count() == 0
 
 
+@pytest.mark.parametrize("prints,copies", [(1_000, 4), (10 ** 10, 10), (10 ** 12, 20)])
+def test_near_fingerprints_share_a_shard_at_every_size(prints, copies):
+    masks = np.array(simhash.shard_masks(3, prints, 8192), np.uint64)
+    assert len(masks) == copies
+    rng = random.Random(9)
+    for _ in range(2000):
+        differing = np.uint64(sum(1 << bit for bit in rng.sample(range(64), 3)))
+        assert (masks & differing == 0).any()
+
+
 def test_texts_that_share_an_id_are_judged_on_their_own(spark):
     rng = random.Random(8)
     a, b, c = (prose(rng, "aa", 40) for _ in range(3))

@@ -36,6 +36,18 @@ def test_links_match_all_pairs(spark, vectors):
     assert embedding_dedup.near_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_vectors_meet_only_tiles_in_reach(spark):
+    """Ten tight groups at right angles: a vector meets its own tile and no other group's."""
+    rng = np.random.default_rng(5)
+    points = np.eye(10)[np.arange(600) % 10] + 0.01 * rng.normal(size=(600, 10))
+    rows = spark.createDataFrame([(i, p.tolist(), "x", 10) for i, p in enumerate(points)],
+                                 "vec_id long, vector array<double>, label string, length int")
+    placed = embedding_dedup.tiles_in_reach(rows, {("x", 10): np.eye(10)}, 0.93, 30)
+    assert placed.count() == 600 * 2  # each group of 60 is cut into two tiles
+    found = embedding_dedup.near_vectors(rows.drop("length"), vector="vector", tile_rows=30).toPandas()
+    assert (found["n_links"] == 59).all() and (found["component_id"] == found["vec_id"] % 10).all()
+
+
 def test_search_matches_all_scores_with_ties(spark):
     rng = np.random.default_rng(8)
     points = rng.integers(-2, 3, size=(300, 6)).astype(float)
