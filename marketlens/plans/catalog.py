@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from marketlens.operators import (customers, fulfilment, geography, models, payments, quality,
-                                  reviews, sales, scorecards, sellers, sketches)
+from marketlens.operators import (baskets, customers, fulfilment, geography, models, payments, quality,
+                                  reviews, sales, scorecards, sellers, sites, sketches)
 
 #: Report name -> report function, in publishing order.
 PUBLISHED_REPORTS = {
@@ -59,6 +59,10 @@ PUBLISHED_REPORTS = {
 #: reports.
 ALL_REPORTS = {
     **PUBLISHED_REPORTS,
+    "sales_cube": sales.sales_cube,
+    "daily_open_orders": fulfilment.daily_open_orders,
+    "customer_product_recommendations": baskets.customer_product_recommendations,
+    "distribution_centre_sites": sites.distribution_centre_sites,
     "category_monthly_revenue": sales.category_monthly_revenue,
     "review_answer_delay": reviews.review_answer_delay,
     "seller_lateness_review_gap": reviews.seller_lateness_review_gap,
