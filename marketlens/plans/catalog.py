@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from marketlens.operators import (baskets, customers, fulfilment, geography, models, payments, quality,
+from marketlens.operators import (baskets, customers, forecasts, fulfilment, geography, models, payments, quality,
                                   reviews, sales, scorecards, sellers, sites, sketches)
 
 #: Report name -> report function, in publishing order.
@@ -62,6 +62,7 @@ ALL_REPORTS = {
     "sales_cube": sales.sales_cube,
     "daily_open_orders": fulfilment.daily_open_orders,
     "customer_product_recommendations": baskets.customer_product_recommendations,
+    "category_demand_forecast": forecasts.category_demand_forecast,
     "distribution_centre_sites": sites.distribution_centre_sites,
     "category_monthly_revenue": sales.category_monthly_revenue,
     "review_answer_delay": reviews.review_answer_delay,
