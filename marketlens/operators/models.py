@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from marketlens.functions.columns import elapsed_days
 from marketlens.operators.fulfilment import DELIVERED, ESTIMATED, PURCHASED
 from marketlens.plans.facts import clean_reviews, distinct_lines
+from marketlens.session import written
 from marketlens.sources.tables import Marketplace, marketplace
 
 PURCHASE_FEATURES = ["estimated_days", "purchase_month", "purchase_weekday", "purchase_hour",
@@ -117,7 +118,8 @@ def late_delivery_risk_model(spark: SparkSession, tables: "str | Marketplace",
     labels = m.order_headers.where(F.col(DELIVERED).isNotNull()).select(
         "order_id", (F.col(DELIVERED) > F.col(ESTIMATED)).cast("double").alias("label"))
     is_train = F.col(PURCHASED) < cutoff
-    rows = purchase_features(m).join(labels, "order_id")
+    # Indexing, splitting and training each read the rows again.
+    rows = written(purchase_features(m).join(labels, "order_id"), "delivery-features")
     train = rows.where(is_train)
     score = rows.where(~is_train)
     # A random forest ranks late orders better than boosted trees on small

@@ -59,6 +59,7 @@ def test_late_delivery_model_ranks_late_orders_higher(spark):
         & F.col("order_delivered_customer_date").isNotNull()).count()
     joined = scored.join(truth, "order_id")
     assert scored.count() == expected
+    assert not any("order_items" in f for f in scored.inputFiles())  # reads prepared rows, joined once
     assert joined.where((F.col("late_probability") < 0) | (F.col("late_probability") > 1)).count() == 0
     auc = BinaryClassificationEvaluator(rawPredictionCol="late_probability").evaluate(joined)
     assert auc >= 0.60
