@@ -149,7 +149,8 @@ def review_score_model(spark: SparkSession, tables: "str | Marketplace",
         .alias("late"))
     reviews = clean_reviews(m).where(F.col("review_score").isNotNull()).select(
         "review_id", "order_id", F.col("review_score").cast("double").alias("label"))
-    rows = (reviews.join(basket_features(m), "order_id").join(delivery, "order_id"))
+    # Indexing, splitting and training each read the rows again.
+    rows = written(reviews.join(basket_features(m), "order_id").join(delivery, "order_id"), "review-features")
     features = BASKET_FEATURES + ["delivered", "delivery_days", "days_late", "late"]
     status = StringIndexer(inputCol="order_status", outputCol="order_status_ix",
                            handleInvalid="keep")

@@ -72,7 +72,9 @@ def test_review_model_beats_the_mean(spark):
     mean = r.where(F.col("order_purchase_timestamp") < "2018-04-01").select(
         F.avg("review_score")).first()[0]
     later = r.where(F.col("order_purchase_timestamp") >= "2018-04-01")
-    scored = later.join(models.review_score_model(spark, m), "review_id")
+    predicted = models.review_score_model(spark, m)
+    assert not any("order_items" in f for f in predicted.inputFiles())  # reads prepared rows, joined once
+    scored = later.join(predicted, "review_id")
     assert scored.count() == later.count()
     model_mae, mean_mae = scored.select(
         F.avg(F.abs(F.col("predicted_score") - F.col("review_score"))),
