@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.columns import (MICROS_PER_DAY, elapsed_micros, revenue_sum,
                                           year_month)
-from marketlens.functions.ranking import (dense_rank_desc, first_per_group, previous_in_group,
+from marketlens.functions.ranking import (dense_rank_desc, previous_in_group,
                                           quantile_score, top_k, top_per_group)
-from marketlens.plans.facts import (distinct_lines, first_order_times, order_persons,
-                                    person_revenue, translated_products)
+from marketlens.plans.facts import (distinct_lines, first_order_times, in_english, order_category_lines,
+                                    order_persons, person_revenue, person_totals)
 from marketlens.session import work_path
 from marketlens.sources import store
 from marketlens.sources.tables import Marketplace, marketplace
@@ -24,8 +24,7 @@ def top_customers_by_orders(spark: SparkSession, tables: "str | Marketplace",
                             k: int = 10) -> DataFrame:
     """The ``k`` persons with most orders, ties by customer_unique_id."""
     m = marketplace(spark, tables)
-    counts = (order_persons(m).groupBy("customer_unique_id")
-              .agg(F.count("order_id").alias("total_orders_by_id")))
+    counts = person_totals(m).select("customer_unique_id", F.col("total_orders").alias("total_orders_by_id"))
     return top_k(counts, k, F.col("total_orders_by_id").desc(),
                  F.col("customer_unique_id").asc_nulls_last())
 
@@ -51,10 +50,8 @@ def multi_seller_category_customers(spark: SparkSession,
                                     tables: "str | Marketplace") -> DataFrame:
     """Person and English category pairs bought from more than one seller."""
     m = marketplace(spark, tables)
-    bought = (distinct_lines(m, "product_id", "seller_id")
-              .join(translated_products(m).select("product_id", "product_category_name_english"),
-                    "product_id")
-              .select("order_id", "product_category_name_english", "seller_id").distinct())
+    bought = in_english(m, order_category_lines(m, "seller_id")).select(
+        "order_id", "product_category_name_english", "seller_id")
     return (bought.join(order_persons(m).select("order_id", "customer_unique_id"), "order_id")
             .groupBy("customer_unique_id", "product_category_name_english")
             .agg(F.count_distinct("seller_id").alias("distinct_sellers_count"))
@@ -92,10 +89,8 @@ def new_customers_by_state_month(spark: SparkSession,
     its customer record gives the state.
     """
     m = marketplace(spark, tables)
-    firsts = first_per_group(order_persons(m), ["customer_unique_id"],
-                             ["order_purchase_timestamp", "order_id"],
-                             payload=["customer_state"])
-    return (firsts.groupBy(year_month().alias("year_month"), "customer_state")
+    return (person_totals(m).groupBy(year_month("first_order_date").alias("year_month"),
+                                     F.col("first_state").alias("customer_state"))
             .agg(F.count(F.lit(1)).alias("new_customers_count"))
             .orderBy("year_month", F.col("customer_state").asc_nulls_last()))
 
@@ -107,10 +102,9 @@ def cohort_lifetime_value(spark: SparkSession, tables: "str | Marketplace") -> D
     not have lines; all later revenue is credited to that month.
     """
     m = marketplace(spark, tables)
-    cohorts = first_order_times(m).select(
-        "customer_unique_id", year_month("first_order_date").alias("acquisition_month"))
-    return (person_revenue(m).join(cohorts, "customer_unique_id")
-            .groupBy("acquisition_month").agg(revenue_sum("revenue").alias("total_revenue"))
+    buyers = person_totals(m).where(F.col("customer_unique_id").isNotNull() & (F.col("orders_with_lines") > 0))
+    return (buyers.groupBy(year_month("first_order_date").alias("acquisition_month"))
+            .agg(revenue_sum("revenue").alias("total_revenue"))
             .orderBy("acquisition_month"))
 
 
@@ -154,8 +148,7 @@ def loyalty_tiers(spark: SparkSession, tables: "str | Marketplace") -> DataFrame
     m = marketplace(spark, tables)
     # order_id is the key of order_headers and customer_id that of customers,
     # so each joined row is a distinct order and a plain count suffices.
-    counts = (order_persons(m).groupBy("customer_unique_id")
-              .agg(F.count("order_id").alias("total_orders")))
+    counts = person_totals(m).select("customer_unique_id", "total_orders")
     return counts.withColumn("loyalty_tier", loyalty_tier(F.col("total_orders")))
 
 

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from marketlens.functions.columns import elapsed_micros, ratio, year_month, MICROS_PER_HOUR
 from marketlens.functions.ranking import dense_rank_desc, top_k
 from marketlens.functions.text import words
-from marketlens.plans.facts import (clean_reviews, deduplicated_reviews, distinct_lines,
-                                    line_review_sums, translated_products)
+from marketlens.plans.facts import (clean_reviews, counted_review_sums, deduplicated_reviews, distinct_lines,
+                                    in_english, line_review_sums, order_category_lines, product_review_sums)
 from marketlens.sources.tables import Marketplace, marketplace
 
 
@@ -38,7 +38,7 @@ def top_rated_products(spark: SparkSession, tables: "str | Marketplace", k: int
     """The ``k`` best mean scores among listed products with at least
     ``min_reviews`` scored line-review pairs; ties by product_id."""
     m = marketplace(spark, tables)
-    sums = line_review_sums(m, distinct_lines(m, "product_id"), "product_id")
+    sums = product_review_sums(m)
     listed = sums.join(m.products.select("product_id"), "product_id", "left_semi")
     scored = (listed.where(F.col("scored") >= min_reviews)
               .select("product_id", _mean_score().alias("average_review_per_id")))
@@ -54,10 +54,8 @@ def on_time_review_score_by_category(spark: SparkSession,
     on_time = m.order_headers.where(
         F.col("order_delivered_customer_date") <= F.col("order_estimated_delivery_date")
     ).select("order_id")
-    lines = (distinct_lines(m, "product_id").join(on_time, "order_id", "left_semi")
-             .join(translated_products(m).select("product_id", "product_category_name_english"),
-                   "product_id"))
-    sums = line_review_sums(m, lines, "product_category_name_english")
+    sold = in_english(m, order_category_lines(m).join(on_time, "order_id", "left_semi"))
+    sums = counted_review_sums(m, sold, "product_category_name_english")
     return (sums.where(F.col("pairs") > 0)
             .select("product_category_name_english", _mean_score().alias("avg_score"))
             .orderBy(F.col("avg_score").desc_nulls_first(), "product_category_name_english"))
@@ -71,10 +69,8 @@ def seller_review_rank(spark: SparkSession, tables: "str | Marketplace",
     before ranking; equal means share a rank.
     """
     m = marketplace(spark, tables)
-    lines = distinct_lines(m, "product_id", "seller_id").join(
-        translated_products(m).select("product_id", "product_category_name_english"),
-        "product_id")
-    sums = line_review_sums(m, lines, "product_category_name_english", "seller_id")
+    sums = counted_review_sums(m, in_english(m, order_category_lines(m, "seller_id")),
+                                "product_category_name_english", "seller_id")
     means = (sums.where(F.col("scored") >= min_reviews)
              .select("product_category_name_english", "seller_id",
                      _mean_score().alias("average_review_score")))
@@ -89,7 +85,7 @@ def high_quality_products(spark: SparkSession, tables: "str | Marketplace", k: i
     ``min_score``, with their line-review pair count (NULL scores included).
     Sorted by score, not by sales."""
     m = marketplace(spark, tables)
-    sums = line_review_sums(m, distinct_lines(m, "product_id"), "product_id")
+    sums = product_review_sums(m)
     good = (sums.select("product_id", F.col("pairs").alias("total_items_sold"),
                         _mean_score().alias("average_review_score"))
             .where(F.col("average_review_score") >= min_score))
@@ -127,7 +123,8 @@ def top_product_per_month(spark: SparkSession, tables: "str | Marketplace") -> D
         F.max("average_score").alias("best"))
     keep = F.when(F.col("has_null"), F.col("average_score").isNull()).otherwise(
         F.col("average_score") == F.col("best"))
-    return (means.join(best, "year_month").where(keep)
+    # One row per month, which the calendar bounds.
+    return (means.join(F.broadcast(best), "year_month").where(keep)
             .select("year_month", "product_id", "average_score")
             .orderBy("year_month", "product_id"))
 

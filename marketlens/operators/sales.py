@@ -65,11 +65,10 @@ def _sales_by(m: Marketplace, *dims: str) -> DataFrame:
     One row per order carries its summed revenue, so the distinct order count
     is a plain count.
     """
-    orders = m.order_headers.select("order_id", "customer_id",
-                                    year_month().alias("year_month"))
-    per_order = order_revenue(m).join(orders, "order_id")
-    if any(d != "year_month" for d in dims):
-        per_order = per_order.join(m.customers, "customer_id")
+    of_customer = [d for d in dims if d != "year_month"]
+    orders = order_persons(m) if of_customer else m.order_headers
+    per_order = order_revenue(m).join(
+        orders.select("order_id", *of_customer, year_month().alias("year_month")), "order_id")
     return per_order.groupBy(*dims).agg(revenue_sum("revenue").alias("revenue"),
                                         F.count(F.lit(1)).alias("orders"))
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.columns import line_revenue, ratio, revenue_sum
 from marketlens.functions.ranking import top_k, top_per_group
-from marketlens.plans.facts import (distinct_lines, line_combinations, line_review_sums,
-                                    translated_products)
+from marketlens.plans.facts import (category_revenue, distinct_lines, in_english, line_review_sums,
+                                    seller_categories, translated_products)
 from marketlens.sources.tables import Marketplace, marketplace
 
 
@@ -23,11 +23,7 @@ def top_sellers_by_revenue(spark: SparkSession, tables: "str | Marketplace",
 
 def _category_seller_revenue(m: Marketplace) -> DataFrame:
     """Revenue per (English category, seller); lines summed per product first."""
-    per_product = (distinct_lines(m, "product_id", "seller_id", "price", "freight_value")
-                   .groupBy("product_id", "seller_id")
-                   .agg(F.sum(line_revenue()).alias("revenue")))
-    return (per_product.join(translated_products(m).select(
-                "product_id", "product_category_name_english"), "product_id")
+    return (in_english(m, category_revenue(m, "seller_id"))
             .groupBy("product_category_name_english", "seller_id")
             .agg(revenue_sum("revenue").alias("total_revenue")))
 
@@ -36,11 +32,7 @@ def top_categories_by_revenue(spark: SparkSession, tables: "str | Marketplace",
                               k: int = 5) -> DataFrame:
     """The ``k`` English-named categories with most revenue."""
     m = marketplace(spark, tables)
-    per_product = distinct_lines(m, "product_id", "price", "freight_value").groupBy(
-        "product_id").agg(
-        F.sum(line_revenue()).alias("revenue"))
-    revenue = (per_product.join(translated_products(m).select(
-                   "product_id", "product_category_name_english"), "product_id")
+    revenue = (in_english(m, category_revenue(m))
                .groupBy("product_category_name_english")
                .agg(revenue_sum("revenue").alias("total_revenue")))
     return top_k(revenue, k, F.col("total_revenue").desc_nulls_first(),
@@ -49,9 +41,7 @@ def top_categories_by_revenue(spark: SparkSession, tables: "str | Marketplace",
 
 def _seller_category_counts(m: Marketplace) -> DataFrame:
     """Distinct non-NULL raw categories per seller (translated or not)."""
-    sold = line_combinations(m, "seller_id", "product_id")
-    return (sold.join(m.products.select("product_id", "product_category_name"), "product_id")
-            .groupBy("seller_id")
+    return (seller_categories(m).groupBy("seller_id")
             .agg(F.count_distinct("product_category_name").alias("n_categories")))
 
 

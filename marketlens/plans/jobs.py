@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from marketlens.plans.catalog import PUBLISHED_REPORTS
-from marketlens.plans.facts import REVIEW_COLUMNS, deduplicated_reviews, upsert_reviews
+from marketlens.plans.facts import (REVIEW_COLUMNS, clean_reviews, deduplicated_reviews, order_categories,
+                                    order_persons, person_payment_types, person_totals, product_review_sums,
+                                    upsert_reviews)
 from marketlens.session import work_path
 from marketlens.sources import segments, store
 from marketlens.sources.schemas import SCHEMAS, TABLES
@@ -141,11 +143,42 @@ def merged_reviews(spark: SparkSession, stored: str) -> DataFrame:
     return segments.open_merged(spark, stored, SCHEMAS["order_reviews"], upsert_reviews)
 
 
+#: Facts per order that several published reports read, with the columns they need.
+ORDER_FACTS = {
+    order_persons: ["order_id", "customer_unique_id", "customer_city", "customer_state", "order_purchase_timestamp",
+                    "order_delivered_customer_date", "order_estimated_delivery_date"],
+    clean_reviews: ["order_id", "review_score", "review_creation_date"],
+    order_categories: ["order_id", "seller_id", "product_category_name", "n_lines", "revenue"],
+}
+#: Facts per person or product that several published reports read, made from those per order.
+TOTAL_FACTS = (person_totals, person_payment_types, product_review_sums)
+
+
+def store_facts(spark: SparkSession, m: Marketplace, output: str, buckets: int,
+                parallel_jobs: int = 4) -> Marketplace:
+    """Store what several published reports compute alike, and return the tables with it.
+
+    Facts per order are stored in the same ``buckets`` of order_id as the item
+    lines, so the reports join them without a shuffle.
+    """
+    def per_order(fact):
+        return fact.__name__, store.replace_table(spark, fact(m).select(*ORDER_FACTS[fact]), f"{output}/{fact.__name__}",
+                                                  bucket_by="order_id", buckets=buckets)
+
+    def total(fact):
+        return fact.__name__, store.replace_table(spark, fact(m), f"{output}/{fact.__name__}")
+
+    with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
+        m = m.with_facts(dict(pool.map(per_order, ORDER_FACTS)))
+        return m.with_facts(dict(pool.map(total, TOTAL_FACTS)))
+
+
 def publish_marketplace_reports(spark: SparkSession, tables: str, output: str | None = None,
                                 parallel_jobs: int = 4) -> DataFrame:
     """Load the raw tables, clean reviews, then compute and store every report.
 
-    Each report is stored in its own folder ``output/reports/<name>``;
+    Joins and totals that several reports share are stored once, below
+    ``output/facts``. Each report is stored in its own folder ``output/reports/<name>``;
     reports run as concurrent Spark jobs so small ones do not leave the
     cluster idle. Returns one row per report with the stored row count.
     """
@@ -153,7 +186,8 @@ def publish_marketplace_reports(spark: SparkSession, tables: str, output: str |
     load_marketplace_tables(spark, tables, f"{output}/tables").collect()
     m = open_typed_tables(spark, f"{output}/tables")
     clean = review_cleanup(spark, m, f"{output}/clean_reviews")
-    m = m.replace(clean_reviews=clean)
+    _, buckets = store.bucketing(spark, f"{output}/tables/order_items")
+    m = store_facts(spark, m.replace(clean_reviews=clean), f"{output}/facts", buckets, parallel_jobs)
 
     def publish(item):
         name, report = item

@@ -75,10 +75,10 @@ def write_version(df: DataFrame, root: str, version: int, partition_by=None,
     if bucket_by:
         target += f"_by-{bucket_by}-{buckets}"
         (df.repartition(buckets, bucket_by).write.mode("errorifexists")
-         .bucketBy(buckets, bucket_by).sortBy(bucket_by).option("path", target)
+         .bucketBy(buckets, bucket_by).sortBy(bucket_by).option("path", target).option("compression", "zstd")
          .saveAsTable(_table_name(target)))
         return target
-    writer = df.write.mode("errorifexists")
+    writer = df.write.mode("errorifexists").option("compression", "zstd")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)

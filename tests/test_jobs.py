@@ -9,6 +9,7 @@ from marketlens.sources import store
 from marketlens.sources.tables import load_marketplace, load_table
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
+from tests.fixtures import small_marketplace
 
 
 def test_load_table_keeps_review_text_and_rows(spark):
@@ -73,6 +74,31 @@ def test_publish_writes_every_report_once(spark, scratch):
     assert stored.count() == counts["monthly_revenue"]
 
 
+def test_published_reports_join_orders_with_customers_once(spark, scratch, monkeypatch):
+    small = small_marketplace(spark)
+    for name, table in small.items():
+        table.write.parquet(f"{scratch}/raw/{name}.parquet")
+    plans = {}
+
+    def recorded(name, report):
+        def run(session, tables):
+            out = report(session, tables)
+            plans[name] = out._jdf.queryExecution().executedPlan().toString()
+            return out
+        return run
+
+    reports = dict(jobs.PUBLISHED_REPORTS)
+    monkeypatch.setattr(jobs, "PUBLISHED_REPORTS", {n: recorded(n, r) for n, r in reports.items()})
+    jobs.publish_marketplace_reports(spark, f"{scratch}/raw", f"{scratch}/out")
+    assert len(plans) == 45
+    assert [n for n, plan in plans.items() if "Join [customer_id" in plan] == []
+    for name in ("cohort_lifetime_value", "new_customers_by_state_month", "customer_spend_rank", "loyalty_tiers",
+                 "multi_seller_category_customers", "top_sellers_per_category", "wide_portfolio_sellers",
+                 "on_time_review_score_by_category", "top_rated_products", "payment_diversity"):
+        stored = store.read_table(spark, f"{scratch}/out/reports/{name}")
+        assert sorted(map(str, stored.collect())) == sorted(map(str, reports[name](spark, small).collect())), name
+
+
 def test_bucketed_tables_skip_order_shuffles(spark, scratch):
     from marketlens.operators import customers, sales
     folder = data_dir("odd")
