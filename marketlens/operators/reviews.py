@@ -17,6 +17,7 @@ from marketlens.functions.ranking import dense_rank_desc, top_k
 from marketlens.functions.text import words
 from marketlens.plans.facts import (clean_reviews, counted_review_sums, deduplicated_reviews, distinct_lines,
                                     in_english, line_review_sums, order_category_lines, product_review_sums)
+from marketlens.session import written
 from marketlens.sources.tables import Marketplace, marketplace
 
 
@@ -66,7 +67,8 @@ def seller_review_rank(spark: SparkSession, tables: "str | Marketplace",
     """Dense rank of sellers by mean score within each English category.
 
     Pairs with fewer than ``min_reviews`` scored line-review pairs are removed
-    before ranking; equal means share a rank.
+    before ranking; equal means share a rank. The ranking reads the means twice,
+    so they are written first.
     """
     m = marketplace(spark, tables)
     sums = counted_review_sums(m, in_english(m, order_category_lines(m, "seller_id")),
@@ -74,7 +76,7 @@ def seller_review_rank(spark: SparkSession, tables: "str | Marketplace",
     means = (sums.where(F.col("scored") >= min_reviews)
              .select("product_category_name_english", "seller_id",
                      _mean_score().alias("average_review_score")))
-    ranked = dense_rank_desc(means, "average_review_score", "seller_rank",
+    ranked = dense_rank_desc(written(means, "seller-scores"), "average_review_score", "seller_rank",
                              keys=["product_category_name_english"])
     return ranked.orderBy("product_category_name_english", "seller_rank", "seller_id")
 

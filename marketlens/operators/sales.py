@@ -63,9 +63,12 @@ def _sales_by(m: Marketplace, *dims: str) -> DataFrame:
     """Revenue and orders-with-lines per ``dims`` (year_month and customer fields).
 
     One row per order carries its summed revenue, so the distinct order count
-    is a plain count.
+    is a plain count. Stored totals are added up when the bundle carries them.
     """
     of_customer = [d for d in dims if d != "year_month"]
+    stored = m.facts.get((city_sales if of_customer else monthly_sales).__name__)
+    if stored is not None:
+        return stored.groupBy(*dims).agg(revenue_sum("revenue").alias("revenue"), F.sum("orders").alias("orders"))
     orders = order_persons(m) if of_customer else m.order_headers
     per_order = order_revenue(m).join(
         orders.select("order_id", *of_customer, year_month().alias("year_month")), "order_id")
@@ -73,6 +76,16 @@ def _sales_by(m: Marketplace, *dims: str) -> DataFrame:
                                         F.count(F.lit(1)).alias("orders"))
 
 
+def monthly_sales(m: Marketplace) -> DataFrame:
+    """Revenue and orders with lines per purchase month, of unknown customers too."""
+    return _sales_by(m, "year_month")
+
+
+def city_sales(m: Marketplace) -> DataFrame:
+    """Revenue and orders with lines per customer city, customer state and purchase month."""
+    return _sales_by(m, "customer_city", "customer_state", "year_month")
+
+
 def monthly_revenue(spark: SparkSession, tables: "str | Marketplace") -> DataFrame:
     """Revenue per purchase month; months without lines are absent."""
     m = marketplace(spark, tables)

@@ -17,10 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from marketlens.operators.fulfilment import seller_deliveries
+from marketlens.operators.sales import city_sales, monthly_sales
 from marketlens.plans.catalog import PUBLISHED_REPORTS
 from marketlens.plans.facts import (REVIEW_COLUMNS, clean_reviews, deduplicated_reviews, order_categories,
                                     order_persons, person_payment_types, person_totals, product_review_sums,
-                                    upsert_reviews)
+                                    seller_category_revenue, upsert_reviews)
 from marketlens.session import work_path
 from marketlens.sources import segments, store
 from marketlens.sources.schemas import SCHEMAS, TABLES
@@ -150,8 +152,9 @@ ORDER_FACTS = {
     clean_reviews: ["order_id", "review_score", "review_creation_date"],
     order_categories: ["order_id", "seller_id", "product_category_name", "n_lines", "revenue"],
 }
-#: Facts per person or product that several published reports read, made from those per order.
-TOTAL_FACTS = (person_totals, person_payment_types, product_review_sums)
+#: Totals per person, product, seller, city or month that several published reports read.
+TOTAL_FACTS = (person_totals, person_payment_types, product_review_sums, city_sales, monthly_sales, seller_deliveries,
+               seller_category_revenue)
 
 
 def store_facts(spark: SparkSession, m: Marketplace, output: str, buckets: int,
@@ -183,7 +186,8 @@ def publish_marketplace_reports(spark: SparkSession, tables: str, output: str |
     cluster idle. Returns one row per report with the stored row count.
     """
     output = output or work_path(spark, "published", unique=True)
-    load_marketplace_tables(spark, tables, f"{output}/tables").collect()
+    # The tables are stored by the call; only its row counts would be worked out later.
+    load_marketplace_tables(spark, tables, f"{output}/tables")
     m = open_typed_tables(spark, f"{output}/tables")
     clean = review_cleanup(spark, m, f"{output}/clean_reviews")
     _, buckets = store.bucketing(spark, f"{output}/tables/order_items")

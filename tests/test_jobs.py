@@ -1,12 +1,14 @@
 """Jobs that write tables: one complete copy after a re-run or a stop."""
 
+from functools import partial
+
 import pyspark.sql.functions as F
 
 from marketlens.operators import quality_sql
 from marketlens.plans import jobs
 from marketlens.plans.facts import deduplicated_reviews
 from marketlens.sources import store
-from marketlens.sources.tables import load_marketplace, load_table
+from marketlens.sources.tables import Marketplace, load_marketplace, load_table
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
 from tests.fixtures import small_marketplace
@@ -97,6 +99,33 @@ def test_published_reports_join_orders_with_customers_once(spark, scratch, monke
                  "on_time_review_score_by_category", "top_rated_products", "payment_diversity"):
         stored = store.read_table(spark, f"{scratch}/out/reports/{name}")
         assert sorted(map(str, stored.collect())) == sorted(map(str, reports[name](spark, small).collect())), name
+    # The seller ranking reads its means twice, but joins reviews and lines for them once.
+    assert [n for n in (*FROM_TOTALS, "seller_review_rank") if "order_id" in plans[n]] == []
+
+
+#: Reports that only need totals which others need too.
+FROM_TOTALS = ("monthly_revenue", "monthly_revenue_growth", "aov_by_state_month", "aov_trend_by_state",
+               "monthly_sales_by_state", "high_aov_city_months", "seller_late_rate", "delivery_time_by_seller",
+               "top_categories_by_revenue", "top_sellers_per_category", "top_sellers_by_category_count",
+               "wide_portfolio_sellers")
+
+
+def test_stored_totals_give_the_same_reports_on_odd_rows(spark, scratch):
+    def with_odd_rows(table):
+        """Every row twice, and once more with nothing but its first column."""
+        first, *others = table.schema.fields
+        bare = table.select(first.name, *[F.lit(None).cast(f.dataType).alias(f.name) for f in others])
+        return table.union(table).union(bare)
+
+    odd = Marketplace(**{name: with_odd_rows(table) for name, table in small_marketplace(spark).items()})
+    stored = jobs.store_facts(spark, odd, scratch, buckets=2)
+    for name in FROM_TOTALS:
+        report = jobs.PUBLISHED_REPORTS[name]
+        if name == "seller_late_rate":
+            report = partial(report, min_items=1)
+        expected = report(spark, odd).collect()
+        assert expected or name in ("wide_portfolio_sellers", "high_aov_city_months"), name
+        assert report(spark, stored).collect() == expected, name
 
 
 def test_bucketed_tables_skip_order_shuffles(spark, scratch):
