@@ -50,19 +50,19 @@ def with_lost_parents(rows: DataFrame, table: str, accepted: dict[str, DataFrame
     """Add ``_orphan``: the first enforced foreign key that is set but matches no
     accepted parent row, NULL if all do.
 
-    The unknown key values are found and stored first, one row each. They are
-    few in ordinary data, so that the rows themselves need no shuffle, and a
-    key shared by many rows is no hot spot.
+    The unknown key values of rows without ``_broken`` are found and stored
+    first, one row each. They are few in ordinary data, so that the rows
+    themselves need no shuffle, and a key shared by many rows is no hot spot.
     """
-    lost = []
+    sound, lost = rows.where("_broken is null"), []
     for i, key in enumerate(k for k in FOREIGN_KEYS if k.enforced and k.child == table):
         known = accepted[key.parent].select(F.col(key.parent_column).alias(key.column))
-        unknown = stored(rows.select(key.column).where(F.col(key.column).isNotNull()).distinct()
+        unknown = stored(sound.select(key.column).where(F.col(key.column).isNotNull()).distinct()
                          .join(known, key.column, "left_anti"), f"unknown_{key.column}")
         rows = rows.join(unknown.withColumn(f"_lost{i}", F.lit(True)), key.column, "left")
         lost.append(F.when(F.col(f"_lost{i}"), F.lit(f"{key.column} has no row in {key.parent}")))
     orphan = F.coalesce(*lost) if lost else F.lit(None).cast("string")
-    return rows.select(*SCHEMAS[table].names, orphan.alias("_orphan"))
+    return rows.select(*SCHEMAS[table].names, "_broken", orphan.alias("_orphan"))
 
 
 def copies(rows: DataFrame, n: str) -> DataFrame:
@@ -75,29 +75,31 @@ def copies(rows: DataFrame, n: str) -> DataFrame:
             .drop("_chunk", "_copy", n))
 
 
-def one_row_per_key(rows: DataFrame, key: tuple[str, ...],
-                    stored: Callable[[DataFrame, str], DataFrame]) -> tuple[DataFrame, DataFrame]:
-    """Split ``rows`` (with ``_orphan``) into one row per ``key`` and the surplus ones.
+def repeated_keys(rows: DataFrame, key: tuple[str, ...]) -> DataFrame:
+    """Each ``key`` that several rows without ``_broken`` share."""
+    return (rows.where("_broken is null").groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
+            .where("_n > 1").drop("_n"))
+
+
+def one_row_per_key(rows: DataFrame, key: tuple[str, ...]) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows`` (with ``_orphan``), whose keys all repeat, into one row per ``key`` and the rejected ones.
 
     A row whose parents are known is kept before one without, then the smallest
-    by its columns in order. If no row of a key has its parents, none is surplus:
-    all of them are orphans. Only rows whose key repeats are compared.
+    by its columns in order. If no row of a key has its parents, none is kept,
+    and all of them are orphans. Rejected rows have ``reason`` and ``detail`` first.
     """
     columns = [c for c in rows.columns if c != "_orphan"]
-    repeated = stored(rows.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").drop("_n"), "repeated_keys")
-    single = rows.join(repeated, list(key), "left_anti").select(*rows.columns)
-    distinct = (rows.join(repeated, list(key), "left_semi").groupBy(*rows.columns)
-                .agg(F.count(F.lit(1)).alias("_n")))
+    distinct = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_n"))
     row = F.struct(F.col("_orphan").isNotNull().alias("lost"), *[F.struct(F.col(c).isNull(), F.col(c)).alias(c)
                                                                  for c in columns])
     best = distinct.groupBy(*key).agg(F.min(row).alias("_best"))
     judged = (distinct.join(best, list(key)).withColumn("_kept", (row == F.col("_best")) & F.col("_orphan").isNull())
               .withColumn("_all_lost", F.col("_best.lost")).drop("_best"))
-    kept = judged.where("_kept").select(*rows.columns)
-    lost = copies(judged.where("_all_lost").select(*rows.columns, "_n"), "_n")
-    surplus = judged.where("not _all_lost").select(
-        *rows.columns, (F.col("_n") - F.col("_kept").cast("int")).alias("_n"))
-    return single.unionByName(kept).unionByName(lost.select(*rows.columns)), copies(surplus, "_n")
+    surplus = judged.select(
+        F.when(F.col("_all_lost"), "orphan").otherwise("duplicate").alias("reason"),
+        F.when(F.col("_all_lost"), F.col("_orphan")).otherwise(f"repeats {', '.join(key)}").alias("detail"),
+        *columns, (F.col("_n") - F.col("_kept").cast("int")).alias("_n"))
+    return judged.where("_kept").select(*columns), copies(surplus, "_n")
 
 
 def load_with_quarantine(spark: SparkSession, tables: "str | Marketplace", output: str | None = None,
@@ -109,9 +111,11 @@ def load_with_quarantine(spark: SparkSession, tables: "str | Marketplace", outpu
     kept) or ``orphan`` (an enforced foreign key matches no accepted parent).
     Accepted rows are written unchanged to ``output/accepted/<table>``, rejected
     ones to ``output/rejected/<table>`` with ``table_name``, ``reason`` and
-    ``detail`` before their own columns; the unknown and repeated keys are listed
-    in ``output/checks``. Returns one row per table with the rows
-    read, accepted and rejected for each reason.
+    ``detail`` before their own columns. ``output/checks`` lists the unknown and
+    repeated keys and holds the rows in doubt: those that break a rule or share
+    their key. They are few in ordinary data, and only they are compared and
+    sorted out; all others are accepted as they are read. Returns one row per
+    table with the rows read, accepted and rejected for each reason.
     """
     m = marketplace(spark, tables)
     output = output or work_path(spark, "quarantine", unique=True)
@@ -122,22 +126,25 @@ def load_with_quarantine(spark: SparkSession, tables: "str | Marketplace", outpu
         def stored(found: DataFrame, name: str) -> DataFrame:
             return store.replace_table(spark, found, f"{output}/checks/{table}/{name}")
 
+        columns = SCHEMAS[table].names
         raw = m.table(table).withColumn("_broken", broken_column(table))
-        parts = [raw.where("_broken is not null").select(
-            F.lit("column").alias("reason"), F.col("_broken").alias("detail"), *SCHEMAS[table].names)]
-        rows = with_lost_parents(raw.where("_broken is null").drop("_broken"), table, accepted,
-                                 stored)
+        rows, shares_key = with_lost_parents(raw, table, accepted, stored), F.lit(False)
+        if table in keys:
+            repeated = stored(repeated_keys(raw, keys[table]), "repeated_keys").withColumn("_repeated", F.lit(True))
+            rows = rows.join(repeated, list(keys[table]), "left")
+            shares_key = F.col("_broken").isNull() & F.col("_repeated").isNotNull()
+        in_doubt = shares_key | F.coalesce("_broken", "_orphan").isNotNull()
+        doubtful = stored(rows.where(in_doubt), "rows_in_doubt")
+        clean = rows.where(~in_doubt).select(*columns)
+        rejected = doubtful.where(~shares_key).select(
+            F.when(F.col("_broken").isNotNull(), "column").otherwise("orphan").alias("reason"),
+            F.coalesce("_broken", "_orphan").alias("detail"), *columns)
         if table in keys:
-            rows, surplus = one_row_per_key(rows, keys[table], stored)
-            parts.append(surplus.select(
-                F.lit("duplicate").alias("reason"), F.lit(f"repeats {', '.join(keys[table])}").alias("detail"),
-                *SCHEMAS[table].names))
-        parts.append(rows.where("_orphan is not null").select(
-            F.lit("orphan").alias("reason"), F.col("_orphan").alias("detail"), *SCHEMAS[table].names))
-        good = store.replace_table(spark, rows.where("_orphan is null").select(*SCHEMAS[table].names),
-                                   f"{output}/accepted/{table}")
-        bad = store.replace_table(spark, reduce(DataFrame.unionByName, parts).select(
-            F.lit(table).alias("table_name"), "*"), f"{output}/rejected/{table}")
+            kept, surplus = one_row_per_key(doubtful.where(shares_key).select(*columns, "_orphan"), keys[table])
+            clean, rejected = clean.unionByName(kept), rejected.unionByName(surplus)
+        good = store.replace_table(spark, clean, f"{output}/accepted/{table}")
+        bad = store.replace_table(spark, rejected.select(F.lit(table).alias("table_name"), "*"),
+                                  f"{output}/rejected/{table}")
         fate = (m.table(table).select(F.lit("read").alias("fate")).union(good.select(F.lit("accepted")))
                 .union(bad.select("reason")))
         counted = {"rows_read": "read", "rows_accepted": "accepted", **{f"rejected_{r}": r for r in REASONS}}

@@ -70,3 +70,22 @@ def test_counts_match_reference_sql_and_accepted_tables_are_clean(spark, folder,
 def test_very_many_copies_are_all_set_aside(spark):
     rows = spark.createDataFrame([("a", 250_001), ("b", 0), ("c", 1)], "name string, n long")
     assert {r[0]: r[1] for r in quarantine.copies(rows, "n").groupBy("name").count().collect()} == {"a": 250_001, "c": 1}
+
+
+def test_accepted_rows_are_read_once_and_rejected_ones_not_again(spark, raw, scratch, monkeypatch):
+    for table in TABLES:
+        raw.table(table).write.parquet(f"{scratch}/raw/{table}.parquet")
+    scans = {}
+    store_table = store.replace_table
+
+    def recorded(session, df, root, **layout):
+        plan = df._jdf.queryExecution().optimizedPlan().toString().splitlines()
+        # Rows in doubt carry the rule they break; a scan without it is one of the table itself.
+        scans[root.removeprefix(f"{scratch}/out/")] = sum(
+            "Relation [" in line and "shipping_limit_date" in line and "_broken" not in line for line in plan)
+        return store_table(session, df, root, **layout)
+
+    monkeypatch.setattr(store, "replace_table", recorded)
+    found = quarantine.load_with_quarantine(spark, f"{scratch}/raw", f"{scratch}/out")
+    assert {r[0]: tuple(r[1:]) for r in found.collect()} == EXPECTED
+    assert scans["accepted/order_items"] == 1 and scans["rejected/order_items"] == 0
