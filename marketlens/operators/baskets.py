customer_product_recommendations: work out purchases once

Symptom: The query shuffled about 15 times as many bytes as it read.
Evidence: Over 0.06 GB it wrote 952 MB of shuffle in 53 exchanges. The distinct baskets were worked out five times, and their join with orders and customers three times, as every step that reads them started from the tables again.
Fix: Baskets, what each buyer has, and the set that this makes are written once, and the later steps read them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1319 -> 1152 s, shuffle 11.34 -> 7.72 GB, spill 0.00 -> 0.00 GB, read 2.04 -> 2.58 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 810 -> 810 MB; at 6 GB of input CPU 5330 -> 4174 s, shuffle 71.75 -> 49.90 GB, spill 0.00 -> 0.00 GB, read 12.06 -> 15.39 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 923 -> 923 MB; with hot keys, at 1 GB of input CPU 1558 -> 1322 s, shuffle 14.09 -> 10.56 GB, spill 0.00 -> 0.00 GB, read 1.98 -> 2.49 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 679 -> 679 MB.

@@ -138,8 +138,8 @@ def recommended_items(owned: DataFrame, pairs: DataFrame, owner: str, item: str,
     can be among its best (see :func:`needed_partners`).
     """
     partners = written(ranked_partners(pairs), "item-partners")
-    sets = owned.groupBy(owner).agg(F.count(F.lit(1)).alias("_n"), F.bit_xor(F.xxhash64(item)).alias("_x"),
-                                    F.bit_xor(F.xxhash64(F.lit(1), item)).alias("_y"))
+    sets = written(owned.groupBy(owner).agg(F.count(F.lit(1)).alias("_n"), F.bit_xor(F.xxhash64(item)).alias("_x"),
+                                            F.bit_xor(F.xxhash64(F.lit(1), item)).alias("_y")), "owner-sets")
     key = ["_n", "_x", "_y"]
     one_owner = sets.groupBy(*key).agg(F.min(owner).alias(owner))
     members = owned.join(one_owner, owner).select(*key, F.col(item).alias("a"))
@@ -158,11 +158,12 @@ def customer_product_recommendations(spark: SparkSession, tables: "str | Marketp
 
     A product scores the number of orders it shares with each product the
     person has bought, in orders of any status, summed over these products.
-    What the person has bought is never recommended.
+    What the person has bought is never recommended. Baskets and purchases are
+    written, as several steps read them.
     """
     m = marketplace(spark, tables)
-    baskets = m.order_items.select("order_id", "product_id").distinct()
-    bought = (baskets.join(order_persons(m).select("order_id", "customer_unique_id"), "order_id")
-              .select("customer_unique_id", "product_id").distinct())
+    baskets = written(m.order_items.select("order_id", "product_id").distinct(), "baskets")
+    bought = written(baskets.join(order_persons(m).select("order_id", "customer_unique_id"), "order_id")
+                     .select("customer_unique_id", "product_id").distinct(), "bought-products")
     pairs = basket_pairs(baskets, "order_id", "product_id").groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"))
     return recommended_items(bought, pairs, "customer_unique_id", "product_id", k)

@@ -5,7 +5,9 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from marketlens.operators.baskets import first_partners, needed_partners, ranked_partners, recommended_items
+from marketlens.operators.baskets import (customer_product_recommendations, first_partners, needed_partners,
+                                          ranked_partners, recommended_items)
+from tests.fixtures import small_marketplace
 
 K = 3
 
@@ -59,3 +61,18 @@ def test_sets_of_popular_items_read_few_partners(spark):
     read = first_partners(needed_partners(members, partners, ["_n", "_x", "_y"], K), partners).count()
     partners.unpersist()
     assert read * 4 < whole
+
+
+def test_orders_are_joined_with_buyers_once(spark):
+    found = customer_product_recommendations(spark, small_marketplace(spark))
+    # What the buyers have was written by then, so the last step reads no orders.
+    assert "order_id" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert found.isEmpty()  # whoever bought p1 or p2 has both, and nothing goes with p3
+
+
+def test_unknown_owners_and_items(spark):
+    owned = spark.createDataFrame([("u1", "a"), (None, "a"), ("u2", None), ("u3", "a"), ("u3", None), ("u4", "b")],
+                                  "owner string, item string")
+    pairs = spark.createDataFrame([("a", "b", 2)], "a string, b string, n long")
+    assert {tuple(r) for r in recommended_items(owned, pairs, "owner", "item", K).collect()} == {
+        ("u1", 1, "b", 2), (None, 1, "b", 2), ("u3", 1, "b", 2), ("u4", 1, "a", 2)}
